@@ -1,0 +1,248 @@
+"""The linear algebra that tasks apply to their share of the rows.
+
+This module needs only NumPy and Arrow and travels with the tasks, so executors don't need the package installed.
+"""
+
+from __future__ import annotations
+
+import pickle
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_SCHEMA = "block binary"
+EQUATION_SCHEMA = "id bigint, n bigint, equations binary"
+FACTOR_SCHEMA = "id bigint, n bigint, factors array<double>"
+MATCH_SCHEMA = "id bigint, movie_ids array<bigint>, scores array<double>"
+
+# Sizes that keep a task's working arrays within a few megabytes.
+_STACK_ROWS = 4_096
+_SCORES_AT_ONCE = 1 << 19
+
+Batches = Iterable[pa.RecordBatch]
+
+
+class Ridge(NamedTuple):
+    """How one model's factors are solved from ``size`` columns of their partners' factors, from ``start`` on.
+
+    They minimize the squared error on an id's ``n`` ratings, plus ``prior + penalty * n`` times their squared
+    distance from the point ``(centre, 0, 0, ...)``.
+    """
+
+    start: int
+    size: int
+    penalty: float
+    prior: float = 0.0
+    centre: float = 0.0
+
+
+class Stack(NamedTuple):
+    """The ratings of ids with about equally many partners, padded with weight 0 so that they form one array."""
+
+    ids: np.ndarray
+    n: np.ndarray
+    partners: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+
+
+def stack_by(ids: np.ndarray, partners: np.ndarray, n: np.ndarray, totals: np.ndarray) -> list[Stack]:
+    """Group pairs by id. A pair of ``n`` ratings enters as their mean, with the weight of all of them."""
+    order = np.argsort(ids, kind="stable")
+    distinct, starts, sizes = np.unique(ids[order], return_index=True, return_counts=True)
+    steps = 1 << np.maximum(np.log2(sizes).astype(int) - 1, 0)
+    widths = -(-sizes // steps) * steps
+    stacks = []
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        for members in np.array_split(alike, min(-(-len(alike) * width // _STACK_ROWS), len(alike))):
+            real = np.arange(width) < sizes[members, None]
+            rows = order[starts[members, None] + np.arange(width) * real]
+            weights = np.sqrt(n[rows])
+            counts, targets = (n[rows] * real).sum(axis=1), totals[rows] / weights
+            stacks.append(Stack(distinct[members], counts, partners[rows], weights * real, targets * real))
+    return stacks
+
+
+def _regressions(stack: Stack, factors: np.ndarray, ridges: Sequence[Ridge]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each ridge, the weighted predictors and what they have to explain beyond the centre."""
+    predictors = factors.take(stack.partners, axis=0)
+    predictors *= stack.weights[..., None]
+    for ridge in ridges:
+        x = predictors[..., ridge.start : ridge.start + ridge.size]
+        yield x, (stack.targets - ridge.centre * x[..., 0])[..., None]
+
+
+def _solve_penalized(gram: np.ndarray, right: np.ndarray, n: np.ndarray, ridge: Ridge) -> np.ndarray:
+    diagonal = np.arange(gram.shape[-1])
+    gram[:, diagonal, diagonal] += (ridge.prior + ridge.penalty * n)[:, None]
+    return np.linalg.solve(gram, right)
+
+
+def _from_centre(offsets: np.ndarray, ridge: Ridge) -> np.ndarray:
+    offsets[:, 0] += ridge.centre
+    return offsets[..., 0]
+
+
+def solve_stack(stack: Stack, factors: np.ndarray, ridges: Sequence[Ridge]) -> np.ndarray:
+    """The factors of ids whose ratings are all here. With fewer partners than factors, the dual system is smaller."""
+    solved = []
+    for ridge, (x, y) in zip(ridges, _regressions(stack, factors, ridges)):
+        if x.shape[1] < ridge.size:
+            offsets = x.mT @ _solve_penalized(x @ x.mT, y, stack.n, ridge)
+        else:
+            offsets = _solve_penalized(x.mT @ x, x.mT @ y, stack.n, ridge)
+        solved.append(_from_centre(offsets, ridge))
+    return np.hstack(solved)
+
+
+def stack_equations(stack: Stack, factors: np.ndarray, ridges: Sequence[Ridge]) -> pa.RecordBatch:
+    """This stack's share of its ids' normal equations. Shares add up, and their size doesn't grow with ``n``."""
+    parts = []
+    for ridge, (x, y) in zip(ridges, _regressions(stack, factors, ridges)):
+        parts += [(x.mT @ x)[:, *np.triu_indices(ridge.size)], (x.mT @ y)[..., 0]]
+    return _equation_batch(stack.ids, stack.n, np.hstack(parts))
+
+
+def remembered_equations(batches: Batches, ridge: Ridge, typical_gram: np.ndarray) -> Batches:
+    """Stand-ins for the equations behind rows ``(id, n, factors)``, whose ratings are no longer at hand.
+
+    They are those of ``n`` ratings with typical partners, and their solution is exactly the given factors.
+    """
+    for batch in batches:
+        n, offsets = batch["n"].to_numpy(), list_matrix(batch["factors"]) - ridge.centre * np.eye(1, ridge.size)
+        right = n[:, None] * (offsets @ typical_gram) + (ridge.prior + ridge.penalty * n)[:, None] * offsets
+        grams = np.outer(n, typical_gram[np.triu_indices(ridge.size)])
+        yield _equation_batch(batch["id"].to_numpy(), n, np.hstack([grams, right]))
+
+
+def solve_equations(batches: Batches, ridges: Sequence[Ridge]) -> Batches:
+    """Add up the shares of each id, which come sorted by id, and solve them."""
+    unfinished = None
+    for batch in batches:
+        parts = [batch["id"].to_numpy(), batch["n"].to_numpy(), _binary_matrix(batch["equations"])]
+        if unfinished is not None:
+            parts = [np.concatenate(both) for both in zip(unfinished, parts)]
+        ids, starts = np.unique(parts[0], return_index=True)
+        sums = [ids, *(np.add.reduceat(part, starts) for part in parts[1:])]
+        yield _solve_sums(*(part[:-1] for part in sums), ridges)
+        unfinished = [part[-1:] for part in sums]
+    if unfinished is not None:
+        yield _solve_sums(*unfinished, ridges)
+
+
+def _solve_sums(ids: np.ndarray, n: np.ndarray, equations: np.ndarray, ridges: Sequence[Ridge]) -> pa.RecordBatch:
+    solved, start = [], 0
+    for ridge in ridges:
+        row, column = np.triu_indices(ridge.size)
+        position = np.empty((ridge.size, ridge.size), dtype=int)
+        position[row, column] = position[column, row] = start + np.arange(len(row))
+        start += len(row) + ridge.size
+        gram, right = equations.take(position, axis=1), equations[:, start - ridge.size : start, None]
+        solved.append(_from_centre(_solve_penalized(gram, right, n, ridge), ridge))
+    return _factor_batch(ids, n, np.hstack(solved))
+
+
+def row_equations(batches: Batches, ridges: Sequence[Ridge]) -> Batches:
+    """Shares of normal equations from pairs ``(id, n, total, factors)`` that carry their partner's factors."""
+    for batch in batches:
+        ids, n, totals = (batch[name].to_numpy() for name in ("id", "n", "total"))
+        factors = list_matrix(batch["factors"])
+        for stack in stack_by(ids, np.arange(len(ids)), n, totals):
+            yield stack_equations(stack, factors, ridges)
+
+
+def pack_blocks(batches: Batches, block_pairs: int) -> Batches:
+    """Cut pairs that are sorted by user into blocks of whole users, each stacked both by user and by movie."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        users = batch["user_id"].to_numpy()
+        last_user_start = int(np.searchsorted(users, users[-1]))
+        if last_user_start > 0 and sum(map(len, waiting)) + last_user_start >= block_pairs:
+            yield _pack(pa.Table.from_batches([*waiting, batch.slice(0, last_user_start)]))
+            waiting, batch = [], batch.slice(last_user_start)
+        waiting.append(batch)
+    if waiting:
+        yield _pack(pa.Table.from_batches(waiting))
+
+
+def _pack(pairs: pa.Table) -> pa.RecordBatch:
+    users, movies, n, totals = (pairs[name].to_numpy() for name in ("user_id", "movie_id", "n", "total"))
+    movie_ids, movie_positions = np.unique(movies, return_inverse=True)
+    by_user = stack_by(users, movie_positions.astype(np.int32), n, totals)
+    stacked_users = np.concatenate([stack.ids for stack in by_user])
+    user_positions = np.argsort(stacked_users)[np.unique(users, return_inverse=True)[1]]
+    by_movie = stack_by(movies, user_positions.astype(np.int32), n, totals)
+    block = pickle.dumps((movie_ids, [tuple(stack) for stack in by_user], [tuple(stack) for stack in by_movie]))
+    return pa.record_batch({"block": pa.array([block], pa.binary())})
+
+
+def _solved_blocks(batches: Batches, movies: Broadcast, ridges: Sequence[Ridge]):
+    """For each block: its stacks of users, their factors given the movies', and its stacks of movies."""
+    all_ids, all_factors = movies.value
+    for batch in batches:
+        for block in batch["block"]:
+            movie_ids, by_user, by_movie = pickle.loads(block.as_buffer())
+            factors = all_factors[np.searchsorted(all_ids, movie_ids)]
+            by_user = [Stack(*stack) for stack in by_user]
+            yield by_user, [solve_stack(stack, factors, ridges) for stack in by_user], map(Stack._make, by_movie)
+
+
+def block_user_factors(batches: Batches, movies: Broadcast, ridges: Sequence[Ridge]) -> Batches:
+    """The factors of the blocks' users."""
+    for by_user, solved, _ in _solved_blocks(batches, movies, ridges):
+        for stack, factors in zip(by_user, solved):
+            yield _factor_batch(stack.ids, stack.n, factors)
+
+
+def block_movie_equations(batches: Batches, movies: Broadcast, ridges: Sequence[Ridge]) -> Batches:
+    """Solve the blocks' users, and give each block's share of the movies' normal equations that follow from them."""
+    for _, solved, by_movie in _solved_blocks(batches, movies, ridges):
+        user_factors = np.vstack(solved)
+        for stack in by_movie:
+            yield stack_equations(stack, user_factors, ridges)
+
+
+def highest_products(batches: Batches, movies: Broadcast, k: int) -> Batches:
+    """For rows ``(id, factors, excluded)``, the ``k`` other movies with the highest dot product, best first."""
+    movie_ids, movie_factors = movies.value
+    k, step = min(k, len(movie_ids)), max(_SCORES_AT_ONCE // len(movie_ids), 1)
+    for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        scores = list_matrix(rows["factors"]) @ movie_factors.T
+        owners = np.repeat(np.arange(len(rows)), rows["excluded"].value_lengths().to_numpy())
+        scores[owners, np.searchsorted(movie_ids, rows["excluded"].flatten().to_numpy())] = -np.inf
+        best = np.sort(np.argpartition(scores, -k, axis=1)[:, -k:], axis=1)
+        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), kind="stable"), axis=1)
+        best_scores = np.take_along_axis(scores, best, axis=1)
+        allowed = best_scores > -np.inf
+        offsets = np.concatenate([[0], allowed.sum(axis=1).cumsum()]).astype(np.int32)
+        ids, values = (pa.ListArray.from_arrays(offsets, part[allowed]) for part in (movie_ids[best], best_scores))
+        yield pa.record_batch({"id": rows["id"], "movie_ids": ids, "scores": values})
+
+
+def list_matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long lists of numbers as the rows of a matrix."""
+    values = lists.flatten().to_numpy()
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def _binary_matrix(rows: pa.Array) -> np.ndarray:
+    width = len(rows[0].as_buffer()) // 8
+    return np.frombuffer(rows.buffers()[2], count=len(rows) * width).reshape(len(rows), width)
+
+
+def _equation_batch(ids: np.ndarray, n: np.ndarray, equations: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * equations.shape[1] * equations.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(equations))]
+    return pa.record_batch({"id": ids, "n": n, "equations": pa.Array.from_buffers(pa.binary(), len(ids), buffers)})
+
+
+def _factor_batch(ids: np.ndarray, n: np.ndarray, factors: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * factors.shape[1]
+    return pa.record_batch({"id": ids, "n": n, "factors": pa.ListArray.from_arrays(offsets, factors.ravel())})
