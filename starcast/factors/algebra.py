@@ -212,7 +212,7 @@ def block_movie_equations(batches: Batches, movies: Broadcast, ridges: Sequence[
 def highest_products(batches: Batches, movies: Broadcast, k: int) -> Batches:
     """For rows ``(id, factors, excluded)``, the ``k`` other movies with the highest dot product, best first."""
     movie_ids, movie_factors = movies.value
-    k, step = min(k, len(movie_ids)), max(_SCORES_AT_ONCE // len(movie_ids), 1)
+    k, step = min(k, len(movie_ids)), 1 + _SCORES_AT_ONCE // (1 + len(movie_ids))
     for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
         scores = list_matrix(rows["factors"]) @ movie_factors.T
         owners = np.repeat(np.arange(len(rows)), rows["excluded"].value_lengths().to_numpy())

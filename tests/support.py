@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.sources.tables import SCHEMAS
 
@@ -39,7 +44,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -48,6 +53,40 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def is_finite(rating: float | None) -> bool:
+    """Whether a value is a finite number."""
+    return rating is not None and math.isfinite(rating)
+
+
+def usable(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows that start with a user, a movie and a finite rating."""
+    return [row for row in rows if row[0] is not None and row[1] is not None and is_finite(row[2])]
+
+
+def factors_of(table: DataFrame) -> dict[int, np.ndarray]:
+    """The factors of a table ``(id, n, factors)`` by id."""
+    return {id: np.array(factors) for id, _, factors in rows_of(table)}
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a UTF-8 text file and return its path."""
+    path.write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    return str(path)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode=mode)
+    return text.getvalue()
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = Counter(frame.withColumn("_partition", F.spark_partition_id()).toArrow()["_partition"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance=1e-8):
     """The same rows equally often, in any order, with floats equal up to the tolerance."""
     actual, expected = (
@@ -67,6 +106,31 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def bands_of(ratings: list[float]) -> list[int]:
+    """The quartile band of each rating."""
+    cuts = np.unique(np.quantile(ratings, [0, 0.25, 0.5, 0.75, 1]))[1:-1]
+    return np.searchsorted(cuts, ratings, side="left").tolist()
+
+
+def assert_a_tenth_of_each_band(ratings: list[float], drawn: list[bool]) -> None:
+    """Exactly ``ceil(n / 10)`` of each band's ``n`` ratings are drawn."""
+    bands = bands_of(ratings)
+    taken = Counter(band for band, is_drawn in zip(bands, drawn) if is_drawn)
+    assert taken == {band: math.ceil(n / 10) for band, n in Counter(bands).items()}
+
+
+def assert_valid_split(rows: list) -> None:
+    """Both draws have their exact sizes, and exactly the drawn rows with known ids are held out."""
+    assert not any(row.drawn_second for row in rows if row.split == "validation")
+    for flag, held_out in (("drawn_first", "validation"), ("drawn_second", "test")):
+        assert_a_tenth_of_each_band([row.rating for row in rows], [row[flag] for row in rows])
+        users, movies = ({row[key] for row in rows if not row[flag]} for key in ("user_id", "movie_id"))
+        for row in rows:
+            assert (row.split == held_out) == (row[flag] and row.user_id in users and row.movie_id in movies)
+        rows = [row for row in rows if row.split != held_out]
+    assert {row.split for row in rows} == {"train"}
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that a float's last digits cannot reorder rows that differ elsewhere."""
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
