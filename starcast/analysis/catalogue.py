@@ -13,9 +13,12 @@ from starcast.analysis.totals import rating_totals, roll_up
 from starcast.functions.ratings import has_rating
 from starcast.functions.text import each_genre, genre_list, release_year
 from starcast.functions.times import year_rated
+from starcast.operators.frames import small_table, union_all
 from starcast.operators.interactions import enrich
+from starcast.operators.lookup import Lookup
 from starcast.operators.ordering import number_rows, top_with_ties
 from starcast.operators.smoothing import local_quadratic_trend
+from starcast.storage import checkpoint
 
 
 def with_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -95,8 +98,30 @@ def movie_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def genre_year_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, exact audience, mean and share of the year's volume for each genre and year of rating."""
-    cells = with_each_genre(ratings.where(has_rating()).select("*", year_rated()), movies)
-    summary = cells.groupBy("genre", "year_rated").agg(
-        F.count("*").alias("n"), F.count_distinct("user_id").alias("n_users"), F.avg("rating").alias("mean_rating")
-    )
+    rows = ratings.where(has_rating()).select("user_id", "movie_id", "rating", year_rated())
+    by_movie = rating_totals(rows, "movie_id", "year_rated").join(movies, "movie_id", "left")
+    volumes = roll_up(by_movie.withColumn("genre", each_genre()), "genre", "year_rated")
+    cells = union_all([volumes, _genre_audiences(rows, movies)]).groupBy("genre", "year_rated")
+    summary = cells.agg(*(F.max(name).alias(name) for name in ("n", "n_users", "mean_rating"))).fillna(0, ["n_users"])
     return summary.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("year_rated")))
+
+
+def _genre_audiences(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(genre, year_rated, n_users)``, where there are any users.
+
+    Each genre is a bit in a 64-bit word, so a user's genres of a year are shuffled as one number and not as a row
+    per rating and genre. The null genre, which unlisted movies have too, is the first bit of the first word.
+    """
+    tokens = movies.select("movie_id", each_genre().alias("genre"))
+    names = tokens.select("genre").union(small_table(rows.sparkSession, [(None,)], "genre string")).distinct()
+    numbered = number_rows(names, [F.asc_nulls_first("genre")])
+    bits = checkpoint(numbered.selectExpr("genre", "(place - 1) div 64 AS word", "shiftleft(1L, (place - 1) % 64) AS bit"))
+    masks = Lookup.of_stored(bits, "genre").join_to(tokens, null_matches=True).groupBy("movie_id", "word")
+    masks = Lookup.of(masks.agg(F.bit_or("bit").alias("mask")), "movie_id")
+
+    rated = masks.join_to(rows.where(F.isnotnull("user_id"))).fillna({"word": 0, "mask": 1})
+    by_user = rated.groupBy("user_id", "year_rated", "word").agg(F.bit_or("mask").alias("mask"))
+    by_mask = by_user.groupBy("year_rated", "word", "mask").agg(F.count("*").alias("n_users"))
+    has_bit = F.col("mask").bitwiseAND(F.col("bit")) != 0
+    by_genre_and_mask = Lookup.of_stored(bits, "word").join_to(by_mask, "inner", has_bit)
+    return by_genre_and_mask.groupBy("genre", "year_rated").agg(F.sum("n_users").alias("n_users"))

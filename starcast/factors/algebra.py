@@ -25,6 +25,12 @@ MATCH_SCHEMA = "id bigint, movie_ids array<bigint>, scores array<double>"
 _STACK_ROWS = 4_096
 _SCORES_AT_ONCE = 1 << 19
 
+# Shares of equations cross the network in single precision; they are summed and solved in double precision.
+_SHARE_TYPE = np.float32
+
+# Keeps a system solvable when an absurdly large rating makes the penalty vanish beside it.
+_JITTER = 1 + 1e-12
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -81,7 +87,7 @@ def _regressions(stack: Stack, factors: np.ndarray, ridges: Sequence[Ridge]) ->
 
 def _solve_penalized(gram: np.ndarray, right: np.ndarray, n: np.ndarray, ridge: Ridge) -> np.ndarray:
     diagonal = np.arange(gram.shape[-1])
-    gram[:, diagonal, diagonal] += (ridge.prior + ridge.penalty * n)[:, None]
+    gram[:, diagonal, diagonal] = gram[:, diagonal, diagonal] * _JITTER + (ridge.prior + ridge.penalty * n)[:, None]
     return np.linalg.solve(gram, right)
 
 
@@ -106,8 +112,9 @@ def stack_equations(stack: Stack, factors: np.ndarray, ridges: Sequence[Ridge])
     """This stack's share of its ids' normal equations. Shares add up, and their size doesn't grow with ``n``."""
     parts = []
     for ridge, (x, y) in zip(ridges, _regressions(stack, factors, ridges)):
-        parts += [(x.mT @ x)[:, *np.triu_indices(ridge.size)], (x.mT @ y)[..., 0]]
-    return _equation_batch(stack.ids, stack.n, np.hstack(parts))
+        grams = (x.mT @ x).reshape(len(x), -1)
+        parts += [grams.take(np.flatnonzero(np.tri(ridge.size).T), axis=1), (x.mT @ y)[..., 0]]
+    return _equation_batch(stack.ids, stack.n, parts)
 
 
 def remembered_equations(batches: Batches, ridge: Ridge, typical_gram: np.ndarray) -> Batches:
@@ -119,24 +126,30 @@ def remembered_equations(batches: Batches, ridge: Ridge, typical_gram: np.ndarra
         n, offsets = batch["n"].to_numpy(), list_matrix(batch["factors"]) - ridge.centre * np.eye(1, ridge.size)
         right = n[:, None] * (offsets @ typical_gram) + (ridge.prior + ridge.penalty * n)[:, None] * offsets
         grams = np.outer(n, typical_gram[np.triu_indices(ridge.size)])
-        yield _equation_batch(batch["id"].to_numpy(), n, np.hstack([grams, right]))
+        yield _equation_batch(batch["id"].to_numpy(), n, [grams, right])
 
 
 def solve_equations(batches: Batches, ridges: Sequence[Ridge]) -> Batches:
     """Add up the shares of each id, which come sorted by id, and solve them."""
     unfinished = None
     for batch in batches:
-        parts = [batch["id"].to_numpy(), batch["n"].to_numpy(), _binary_matrix(batch["equations"])]
+        sums = _sum_by_id(batch["id"].to_numpy(), batch["n"].to_numpy(), _equation_matrix(batch["equations"]))
         if unfinished is not None:
-            parts = [np.concatenate(both) for both in zip(unfinished, parts)]
-        ids, starts = np.unique(parts[0], return_index=True)
-        sums = [ids, *(np.add.reduceat(part, starts) for part in parts[1:])]
+            sums = _sum_by_id(*map(np.concatenate, zip(unfinished, sums)))
         yield _solve_sums(*(part[:-1] for part in sums), ridges)
         unfinished = [part[-1:] for part in sums]
     if unfinished is not None:
         yield _solve_sums(*unfinished, ridges)
 
 
+def _sum_by_id(ids: np.ndarray, n: np.ndarray, equations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    distinct, starts, sizes = np.unique(ids, return_index=True, return_counts=True)
+    sums = np.empty((len(distinct), equations.shape[1]))
+    for size in np.unique(sizes):
+        sums[sizes == size] = equations[starts[sizes == size, None] + np.arange(size)].sum(axis=1, dtype=float)
+    return distinct, np.add.reduceat(n, starts), sums
+
+
 def _solve_sums(ids: np.ndarray, n: np.ndarray, equations: np.ndarray, ridges: Sequence[Ridge]) -> pa.RecordBatch:
     solved, start = [], 0
     for ridge in ridges:
@@ -214,7 +227,8 @@ def highest_products(batches: Batches, movies: Broadcast, k: int) -> Batches:
     movie_ids, movie_factors = movies.value
     k, step = min(k, len(movie_ids)), 1 + _SCORES_AT_ONCE // (1 + len(movie_ids))
     for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        scores = list_matrix(rows["factors"]) @ movie_factors.T
+        factors = list_matrix(rows["factors"])
+        scores = factors @ movie_factors.reshape(len(movie_ids), factors.shape[1]).T
         owners = np.repeat(np.arange(len(rows)), rows["excluded"].value_lengths().to_numpy())
         scores[owners, np.searchsorted(movie_ids, rows["excluded"].flatten().to_numpy())] = -np.inf
         best = np.sort(np.argpartition(scores, -k, axis=1)[:, -k:], axis=1)
@@ -232,14 +246,15 @@ def list_matrix(lists: pa.Array) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
-def _binary_matrix(rows: pa.Array) -> np.ndarray:
-    width = len(rows[0].as_buffer()) // 8
-    return np.frombuffer(rows.buffers()[2], count=len(rows) * width).reshape(len(rows), width)
+def _equation_matrix(rows: pa.Array) -> np.ndarray:
+    data = rows.buffers()[2][: len(rows) * len(rows[0].as_buffer())]
+    return np.frombuffer(data, _SHARE_TYPE).reshape(len(rows), -1)
 
 
-def _equation_batch(ids: np.ndarray, n: np.ndarray, equations: np.ndarray) -> pa.RecordBatch:
+def _equation_batch(ids: np.ndarray, n: np.ndarray, parts: Sequence[np.ndarray]) -> pa.RecordBatch:
+    equations = np.ascontiguousarray(np.hstack(parts, dtype=_SHARE_TYPE))
     offsets = np.arange(len(ids) + 1, dtype=np.int32) * equations.shape[1] * equations.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(equations))]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(equations)]
     return pa.record_batch({"id": ids, "n": n, "equations": pa.Array.from_buffers(pa.binary(), len(ids), buffers)})
 
 

@@ -35,7 +35,6 @@ SEED = 123
 _INITIAL_SPREAD = 0.15
 _BLOCK_PAIRS = 1_000_000
 _MAX_TASK_ROWS = 50_000_000
-_MIN_TASK_ROWS_PER_MOVIE = 8
 
 
 @dataclass(frozen=True, order=True)
@@ -78,7 +77,7 @@ def fit_side_by_side(
     width = sum(setting.n_factors for setting in settings)
     ridges = centred_ridges(settings, training.mu)
     fits_in_tasks = training.movies.n_rows * width * len(stops) * 8 <= max_matrix_bytes
-    with _passes_over_blocks(training) if fits_in_tasks else _passes_by_joins(training) as passes:
+    with _passes_over_blocks(training, ridges) if fits_in_tasks else _passes_by_joins(training) as passes:
         movies, kept = _initial_factors(training, ridges, seed), []
         for done in range(1, max(stops) + 1):
             movies = passes.refit_movies(movies, ridges)
@@ -172,11 +171,11 @@ class _BlockPasses:
 
 
 @contextmanager
-def _passes_over_blocks(training: TrainingSet) -> Iterator[_BlockPasses]:
-    # A task sends one set of equations per movie, which pays off only if it holds several ratings of each.
-    worthwhile = math.ceil(training.n_rows / (_MIN_TASK_ROWS_PER_MOVIE * max(training.movies.n_rows, 1)))
+def _passes_over_blocks(training: TrainingSet, ridges: Sequence[Ridge]) -> Iterator[_BlockPasses]:
+    # A task sends equations for each movie, as large as the factors of k / 2 users, so it should hold more ratings.
+    worthwhile = 1 + 2 * training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
     n_tasks = max(min(worthwhile, training.spark.sparkContext.defaultParallelism), 1 + training.n_rows // _MAX_TASK_ROWS)
-    by_user = pair_totals(training.rows).repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
+    by_user = pair_totals(training.rows).repartition(n_tasks, "user_id").sortWithinPartitions("user_id", "movie_id")
     with cached(by_user.mapInArrow(partial(algebra.pack_blocks, block_pairs=_BLOCK_PAIRS), algebra.BLOCK_SCHEMA)) as blocks:
         passes = _BlockPasses(blocks)
         try:

@@ -50,6 +50,11 @@ class Lookup:
         """The size of the table in Spark's row format."""
         return self.n_rows * _WORD * (len(self.table.columns) + 1) + self.measures.payload_bytes
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the session allows a table of this size to be broadcast."""
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
+
     def select(self, *columns: Column | str) -> Lookup:
         """The key and some of the columns, or numbers derived from them, without measuring again."""
         return replace(self, table=self.table.select(self.key, *columns))
@@ -76,7 +81,7 @@ class Lookup:
         def join(left: DataFrame, right: DataFrame) -> DataFrame:
             return left.join(right.withColumnRenamed(self.key, "_key"), on, how).drop("_key")
 
-        if self.n_bytes <= broadcast_limit(rows.sparkSession):
+        if self.is_small:
             return join(rows, F.broadcast(self.table))
         is_hot = hot_key_test(rows, self.key)
         hot = None if is_hot is None else Lookup.of(self.table.where(is_hot), self.key)

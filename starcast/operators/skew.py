@@ -41,9 +41,10 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
 
 
 class Gathered:
-    """Rows shuffled once by a key, except that the rows of hot keys stay spread over the cluster.
+    """Rows shuffled once by a key that is never null, except that those of hot keys stay spread over the cluster.
 
-    Work per key then needs no further shuffle for ordinary keys, and goes through partial aggregates for hot ones.
+    Work per key then needs no further shuffle for ordinary keys. Hot keys go through partial aggregates, whose
+    results are broadcast back; there are ``MAX_HOT_KEYS`` of them at most.
     """
 
     def __init__(self, rows: DataFrame, key: str):
@@ -61,15 +62,6 @@ class Gathered:
                     stack.enter_context(cached(part))
             yield self
 
-    def summarize(self, aggregate: Transform) -> DataFrame:
-        """Apply an aggregation that groups by the key, and possibly by more.
-
-        This beats a plain ``groupBy`` when a group's summary is much wider than its few rows: the narrow rows are
-        what crosses the network.
-        """
-        summary = aggregate(self._ordinary)
-        return summary if self._hot is None else summary.unionByName(aggregate(self._hot))
-
     def with_totals(self, prepare: Transform = lambda rows: rows, **totals: Column) -> DataFrame:
         """Apply the row-wise ``prepare``, then put aggregates over each key's rows beside every one of them."""
         whole_group = Window.partitionBy(self._key)
@@ -77,9 +69,23 @@ class Gathered:
         if self._hot is None:
             return rows
         hot = prepare(self._hot)
-        hot_totals = hot.groupBy(F.col(self._key).alias("_key")).agg(
-            *(total.alias(name) for name, total in totals.items())
-        )
-        # One row per hot key, so no more than MAX_HOT_KEYS.
-        joined = hot.join(F.broadcast(hot_totals), F.col(self._key).eqNullSafe(F.col("_key")))
-        return rows.unionByName(joined.drop("_key"))
+        hot_totals = hot.groupBy(self._key).agg(*(total.alias(name) for name, total in totals.items()))
+        return rows.unionByName(self._join(hot, F.broadcast(hot_totals)))
+
+    def join_to_summary(
+        self, select: Transform, summarize: Transform, how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        """The row-wise ``select`` of the rows, joined on the key to ``summarize``, which gives a few rows per key.
+
+        This beats ``groupBy`` and ``join`` when a key's summary is much wider than its rows: only the narrow rows
+        cross the network.
+        """
+        rows = self._join(select(self._ordinary), summarize(self._ordinary).hint("merge"), how, condition)
+        if self._hot is None:
+            return rows
+        return rows.unionByName(self._join(select(self._hot), F.broadcast(summarize(self._hot)), how, condition))
+
+    def _join(self, rows: DataFrame, summary: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
+        on = F.col(self._key) == F.col("_key")
+        on = on if condition is None else on & condition
+        return rows.join(summary.withColumnRenamed(self._key, "_key"), on, how).drop("_key")

@@ -45,7 +45,7 @@ def run_study(ratings_path: str, movies_path: str, output: Folder) -> DataFrame:
     compared = (output / "comparison").read("results").withColumn("scored_on", F.lit("test"))
     finals = [validated(7, "factorization", "final_factorization"), validated(8, "regularized_movie_user", "final_effects")]
     results = union_all([compared, *finals]).select("step", "model", "scored_on", "n_scored", "rmse")
-    return output.write("results", with_verdict(results))
+    return output.write("results", with_verdict(results).orderBy("step"))
 
 
 def _claim(output: Folder, ratings_path: str, movies_path: str) -> None:

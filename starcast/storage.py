@@ -54,8 +54,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for frames as large as the log that are read by column."""
-    return Folder.fresh(frame.sparkSession, "staged").write("rows", frame)
+    """Like :func:`checkpoint`, but as Parquet: for frames as large as the log that are read by column.
+
+    The rows go to a new folder of their own, which is removed when the application ends.
+    """
+    made = Folder.fresh(frame.sparkSession, "staged")
+    rows = made.write("rows", frame)
+    file_system, path = made._locate()
+    file_system.deleteOnExit(path)
+    return rows
 
 
 @contextmanager

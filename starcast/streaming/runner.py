@@ -5,20 +5,30 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starcast.operators.frames import small_table
 from starcast.storage import Folder, cached
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 _start_lock = threading.Lock()
 
 
 def once_each(events: DataFrame) -> DataFrame:
     """Drop redeliveries. They may come any time later, so no watermark is set and every ``event_id`` is remembered."""
-    return events.dropDuplicates(["event_id"])
+
+    def first_copies(batches):
+        return (batch.take(np.unique(batch["event_id"], return_index=True)[1]) for batch in batches)
+
+    # On a stream, Spark sends every copy to the task that owns its id, so a flood of copies is thinned out first.
+    thinned = events.mapInArrow(first_copies, events.schema) if events.isStreaming else events
+    return thinned.dropDuplicates(["event_id"])
 
 
 def catch_up(writer: DataStreamWriter, progress: Folder) -> None:
@@ -28,14 +38,14 @@ def catch_up(writer: DataStreamWriter, progress: Folder) -> None:
     """
     conf = progress.spark.conf
     with _start_lock:
-        is_unset = conf.get(_STATE_STORE_SETTING, None) is None
-        if is_unset:
-            conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+        unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+        for name in unset:
+            conf.set(name, _STATE_DEFAULTS[name])
         try:
             query = writer.option("checkpointLocation", progress.path).trigger(availableNow=True).start()
         finally:
-            if is_unset:
-                conf.unset(_STATE_STORE_SETTING)
+            for name in unset:
+                conf.unset(name)
     try:
         query.awaitTermination()
     finally:

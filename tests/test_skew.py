@@ -57,14 +57,19 @@ def test_a_shuffled_lookup_keeps_hot_keys_spread(spark, rows, values):
 
 
 def test_totals_beside_rows_equal_a_window_and_stay_spread(spark, rows):
+    rows = rows.fillna(-1)
     with session_settings(spark, NO_COALESCING):
         with_totals = Gathered(rows, "key").with_totals(total=F.sum("id"))
         assert_same_rows(with_totals, rows.withColumn("total", F.sum("id").over(Window.partitionBy("key"))))
         assert largest_partition_share(with_totals) < 0.15
 
 
-def test_summaries_equal_a_plain_aggregation(rows):
-    def aggregate(part):
-        return part.groupBy("key").agg(F.count("*"), F.sum("id"))
+def test_rows_joined_to_their_summary_equal_a_plain_join_and_stay_spread(spark, rows):
+    def summarize(part):
+        return part.where("id % 11 = 0 AND id < 9000").groupBy("key").agg(F.sum("id").alias("total"))
 
-    assert_same_rows(Gathered(rows, "key").summarize(aggregate), aggregate(rows))
+    rows = rows.fillna(-1).select("key", "id")
+    with session_settings(spark, NO_COALESCING):
+        joined = Gathered(rows, "key").join_to_summary(lambda part: part.where("id > 5"), summarize, "left")
+        assert_same_rows(joined, rows.where("id > 5").join(summarize(rows), "key", "left"))
+        assert largest_partition_share(joined) < 0.15
