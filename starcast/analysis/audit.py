@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.functions.literals import as_bigint
 from starcast.functions.ratings import is_on_scale
 from starcast.operators.interactions import count_by
 from starcast.operators.lookup import Lookup
@@ -19,7 +20,7 @@ def audit_lines(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
     ``off_scale``, ``unlisted_movie``, ``ambiguous_movie``, ``repeated_pair`` (an earlier line that is otherwise
     fine has the same user and movie) and ``ok``.
     """
-    lines = _judge_each_line(rating_lines, movie_lines)
+    lines = _inspect_each_line(rating_lines, movie_lines)
     is_ok = F.col("finding") == "ok"
     pairs = lines.groupBy("finding", F.when(is_ok, F.col("user_id")), F.when(is_ok, F.col("movie_id"))).agg(
         F.count("*").alias("n"), F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no")
@@ -40,10 +41,10 @@ def audit_lines(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
     early = lines.where(is_ok & (F.col("line_no") <= ok.known_repeat))
     occurrence = F.row_number().over(Window.partitionBy("user_id", "movie_id").orderBy("line_no"))
     seconds = early.withColumn("occurrence", occurrence).where(F.col("occurrence") == 2)
-    return result.union(seconds.agg(F.lit("repeated_pair"), F.lit(ok.n_repeats).cast("bigint"), F.min("line_no")))
+    return result.union(seconds.agg(F.lit("repeated_pair"), as_bigint(ok.n_repeats), F.min("line_no")))
 
 
-def _judge_each_line(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+def _inspect_each_line(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
     """The parsed rating lines with the ``finding`` that they get when no other rating line is considered."""
     listings = count_by(parse_movie_lines(movie_lines), "movie_id").withColumnRenamed("n", "n_listings")
     lines = Lookup.of(listings, "movie_id").join_to(parse_rating_lines(rating_lines))

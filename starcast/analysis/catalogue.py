@@ -18,7 +18,6 @@ from starcast.operators.interactions import enrich
 from starcast.operators.lookup import Lookup
 from starcast.operators.ordering import number_rows, top_with_ties
 from starcast.operators.smoothing import local_quadratic_trend
-from starcast.storage import checkpoint
 
 
 def with_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -115,13 +114,14 @@ def _genre_audiences(rows: DataFrame, movies: DataFrame) -> DataFrame:
     tokens = movies.select("movie_id", each_genre().alias("genre"))
     names = tokens.select("genre").union(small_table(rows.sparkSession, [(None,)], "genre string")).distinct()
     numbered = number_rows(names, [F.asc_nulls_first("genre")])
-    bits = checkpoint(numbered.selectExpr("genre", "(place - 1) div 64 AS word", "shiftleft(1L, (place - 1) % 64) AS bit"))
-    masks = Lookup.of_stored(bits, "genre").join_to(tokens, null_matches=True).groupBy("movie_id", "word")
+    bits = numbered.selectExpr("genre", "(place - 1) div 64 AS word", "shiftleft(1L, (place - 1) % 64) AS bit")
+    bits = Lookup.of(bits, "genre")
+    masks = bits.join_to(tokens, null_matches=True).groupBy("movie_id", "word")
     masks = Lookup.of(masks.agg(F.bit_or("bit").alias("mask")), "movie_id")
 
     rated = masks.join_to(rows.where(F.isnotnull("user_id"))).fillna({"word": 0, "mask": 1})
     by_user = rated.groupBy("user_id", "year_rated", "word").agg(F.bit_or("mask").alias("mask"))
     by_mask = by_user.groupBy("year_rated", "word", "mask").agg(F.count("*").alias("n_users"))
     has_bit = F.col("mask").bitwiseAND(F.col("bit")) != 0
-    by_genre_and_mask = Lookup.of_stored(bits, "word").join_to(by_mask, "inner", has_bit)
+    by_genre_and_mask = bits.by("word").join_to(by_mask, "inner", has_bit)
     return by_genre_and_mask.groupBy("genre", "year_rated").agg(F.sum("n_users").alias("n_users"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.literals import as_bigint
 from starcast.functions.ratings import finite_rating, is_on_scale
 from starcast.operators.frames import stack_labelled, union_all
 from starcast.operators.interactions import count_by, enrich
@@ -61,7 +62,9 @@ def profile_enriched(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     by_movie = checkpoint(count_by(ratings, "movie_id").join(movies, "movie_id", "left"))
     columns = [*ratings.columns, *movies.drop("movie_id").columns]
     return union_all(
-        profile_column(by_movie, name, ordinal, "n") if name in movies.columns else profile_column(ratings, name, ordinal)
+        profile_column(by_movie, name, ordinal, weight="n")
+        if name in movies.columns
+        else profile_column(ratings, name, ordinal)
         for ordinal, name in enumerate(columns, start=1)
     )
 
@@ -79,7 +82,7 @@ def check_sets(sets: Mapping[str, DataFrame], training: str, movies: DataFrame |
         rows = ratings if catalogue is None else catalogue.join_to(ratings)
         if name == training:
             flagged = rows.withColumn("known", F.isnotnull("user_id") & F.isnotnull("movie_id"))
-            n_users, n_movies = (F.lit(ids.n_rows).cast("bigint") for ids in (known_ids.users, known_ids.movies))
+            n_users, n_movies = (as_bigint(ids.n_rows) for ids in (known_ids.users, known_ids.movies))
         else:
             flagged = known_ids.flag(rows)
             n_users, n_movies = (ratings.agg(count_distinct_or_null(key)).scalar() for key in ("user_id", "movie_id"))

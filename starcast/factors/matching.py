@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.factors import algebra
 from starcast.factors.model import MAX_MATRIX_BYTES, FactorModel, broadcast_matrix
+from starcast.factors.tasks.search import MATCH_SCHEMA, highest_products
 from starcast.operators.frames import union_all
 from starcast.operators.lookup import Lookup
 from starcast.session import shuffle_partitions
@@ -39,29 +39,36 @@ def similar_movies(model: FactorModel, k: int = 10, max_matrix_bytes: int = MAX_
     unit = F.transform("factors", lambda value: F.coalesce(F.try_divide(value, length), F.lit(0.0)))
     directions = model.movies.select(unit.alias("factors"))
     movies = directions.table.withColumn("id", F.col("movie_id"))
-    matches = _best_matches(movies.select("id", "factors"), movies.select("id", "movie_id"), directions, k, max_matrix_bytes)
+    seekers, themselves = movies.select("id", "factors"), movies.select("id", "movie_id")
+    matches = _best_matches(seekers, themselves, directions, k, max_matrix_bytes)
     return model.movies.table.join(matches.toDF("movie_id", "similar_ids", "similarities"), "movie_id")
 
 
 def _best_matches(seekers: DataFrame, excluded: DataFrame, movies: Lookup, k: int, max_matrix_bytes: int) -> DataFrame:
     """``(id, movie_ids, scores)`` for each row ``(id, factors)``, apart from the ``excluded`` ``(id, movie_id)``."""
-    n_slices = max(math.ceil(movies.n_bytes / max_matrix_bytes), 1)
-    n_tasks = max(seekers.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(seekers.sparkSession))
+    n_slices = math.ceil(movies.n_bytes / max_matrix_bytes)
+    if n_slices <= 1:
+        return _search(seekers, excluded, movies.table, k)
+    slice_no = F.pmod(F.xxhash64("movie_id"), F.lit(n_slices))
+    found = union_all(
+        _search(seekers, excluded.where(slice_no == number), movies.table.where(slice_no == number), k)
+        for number in range(n_slices)
+    )
+    candidates = F.flatten(F.collect_list(F.arrays_zip("scores", "movie_ids")))
+    merged = found.groupBy("id").agg(F.slice(F.sort_array(candidates, asc=False), 1, k).alias("best"))
+    return merged.select("id", "best.movie_ids", "best.scores")
 
-    def search(slice_no: int) -> DataFrame:
-        in_slice = F.pmod(F.xxhash64("movie_id"), F.lit(n_slices)) == slice_no
-        lists = excluded.where(in_slice).distinct().repartition(n_tasks, "id").groupBy("id")
-        rows = seekers.repartition(n_tasks, "id").join(lists.agg(F.collect_list("movie_id").alias("excluded")), "id", "left")
-        rows = rows.withColumn("excluded", F.coalesce("excluded", F.array().cast("array<bigint>")))
-        matrix = broadcast_matrix(movies.table.where(in_slice))
-        try:
-            return checkpoint(rows.mapInArrow(partial(algebra.highest_products, movies=matrix, k=k), algebra.MATCH_SCHEMA))
-        finally:
-            matrix.destroy()
 
-    found = [search(slice_no) for slice_no in range(n_slices)]
-    if n_slices == 1:
-        return found[0]
-    all_found = F.flatten(F.collect_list(F.arrays_zip("scores", "movie_ids")))
-    merged = union_all(found).groupBy("id").agg(F.slice(F.sort_array(all_found, asc=False), 1, k).alias("best"))
-    return merged.select("id", "best.movie_ids", "best.scores")
+def _search(seekers: DataFrame, excluded: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    """The same for movies that fit in every task, which also bounds the list of excluded ones."""
+    spark = seekers.sparkSession
+    lists = excluded.groupBy("id").agg(F.collect_set("movie_id").alias("excluded"))
+    # The work per row is far greater than its bytes suggest, so the number of tasks isn't left to Spark.
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    rows = seekers.repartition(n_tasks, "id").join(lists, "id", "left")
+    rows = rows.withColumn("excluded", F.coalesce("excluded", F.array().cast("array<bigint>")))
+    matrix = broadcast_matrix(movies)
+    try:
+        return checkpoint(rows.mapInArrow(partial(highest_products, movies=matrix, k=k), MATCH_SCHEMA))
+    finally:
+        matrix.destroy()

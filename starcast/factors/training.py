@@ -12,7 +12,7 @@ zero. An id with few ratings is therefore predicted near the average, where a pu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,9 +21,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.factors import algebra
-from starcast.factors.algebra import Ridge
 from starcast.factors.model import MAX_MATRIX_BYTES, FactorModel, broadcast_matrix
+from starcast.factors.tasks.batches import EQUATION_SCHEMA, FACTOR_SCHEMA
+from starcast.factors.tasks.blocks import BLOCK_SCHEMA, movie_equations, pack_blocks, user_factors
+from starcast.factors.tasks.least_squares import Ridge, pair_equations, solve_equations
 from starcast.models.effects import TrainingSet
 from starcast.operators.interactions import pair_totals
 from starcast.operators.lookup import Lookup
@@ -34,7 +35,7 @@ SEED = 123
 
 _INITIAL_SPREAD = 0.15
 _BLOCK_PAIRS = 1_000_000
-_MAX_TASK_ROWS = 50_000_000
+_MAX_TASK_ROWS = 16_000_000
 
 
 @dataclass(frozen=True, order=True)
@@ -104,7 +105,7 @@ def solve_factors(
     Pairs whose partner has no factors are left out. ``earlier`` adds equations that stand for further ratings.
     """
     rows = partners.select("factors").join_to(pairs, "inner").select(F.col(key).alias("id"), "n", "total", "factors")
-    equations = rows.mapInArrow(partial(algebra.row_equations, ridges=ridges), algebra.EQUATION_SCHEMA)
+    equations = rows.mapInArrow(partial(pair_equations, ridges=ridges), EQUATION_SCHEMA)
     return _solve(equations if earlier is None else equations.union(earlier), key, ridges)
 
 
@@ -120,7 +121,7 @@ def fit_new_users(model: FactorModel, ratings: DataFrame, penalty: float = 0.1)
 
 def _solve(equations: DataFrame, key: str, ridges: Sequence[Ridge]) -> DataFrame:
     by_id = equations.repartition("id").sortWithinPartitions("id")
-    solved = by_id.mapInArrow(partial(algebra.solve_equations, ridges=ridges), algebra.FACTOR_SCHEMA)
+    solved = by_id.mapInArrow(partial(solve_equations, ridges=ridges), FACTOR_SCHEMA)
     return solved.withColumnRenamed("id", key)
 
 
@@ -152,18 +153,18 @@ class _BlockPasses:
         self._matrix = None
 
     def refit_movies(self, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
-        equations = self._over_blocks(algebra.block_movie_equations, algebra.EQUATION_SCHEMA, movies, ridges)
+        equations = self._over_blocks(movie_equations, EQUATION_SCHEMA, movies, ridges)
         return _solve(equations, "movie_id", ridges)
 
     def fit_users(self, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
-        users = self._over_blocks(algebra.block_user_factors, algebra.FACTOR_SCHEMA, movies, ridges)
+        users = self._over_blocks(user_factors, FACTOR_SCHEMA, movies, ridges)
         return users.withColumnRenamed("id", "user_id")
 
     def release_matrix(self) -> None:
         if self._matrix is not None:
             self._matrix.destroy()
 
-    def _over_blocks(self, task, schema: str, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
+    def _over_blocks(self, task: Callable, schema: str, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
         matrix = broadcast_matrix(movies)
         self.release_matrix()
         self._matrix = matrix
@@ -174,9 +175,10 @@ class _BlockPasses:
 def _passes_over_blocks(training: TrainingSet, ridges: Sequence[Ridge]) -> Iterator[_BlockPasses]:
     # A task sends equations for each movie, as large as the factors of k / 2 users, so it should hold more ratings.
     worthwhile = 1 + 2 * training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
-    n_tasks = max(min(worthwhile, training.spark.sparkContext.defaultParallelism), 1 + training.n_rows // _MAX_TASK_ROWS)
+    n_cores = training.spark.sparkContext.defaultParallelism
+    n_tasks = max(min(worthwhile, n_cores), 1 + training.n_rows // _MAX_TASK_ROWS)
     by_user = pair_totals(training.rows).repartition(n_tasks, "user_id").sortWithinPartitions("user_id", "movie_id")
-    with cached(by_user.mapInArrow(partial(algebra.pack_blocks, block_pairs=_BLOCK_PAIRS), algebra.BLOCK_SCHEMA)) as blocks:
+    with cached(by_user.mapInArrow(partial(pack_blocks, block_pairs=_BLOCK_PAIRS), BLOCK_SCHEMA)) as blocks:
         passes = _BlockPasses(blocks)
         try:
             yield passes

@@ -10,9 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.literals import as_double
 from starcast.operators.frames import small_table, stack_sides
 from starcast.operators.interactions import usable_triples
 from starcast.operators.lookup import Lookup
@@ -112,8 +113,3 @@ class TrainingSet:
         users = model.predict(self.rows).groupBy("user_id")
         users = users.agg(F.count("*").alias("n_u"), (F.sum(residual) / (F.count("*") + model.lam)).alias("b_u"))
         return EffectsModel(model.mu, model.lam, model.movies, Lookup.of(users, "user_id"))
-
-
-def as_double(value: float | None) -> Column:
-    """A literal that is a double even when it is null."""
-    return F.lit(value).cast("double")

@@ -47,7 +47,10 @@ def strict_score(predicted: DataFrame) -> DataFrame:
     """One row ``(n, n_scored, rmse_scored, rmse)``, where ``rmse`` is null if any row lacks a prediction."""
     n, n_scored = F.count("*"), F.count("prediction")
     return predicted.agg(
-        n.alias("n"), n_scored.alias("n_scored"), rmse().alias("rmse_scored"), F.when(n == n_scored, rmse()).alias("rmse")
+        n.alias("n"),
+        n_scored.alias("n_scored"),
+        rmse().alias("rmse_scored"),
+        F.when(n == n_scored, rmse()).alias("rmse"),
     )
 
 

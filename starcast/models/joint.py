@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starcast.models.effects import DEFAULT_PENALTY, EffectsModel, TrainingSet, as_double
+from starcast.functions.literals import as_double
+from starcast.models.effects import DEFAULT_PENALTY, EffectsModel, TrainingSet
 from starcast.operators.lookup import Lookup
 from starcast.operators.skew import Gathered
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.models.effects import DEFAULT_PENALTY, EffectsModel, TrainingSet, as_double
+from starcast.functions.literals import as_double
+from starcast.models.effects import DEFAULT_PENALTY, EffectsModel, TrainingSet
 from starcast.operators.frames import union_all
 from starcast.operators.interactions import usable_triples
 from starcast.operators.lookup import Lookup
@@ -85,9 +86,12 @@ def hit_rates(recommendations: DataFrame, liked: DataFrame, users: DataFrame, ma
     Precision and recall are means over those of the distinct ``users`` who like any movie.
     """
     hits = recommendations.select("user_id", "movie_id", "place")
-    by_user = liked.join(hits, ["user_id", "movie_id"], "left").groupBy("user_id")
     ks = range(1, max_k + 1)
-    by_user = by_user.agg(F.count("*").alias("n_liked"), *(F.count_if(F.col("place") <= k).alias(f"hits_{k}") for k in ks))
+    by_user = (
+        liked.join(hits, ["user_id", "movie_id"], "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_liked"), *(F.count_if(F.col("place") <= k).alias(f"hits_{k}") for k in ks))
+    )
 
     def rates(k: int) -> Column:
         n_users, n_hits = F.count("*"), F.coalesce(F.sum(f"hits_{k}"), F.lit(0))

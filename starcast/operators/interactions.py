@@ -13,7 +13,7 @@ from starcast.operators.lookup import Lookup
 from starcast.operators.ordering import number_rows
 from starcast.operators.skew import Gathered
 from starcast.session import concurrently
-from starcast.storage import cached, checkpoint
+from starcast.storage import checkpoint
 
 # The number of ratings from which a user counts as active.
 ACTIVE_USER_RATINGS = 100
@@ -71,9 +71,9 @@ def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
     def well_rated(pairs: DataFrame) -> Lookup:
         return Lookup.of(pairs.groupBy("movie_id").agg(F.count("*").alias("n_partners")).where(enough), "movie_id")
 
-    distinct_pairs = usable_triples(ratings).drop("rating").distinct()
-    with cached(distinct_pairs) as pairs, Gathered(pairs, "user_id").kept() as by_user:
-        movies = well_rated(pairs)
+    rows = usable_triples(ratings).drop("rating")
+    movies = well_rated(rows)
+    with Gathered(rows, "user_id", distinct=True).kept() as by_user:
         while True:
             core = by_user.with_totals(partial(movies.join_to, how="left_semi"), n_partners=F.count("*")).where(enough)
             before, movies = movies, well_rated(core)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from starcast.functions.literals import as_bigint
 from starcast.operators.skew import hot_key_test
 from starcast.session import broadcast_limit
 from starcast.storage import checkpoint
@@ -36,7 +37,7 @@ class Lookup:
     @classmethod
     def of_stored(cls, table: DataFrame, key: str, **measures: Column) -> Lookup:
         """Like :meth:`of` for a table that is already stored, and so is cheap to read again."""
-        payload = sum((_payload_bytes(field) for field in table.schema), F.lit(0).cast("bigint"))
+        payload = sum((_payload_bytes(field) for field in table.schema), as_bigint(0))
         measures = {**measures, "n_rows": F.count("*"), "payload_bytes": F.coalesce(F.sum(payload), F.lit(0))}
         return cls(table, key, table.agg(*(value.alias(name) for name, value in measures.items())).first())
 
@@ -64,7 +65,7 @@ class Lookup:
         return replace(self, table=self.table.where(condition))
 
     def by(self, key: str) -> Lookup:
-        """The same table, looked up by another of its unique columns."""
+        """The same table, looked up by another of its columns."""
         return replace(self, key=key)
 
     def join_to(

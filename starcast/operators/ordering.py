@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starcast.functions.literals import as_bigint
 from starcast.storage import checkpoint
 
 # Scores that agree to this many decimals are a tie, so that the order of a sum cannot pick the winner.
@@ -47,7 +48,7 @@ class OrderStatistics:
     def at(self, positions: Iterable[int]) -> dict[int, Row]:
         """The values at positions counted from 1, each with the ``last_position`` at which it stands."""
         first, last = F.col("last_position") - F.col("copies") + 1, F.col("last_position")
-        asked = F.array(*(F.lit(position).cast("bigint") for position in set(positions)))
+        asked = F.array(*(as_bigint(position) for position in set(positions)))
         found = self._values.withColumn("position", F.explode(F.filter(asked, lambda at: at.between(first, last))))
         return {row.position: row for row in found.collect()}
 

@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.literals import as_bigint
 from starcast.functions.ratings import has_rating
 from starcast.operators.ordering import OrderStatistics
 from starcast.session import shuffle_partitions
@@ -125,4 +126,4 @@ def _ticket_at(share: float) -> int:
 
 
 def _by_band(tickets: Mapping[int, int], band: Column) -> Column:
-    return F.get(F.array(*(F.lit(tickets.get(number)).cast("bigint") for number in range(max(tickets) + 1))), band)
+    return F.get(F.array(*(as_bigint(tickets.get(number)) for number in range(max(tickets) + 1))), band)

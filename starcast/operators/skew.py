@@ -27,13 +27,9 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
     """
     probe = rows.select(key).sample(_PROBE_FRACTION, seed=0)
     counts = probe.rollup(key).agg(F.count("*").alias("_n"), F.grouping(key).alias("_is_total"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_n")).take(
-        min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS) + 1
-    )
-    if not largest:
-        return None
-    threshold = max(largest[0]["_n"] / (2 * shuffle_partitions(rows.sparkSession)), _MIN_PROBED_ROWS)
-    hot = [row[key] for row in largest[1:] if row["_n"] >= threshold]
+    n_halves = 2 * shuffle_partitions(rows.sparkSession)
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_n")).take(1 + min(n_halves, MAX_HOT_KEYS))
+    hot = [row[key] for row in largest[1:] if row["_n"] >= max(largest[0]["_n"] / n_halves, _MIN_PROBED_ROWS)]
     if not hot:
         return None
     named = F.col(key).isin([value for value in hot if value is not None])
@@ -47,11 +43,13 @@ class Gathered:
     results are broadcast back; there are ``MAX_HOT_KEYS`` of them at most.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, distinct: bool = False):
         is_hot = hot_key_test(rows, key)
+        hot = None if is_hot is None else rows.where(is_hot)
+        ordinary = (rows if is_hot is None else rows.where(~is_hot)).repartition(key)
         self._key = key
-        self._hot = None if is_hot is None else rows.where(is_hot)
-        self._ordinary = (rows if is_hot is None else rows.where(~is_hot)).repartition(key).sortWithinPartitions(key)
+        self._hot = hot.distinct() if distinct and hot is not None else hot
+        self._ordinary = (ordinary.distinct() if distinct else ordinary).sortWithinPartitions(key)
 
     @contextmanager
     def kept(self) -> Iterator[Gathered]:
@@ -70,7 +68,7 @@ class Gathered:
             return rows
         hot = prepare(self._hot)
         hot_totals = hot.groupBy(self._key).agg(*(total.alias(name) for name, total in totals.items()))
-        return rows.unionByName(self._join(hot, F.broadcast(hot_totals)))
+        return rows.unionByName(self._join(hot, F.broadcast(hot_totals), "inner"))
 
     def join_to_summary(
         self, select: Transform, summarize: Transform, how: str = "inner", condition: Column | None = None
@@ -85,7 +83,7 @@ class Gathered:
             return rows
         return rows.unionByName(self._join(select(self._hot), F.broadcast(summarize(self._hot)), how, condition))
 
-    def _join(self, rows: DataFrame, summary: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
+    def _join(self, rows: DataFrame, summary: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
         on = F.col(self._key) == F.col("_key")
         on = on if condition is None else on & condition
         return rows.join(summary.withColumnRenamed(self._key, "_key"), on, how).drop("_key")

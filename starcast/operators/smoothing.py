@@ -79,9 +79,11 @@ def _weighted_neighbours(
     grid = series.withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1)))).withColumn(
         "x", F.col("first") + (F.col("last") - F.col("first")) * F.col("grid_no") / (grid_size - 1)
     )
-    by_distance = F.sort_array(
-        F.transform("points", lambda p: F.struct(F.abs(p.px - F.col("x")).alias("d"), p.px.alias("px"), p.py.alias("py")))
-    )
+
+    def with_distance(each: Column) -> Column:
+        return F.struct(F.abs(each.px - F.col("x")).alias("d"), each.px.alias("px"), each.py.alias("py"))
+
+    by_distance = F.sort_array(F.transform("points", with_distance))
     reach = F.greatest(F.floor(F.size("points") * span), F.lit(1)).cast("int")
     nearest = grid.select(*by, "grid_no", "x", F.slice(by_distance, F.lit(1), reach).alias("nearest"))
     rows = nearest.withColumn("h", F.element_at("nearest", -1).d).select(*by, "grid_no", "x", "h", F.inline("nearest"))

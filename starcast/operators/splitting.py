@@ -43,11 +43,11 @@ class KnownIds:
 def warm_start_split(training: DataFrame, held_out: DataFrame) -> DataFrame:
     """All rows of both tables with their ``split``; held-out rows with an unseen id are ``moved`` to training.
 
-    Ids are judged once, against ``training`` as it is given: a moved row makes nobody known.
+    Ids are looked up once, in ``training`` as it is given: a moved row makes nobody known.
     """
     known = F.col("known")
-    judged = KnownIds(training).flag(held_out)
-    repaired = judged.withColumns({"split": F.when(known, "test").otherwise("train"), "moved": ~known}).drop("known")
+    flagged = KnownIds(training).flag(held_out)
+    repaired = flagged.withColumns({"split": F.when(known, "test").otherwise("train"), "moved": ~known}).drop("known")
     return training.withColumns({"split": F.lit("train"), "moved": F.lit(False)}).unionByName(repaired)
 
 
@@ -67,6 +67,6 @@ def three_way_split(ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE,
 def _hold_out(rows: DataFrame, share: Fraction | float, seed: int, flag: str) -> tuple[DataFrame, DataFrame]:
     """The rows that remain and the rows that are held out, with ``flag`` on those that were drawn."""
     drawn, undrawn = partition_rows(rows, stratified_draw(rows, share, seed).drawn)
-    judged = stage(KnownIds(undrawn).flag(drawn)).withColumn(flag, F.lit(True))
-    held_out, given_back = partition_rows(judged, F.col("known"))
+    flagged = stage(KnownIds(undrawn).flag(drawn)).withColumn(flag, F.lit(True))
+    held_out, given_back = partition_rows(flagged, F.col("known"))
     return undrawn.withColumn(flag, F.lit(False)).unionByName(given_back.drop("known")), held_out.drop("known")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.analysis.profile import check_sets
+from starcast.factors.tuning import FactorSearch
 from starcast.models.effects import TrainingSet
 from starcast.models.evaluation import score, with_verdict
 from starcast.models.penalties import best_penalty, holdout_curves
@@ -20,7 +21,7 @@ from starcast.session import concurrently
 from starcast.storage import Folder
 
 
-def run_study(ratings_path: str, movies_path: str, output: Folder) -> DataFrame:
+def run_study(ratings_path: str, movies_path: str, output: Folder, search: FactorSearch = FactorSearch()) -> DataFrame:
     """Split, check and explore an archive, compare six models on the test set, and validate the two richest.
 
     Each stage has a folder of its own: ``sets``, ``exploration``, ``comparison``, ``final_factorization`` and
@@ -32,8 +33,8 @@ def run_study(ratings_path: str, movies_path: str, output: Folder) -> DataFrame:
     sets = StudySets.open(output / "sets")
     stages = {
         "exploration": partial(_explore, sets),
-        "comparison": partial(compare_all_models, sets.train, sets.test),
-        "final_factorization": partial(_validate_factor_model, sets),
+        "comparison": partial(compare_all_models, sets.train, sets.test, search=search),
+        "final_factorization": partial(_validate_factor_model, sets, search),
         "final_effects": partial(_validate_effects_model, sets),
     }
     concurrently(output.spark, *(partial((output / name).fill_once, work) for name, work in stages.items()))
@@ -42,9 +43,12 @@ def run_study(ratings_path: str, movies_path: str, output: Folder) -> DataFrame:
         labels = {"step": F.lit(step), "model": F.lit(model), "scored_on": F.lit("validation")}
         return score((output / stage).read("predictions")).withColumns(labels)
 
-    compared = (output / "comparison").read("results").withColumn("scored_on", F.lit("test"))
-    finals = [validated(7, "factorization", "final_factorization"), validated(8, "regularized_movie_user", "final_effects")]
-    results = union_all([compared, *finals]).select("step", "model", "scored_on", "n_scored", "rmse")
+    scores = [
+        (output / "comparison").read("results").withColumn("scored_on", F.lit("test")),
+        validated(7, "factorization", "final_factorization"),
+        validated(8, "regularized_movie_user", "final_effects"),
+    ]
+    results = union_all(scores).select("step", "model", "scored_on", "n_scored", "rmse")
     return output.write("results", with_verdict(results).orderBy("step"))
 
 
@@ -62,8 +66,8 @@ def _explore(sets: StudySets, folder: Folder) -> None:
     write_exploration_report(sets.dev, None, folder)
 
 
-def _validate_factor_model(sets: StudySets, folder: Folder) -> None:
-    evaluate_factor_model(TrainingSet(sets.dev), sets.validation, folder, FINAL_SEED)
+def _validate_factor_model(sets: StudySets, search: FactorSearch, folder: Folder) -> None:
+    evaluate_factor_model(TrainingSet(sets.dev), sets.validation, folder, search, FINAL_SEED)
 
 
 def _validate_effects_model(sets: StudySets, folder: Folder) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.effects import EffectsModel, TrainingSet, as_double
+from starcast.functions.literals import as_double
+from starcast.models.effects import EffectsModel, TrainingSet
 from starcast.models.joint import fit_joint_effects
 from starcast.models.penalties import best_penalty, holdout_curves, movie_curve
 from starcast.operators.interactions import usable_triples

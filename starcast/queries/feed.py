@@ -27,7 +27,8 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output: str | None = N
 
 MERGE_RATING_FEED_SQL = f"""
 SELECT * FROM (
-    SELECT *, NULL AS event_id FROM ratings UNION ALL SELECT user_id, movie_id, rating, rated_at, event_id FROM {_EVENTS})
+    SELECT *, NULL AS event_id FROM ratings
+    UNION ALL SELECT user_id, movie_id, rating, rated_at, event_id FROM {_EVENTS})
 WHERE {sql.USABLE}
 QUALIFY row_number() OVER (
     PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, event_id DESC NULLS LAST, rating DESC) = 1

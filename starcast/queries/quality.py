@@ -27,7 +27,7 @@ def audit_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_ARCHIVE_SQL = f"""
 WITH listings AS (SELECT movie_id, count(*) AS n_listings FROM {sql.PARSED_MOVIE_LINES} GROUP BY movie_id),
-judged AS (
+faults AS (
     SELECT line_no, user_id, movie_id, CASE
         WHEN trim(bad_line, ' ') = '' THEN 'blank'
         WHEN bad_line IS NOT NULL THEN 'field_count'
@@ -36,7 +36,7 @@ judged AS (
         WHEN n_listings IS NULL THEN 'unlisted_movie'
         WHEN n_listings > 1 THEN 'ambiguous_movie' END AS fault
     FROM {sql.PARSED_RATING_LINES} LEFT JOIN listings USING (movie_id)),
-numbered AS (SELECT *, row_number() OVER (PARTITION BY fault, user_id, movie_id ORDER BY line_no) AS nth FROM judged)
+numbered AS (SELECT *, row_number() OVER (PARTITION BY fault, user_id, movie_id ORDER BY line_no) AS nth FROM faults)
 SELECT coalesce(fault, if(nth > 1, 'repeated_pair', 'ok')) AS finding, count(*) AS n, min(line_no) AS first_line_no
 FROM numbered GROUP BY finding
 """
@@ -83,7 +83,8 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_COUNTS_SQL = sql.for_each_set(
-    "SELECT '<set>' AS set_name, count(DISTINCT [user_id]) AS n_users, count(DISTINCT [movie_id]) AS n_movies FROM <set>",
+    """SELECT '<set>' AS set_name, count(DISTINCT [user_id]) AS n_users, count(DISTINCT [movie_id]) AS n_movies
+    FROM <set>""",
     *RATING_SETS,
 )
 

@@ -10,14 +10,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The library works in any session; this one also cleans up unused checkpoints."""
-    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    builder = SparkSession.builder.appName("starcast").config(map={**defaults, **(settings or {})})
+    """Start a session that suits jobs of many steps. The library works in any other session too."""
+    builder = SparkSession.builder.appName("starcast").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

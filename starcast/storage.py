@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -95,11 +95,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a frame as the table ``name``, in place of an earlier one, and return the stored rows."""
         writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet((self / name).path)
-        return self.read(name, frame.schema).select(*frame.columns)
+        writer.parquet((self / name).path)
+        return self.read(name, frame.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`write` several tables side by side."""
@@ -130,12 +130,12 @@ class Folder:
         """Whether :meth:`mark_finished` was reached, in this run or an earlier one."""
         return (self / _FINISHED_MARKER).exists()
 
-    def finished_numbers(self, prefix: str, start: int = 0) -> list[int]:
-        """The rising numbers, from ``start`` on, of the finished folders ``<prefix><number>`` inside this one."""
+    def finished_numbers(self, prefix: str, start: int = 0) -> Iterator[int]:
+        """The numbers of the finished folders ``<prefix><number>`` inside this one, from the highest to ``start``."""
         file_system, path = self._locate()
         names = [entry.getPath().getName() for entry in file_system.listStatus(path)] if self.exists() else []
-        numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return [number for number in numbers if number >= start and (self / f"{prefix}{number}").is_finished()]
+        numbers = sorted((int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)), reverse=True)
+        return (number for number in numbers if number >= start and (self / f"{prefix}{number}").is_finished())
 
     def fill_once(self, work: Callable[[Folder], object]) -> None:
         """Have ``work`` fill this folder, unless an earlier run has finished doing so."""

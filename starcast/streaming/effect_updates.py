@@ -45,10 +45,10 @@ class MovieEffectStore:
 
     def latest_version(self) -> int:
         """The number of the newest finished version."""
-        versions = self.folder.finished_numbers("version-")
-        if not versions:
+        latest = next(self.folder.finished_numbers("version-"), None)
+        if latest is None:
             raise FileNotFoundError(f"no movie effects are stored in {self.folder.path}")
-        return versions[-1]
+        return latest
 
     def effects(self, version: int | None = None) -> DataFrame:
         """``(movie_id, n_i, b_i, mu)`` of a version, by default the newest."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starcast.functions.literals import as_bigint
 from starcast.functions.ratings import is_usable
 from starcast.session import concurrently
 from starcast.sources.archive import bad_lines, complete_lines, stream_ratings
@@ -26,9 +26,8 @@ def ingest_arriving_files(incoming_path: str, output: Folder, files_per_batch: i
     def append(name: str, rows: DataFrame) -> None:
         catch_up(rows.writeStream.format("parquet").option("path", (output / name).path), output / "progress" / name)
 
-    concurrently(
-        output.spark, partial(append, "ratings", complete_lines(parsed)), partial(append, "bad_lines", bad_lines(parsed))
-    )
+    tables = {"ratings": complete_lines(parsed), "bad_lines": bad_lines(parsed)}
+    concurrently(output.spark, *(partial(append, name, rows) for name, rows in tables.items()))
     return output.read("ratings", RATING_SCHEMA)
 
 
@@ -49,7 +48,7 @@ def merge_feed(ratings: DataFrame, events: DataFrame, output: Folder) -> DataFra
     """
     table = current_ratings_table(output)
     if not table.exists():
-        table.create(ratings.where(is_usable()).select(*RATING_COLUMNS, F.lit(None).cast("bigint").alias("event_id")))
+        table.create(ratings.where(is_usable()).select(*RATING_COLUMNS, as_bigint(None).alias("event_id")))
     usable = events.where(is_usable()).select(*RATING_COLUMNS, "event_id")
     catch_up(usable.writeStream.foreachBatch(table.upsert), output / "progress")
     return table.read()

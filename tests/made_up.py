@@ -27,9 +27,9 @@ ODD_MOVIES = [
     (906, "Twin (2001)", "Heist"),
     (907, "Twin (2001)", "Heist|Dance"),
     (908, "twin (2001)", "|"),
-    (909, "Café \U0001f3ac (1987)", "\U0001f3ac|Ａ"),
-    (910, "Café \U0001f3ac (1987)", "Dance"),
-    (911, "Wide (１９９９)", "Dance"),
+    (909, "Caf\u00e9 \U0001f3ac (1987)", "\U0001f3ac|\uff21"),
+    (910, "Cafe\u0301 \U0001f3ac (1987)", "Dance"),
+    (911, "Wide (\uff11\uff19\uff19\uff19)", "Dance"),
     (912, "Signed (-199)", None),
     (913, "Ends in a picture 1975\U0001f3ac", "Heist"),
     (LONG_MAX, "Last id (2010)", "Spy"),
@@ -52,8 +52,8 @@ ODD_RATING_LINES = [
     "5::8::3,5::1",
     "5::8::.::1",
     '5::8::"4::1',
-    "5::8::４::1",
-    "5::8::4::1 ",
+    "5::8::\uff14::1",
+    "5::8::4::1\u2028",
     "5\t::8::4::1",
     "5.0::8::4::1",
     "9223372036854775807::9::4::-9223372036854775808",

@@ -134,8 +134,8 @@ def assert_valid_split(rows: list) -> None:
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that a float's last digits cannot reorder rows that differ elsewhere."""
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
-    floats = [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in row if isinstance(value, float)]
-    return exact, floats
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(True, 0) if math.isnan(value) else (False, round(value, 6)) for value in floats]
 
 
 def _close(left, right, tolerance: float) -> bool:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.factors import matching, tuning
 from starcast.factors import training as learning
-from starcast.factors.model import FactorModel
+from starcast.factors.model import FactorModel, broadcast_matrix
 from starcast.factors.training import FactorSettings, fit_factors, fit_new_users, fit_side_by_side
 from starcast.models.effects import TrainingSet
 from starcast.models.evaluation import score, scored_rows
@@ -106,12 +106,15 @@ def test_recommendations_are_the_best_unrated_movies(table, model, max_matrix_by
     assert not lists[1] and len(lists[2]) <= 3
 
 
-@pytest.mark.parametrize("n_movies, max_matrix_bytes", [(1, 1 << 20), (4, 40), (60, 1 << 20), (60, 1500)])
+@pytest.mark.parametrize(
+    "n_movies, max_matrix_bytes", [(1, 1 << 20), (4, 40), (60, 1 << 20), (60, 1500), (1013, 1 << 20)]
+)
 def test_similar_movies_have_the_highest_cosines(table, model, n_movies, max_matrix_bytes):
     vectors = np.random.default_rng(1).normal(size=(n_movies, 3))
     vectors[0] = 0
-    movies = table([(n, 1, row.tolist()) for n, row in enumerate(vectors)], "movie_id bigint, n int, factors array<double>")
-    similar = matching.similar_movies(FactorModel(0.0, 3, model.users, Lookup.of(movies, "movie_id")), 10, max_matrix_bytes)
+    rows = [(movie, 1, factors.tolist()) for movie, factors in enumerate(vectors)]
+    movies = Lookup.of(table(rows, "movie_id bigint, n int, factors array<double>"), "movie_id")
+    similar = matching.similar_movies(FactorModel(0.0, 3, model.users, movies), 10, max_matrix_bytes)
     unit = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
     assert similar.count() == n_movies
     for movie, _, factors, ids, cosines in rows_of(similar):
@@ -138,9 +141,11 @@ def test_tastes_are_learned_and_the_curve_ends_at_the_plain_fit(table):
 
 def test_cross_validation_finds_the_setting_that_fits_the_data(table):
     grid = [FactorSettings(n_factors, penalty) for n_factors in (1, 3) for penalty in (0.02, 5.0)]
-    trials = tuning.cross_validate(table(ratings_with_tastes(9000, 1)), grid, n_folds=3, passes=4)
+    search = tuning.FactorSearch(grid, n_folds=3, trial_passes=4)
+    trials = tuning.cross_validate(table(ratings_with_tastes(9000, 1)), search)
     assert tuning.best_settings(trials) == FactorSettings(3, 0.02)
-    assert_same_rows(tuning.best_per_size(trials).select("n_factors", "n_folds", "is_best"), [(1, 3, False), (3, 3, True)])
+    by_size = tuning.best_per_size(trials).select("n_factors", "n_folds", "is_best")
+    assert_same_rows(by_size, [(1, 3, False), (3, 3, True)])
 
 
 def test_no_ratings_give_an_empty_model(table):
@@ -148,7 +153,24 @@ def test_no_ratings_give_an_empty_model(table):
     assert model.factors_by_side().count() == 0
     assert matching.recommend(model, table([])).count() == matching.similar_movies(model).count() == 0
     assert_same_rows(model.predict(table([(1, 1, 3.0, 0)])), [(1, 1, 3.0, 0, None, True)])
-    assert tuning.best_settings(tuning.cross_validate(table([]), passes=1)) == tuning.SETTINGS_GRID[0]
+    trials = tuning.cross_validate(table([]), tuning.FactorSearch(trial_passes=1))
+    assert tuning.best_settings(trials) == tuning.SETTINGS_GRID[0]
+
+
+@pytest.mark.parametrize("absurd", [1e9, -1e9, 1e15])
+def test_an_absurd_rating_leaves_the_factors_finite(table, absurd):
+    model = fit_factors(TrainingSet(table([*ODD_ROWS, (1, 5, absurd, 0), (-77, -77, absurd, 0)])), passes=5)
+    assert np.isfinite([factors for *_, factors in rows_of(model.factors_by_side())]).all()
+
+
+def test_losing_the_cached_blocks_between_passes_leaves_the_model_alone(spark, training, model, monkeypatch):
+    def after_a_loss(movies):
+        for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached_rdd.unpersist(True)
+        return broadcast_matrix(movies)
+
+    monkeypatch.setattr(learning, "broadcast_matrix", after_a_loss)
+    assert_same_rows(fit_factors(training, SMALL, passes=2).factors_by_side(), model.factors_by_side())
 
 
 def test_settings_are_validated():

@@ -24,8 +24,8 @@ def assert_maps(table, field: str, expression, expected: list[tuple]) -> None:
 
 
 def test_integers_are_signed_ascii_digits_within_64_bits(table):
-    good = [("007", 7), ("+7", 7), (" -7 ", -7), (str(LONG_MAX), LONG_MAX), (str(LONG_MIN), LONG_MIN), ("0" * 40 + "1", 1)]
-    bad = ["", " ", "7.0", "7.", "1e3", "+-7", "\t7", "7\n", "7 ", "7 7", "７", str(LONG_MAX + 1), "NA", None]
+    good = [(text, int(text)) for text in ("007", "+7", " -7 ", str(LONG_MAX), str(LONG_MIN), "0" * 40 + "1")]
+    bad = ["", " ", "7.0", "7.", "1e3", "+-7", "\t7", "7\n", "7\u2028", "7 7", "\uff17", str(LONG_MAX + 1), "NA", None]
     assert_maps(table, "text string", parse_integer(F.col("text")), good + [(text, None) for text in bad])
 
 

@@ -81,7 +81,7 @@ def test_other_shares_are_drawn_without_float_error(table):
         stratified_holdout(ratings, share=1.5)
 
 
-def test_ids_are_judged_once_against_the_given_training_rows(table):
+def test_ids_are_looked_up_once_in_the_given_training_rows(table):
     training = table([(1, 10, 4.0, 0), (2, 20, None, 0), (None, None, 3.0, 0)])
     held_out = table([(1, 20, 4.0, 1), (1, 30, 4.0, 1), (2, 30, 4.0, 1), (3, 10, 4.0, 1), (None, 10, 4.0, 1)])
     split = warm_start_split(training, held_out)

@@ -50,7 +50,8 @@ def test_the_command_line_runs_and_stores_a_query(spark, generated_dir, output,
 
 
 def test_the_command_line_ingests_an_archive(spark, tmp_path, output):
-    ratings, movies = write_lines(tmp_path / "r.dat", ["1::2::3::4"]), write_lines(tmp_path / "m.dat", ["2::Title::Spy"])
+    ratings = write_lines(tmp_path / "ratings.dat", ["1::2::3::4"])
+    movies = write_lines(tmp_path / "movies.dat", ["2::Title::Spy"])
     cli.main(["ingest", ratings, movies, output.path])
     assert_same_rows(output.read("ratings"), [(1, 2, 3.0, 4, "Title", "Spy")])
 

@@ -30,7 +30,7 @@ def deliver(data_dir: Path, events: list[tuple]) -> None:
 
 
 def fail_after(monkeypatch, method: str) -> None:
-    """Make the job fail right after its next call of a method of ``Folder``, before the stream can note its progress."""
+    """Make the job fail right after its next call of a ``Folder`` method, before the stream can note its progress."""
     original = getattr(Folder, method)
 
     def failing(*arguments):
@@ -94,7 +94,7 @@ def test_upserts_are_the_same_with_and_without_compaction(table, output, compact
         stored.upsert(table(rows, schema), batch_no)
         stored.upsert(table([("replayed", 1)], schema), batch_no)
     assert_same_rows(stored.read(), [("a", 2), ("b", 3), (None, 5)])
-    assert output.finished_numbers("snapshot-") == snapshots
+    assert sorted(output.finished_numbers("snapshot-")) == snapshots
 
 
 def test_each_line_of_arriving_files_is_stored_once(tmp_path, output):

@@ -104,7 +104,8 @@ def test_a_study_of_other_files_is_not_resumed(archive, finished):
 
 
 def test_the_final_factor_models_have_the_reported_errors(table, output):
-    train, test, validation = (table(made_up.ratings_with_tastes(n, seed)) for seed, n in enumerate((6000, 500, 600), 1))
+    sizes = (6000, 500, 600)
+    train, test, validation = (table(made_up.ratings_with_tastes(n, seed)) for seed, n in enumerate(sizes, start=1))
     results = {row.scored_on: row for row in final_factor_evaluation(train, test, validation, output).collect()}
     for name, held_out, n_fitted in (("test", test, 6000), ("validation", validation, 6500)):
         model, result = FactorModel.load(output / name / "model"), results[name]
