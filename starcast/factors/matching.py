@@ -16,15 +16,16 @@ from starcast.factors.model import MAX_MATRIX_BYTES, FactorModel, broadcast_matr
 from starcast.factors.tasks.search import MATCH_SCHEMA, highest_products
 from starcast.operators.frames import union_all
 from starcast.operators.lookup import Lookup
-from starcast.session import shuffle_partitions
+from starcast.session import task_count
 from starcast.storage import checkpoint
 
+_TASK_SEEKERS = 500_000
+
 
 def recommend(model: FactorModel, rated: DataFrame, k: int = 10, max_matrix_bytes: int = MAX_MATRIX_BYTES) -> DataFrame:
     """The ``k`` best movies that each user has no row for in ``rated``: ``(user_id, place, movie_id, prediction)``."""
-    users = model.users.table.select(F.col("user_id").alias("id"), "factors")
     excluded = model.movies.select().join_to(rated, "left_semi").select(F.col("user_id").alias("id"), "movie_id")
-    matches = _best_matches(users, excluded, model.movies, k, max_matrix_bytes)
+    matches = _best_matches(model.users, excluded, model.movies, k, max_matrix_bytes)
     return matches.select("id", "scores", F.posexplode("movie_ids").alias("position", "movie_id")).select(
         F.col("id").alias("user_id"),
         (F.col("position") + 1).alias("place"),
@@ -38,14 +39,13 @@ def similar_movies(model: FactorModel, k: int = 10, max_matrix_bytes: int = MAX_
     length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda squares, value: squares + value * value))
     unit = F.transform("factors", lambda value: F.coalesce(F.try_divide(value, length), F.lit(0.0)))
     directions = model.movies.select(unit.alias("factors"))
-    movies = directions.table.withColumn("id", F.col("movie_id"))
-    seekers, themselves = movies.select("id", "factors"), movies.select("id", "movie_id")
-    matches = _best_matches(seekers, themselves, directions, k, max_matrix_bytes)
+    themselves = directions.table.select(F.col("movie_id").alias("id"), "movie_id")
+    matches = _best_matches(directions, themselves, directions, k, max_matrix_bytes)
     return model.movies.table.join(matches.toDF("movie_id", "similar_ids", "similarities"), "movie_id")
 
 
-def _best_matches(seekers: DataFrame, excluded: DataFrame, movies: Lookup, k: int, max_matrix_bytes: int) -> DataFrame:
-    """``(id, movie_ids, scores)`` for each row ``(id, factors)``, apart from the ``excluded`` ``(id, movie_id)``."""
+def _best_matches(seekers: Lookup, excluded: DataFrame, movies: Lookup, k: int, max_matrix_bytes: int) -> DataFrame:
+    """``(id, movie_ids, scores)`` for each of the ``seekers``, apart from the ``excluded`` ``(id, movie_id)``."""
     n_slices = math.ceil(movies.n_bytes / max_matrix_bytes)
     if n_slices <= 1:
         return _search(seekers, excluded, movies.table, k)
@@ -59,14 +59,15 @@ def _best_matches(seekers: DataFrame, excluded: DataFrame, movies: Lookup, k: in
     return merged.select("id", "best.movie_ids", "best.scores")
 
 
-def _search(seekers: DataFrame, excluded: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+def _search(seekers: Lookup, excluded: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """The same for movies that fit in every task, which also bounds the list of excluded ones."""
-    spark = seekers.sparkSession
     lists = excluded.groupBy("id").agg(F.collect_set("movie_id").alias("excluded"))
-    # The work per row is far greater than its bytes suggest, so the number of tasks isn't left to Spark.
-    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    rows = seekers.repartition(n_tasks, "id").join(lists, "id", "left")
-    rows = rows.withColumn("excluded", F.coalesce("excluded", F.array().cast("array<bigint>")))
+    rows = (
+        seekers.table.select(F.col(seekers.key).alias("id"), "factors")
+        .repartition(task_count(movies.sparkSession, seekers.n_rows, _TASK_SEEKERS), "id")
+        .join(lists, "id", "left")
+        .withColumn("excluded", F.coalesce("excluded", F.array().cast("array<bigint>")))
+    )
     matrix = broadcast_matrix(movies)
     try:
         return checkpoint(rows.mapInArrow(partial(highest_products, movies=matrix, k=k), MATCH_SCHEMA))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from starcast.functions.literals import as_bigint
-from starcast.operators.skew import hot_key_test
+from starcast.operators.skew import probe_keys
 from starcast.session import broadcast_limit
 from starcast.storage import checkpoint
 
@@ -84,7 +84,7 @@ class Lookup:
 
         if self.is_small:
             return join(rows, F.broadcast(self.table))
-        is_hot = hot_key_test(rows, self.key)
+        is_hot = probe_keys(rows, self.key).is_hot
         hot = None if is_hot is None else Lookup.of(self.table.where(is_hot), self.key)
         if hot is None or hot.n_bytes > _MAX_HOT_BYTES:
             return join(rows, self.table)

@@ -4,36 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.session import shuffle_partitions
+from starcast.session import shuffle_partitions, task_count
 from starcast.storage import cached
 
 MAX_HOT_KEYS = 10_000
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBED_ROWS = 5
+_TASK_ROWS = 2_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_key_test(rows: DataFrame, key: str) -> Column | None:
-    """A test, never null, for the keys that would fill half a shuffle partition alone; None if there are none.
+class KeyProbe(NamedTuple):
+    """About how many rows there are, and a test, never null, for their hot keys; None if no key is hot."""
 
-    The keys are estimated from a probe of the rows and number ``MAX_HOT_KEYS`` at most. They only decide which of
-    two exact routes a row takes, so a wrong estimate costs time and never changes a result.
+    n_rows: float
+    is_hot: Column | None
+
+
+def probe_keys(rows: DataFrame, key: str) -> KeyProbe:
+    """Find the keys whose rows alone would fill half a task, the ``MAX_HOT_KEYS`` largest at most.
+
+    They are estimated from one row in a hundred. They only decide which of two exact routes a row takes, so a wrong
+    estimate costs time and never changes a result.
     """
-    probe = rows.select(key).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.rollup(key).agg(F.count("*").alias("_n"), F.grouping(key).alias("_is_total"))
-    n_halves = 2 * shuffle_partitions(rows.sparkSession)
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_n")).take(1 + min(n_halves, MAX_HOT_KEYS))
-    hot = [row[key] for row in largest[1:] if row["_n"] >= max(largest[0]["_n"] / n_halves, _MIN_PROBED_ROWS)]
+    counts = (
+        rows.select(key)
+        .sample(_PROBE_FRACTION, seed=0)
+        .rollup(key)
+        .agg((F.count("*") / _PROBE_FRACTION).alias("_n"), F.grouping(key).alias("_is_total"))
+        .where(F.col("_n") >= _MIN_PROBED_ROWS / _PROBE_FRACTION)
+    )
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_n")).take(1 + MAX_HOT_KEYS)
+    n_rows = largest[0]["_n"] if largest else 0
+    task_rows = min(n_rows / shuffle_partitions(rows.sparkSession), _TASK_ROWS)
+    hot = [row[key] for row in largest[1:] if row["_n"] >= task_rows / 2]
     if not hot:
-        return None
+        return KeyProbe(n_rows, None)
     named = F.col(key).isin([value for value in hot if value is not None])
-    return F.col(key).isNull() | named if None in hot else F.col(key).isNotNull() & named
+    return KeyProbe(n_rows, F.isnull(key) | named if None in hot else F.isnotnull(key) & named)
 
 
 class Gathered:
@@ -44,9 +59,10 @@ class Gathered:
     """
 
     def __init__(self, rows: DataFrame, key: str, distinct: bool = False):
-        is_hot = hot_key_test(rows, key)
+        n_rows, is_hot = probe_keys(rows, key)
         hot = None if is_hot is None else rows.where(is_hot)
-        ordinary = (rows if is_hot is None else rows.where(~is_hot)).repartition(key)
+        ordinary = rows if is_hot is None else rows.where(~is_hot)
+        ordinary = ordinary.repartition(task_count(rows.sparkSession, n_rows, _TASK_ROWS), key)
         self._key = key
         self._hot = hot.distinct() if distinct and hot is not None else hot
         self._ordinary = (ordinary.distinct() if distinct else ordinary).sortWithinPartitions(key)

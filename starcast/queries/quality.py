@@ -104,7 +104,9 @@ MISSING_CELLS_SQL = sql.for_each_set(
 
 def count_zero_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings are zero, which the scale doesn't allow."""
-    return read_table(spark, data_dir, "ratings").where(F.col("rating") == 0).agg(F.count("*").alias("n"))
+    # An equality would be pushed down to Parquet, which tells the two signs of zero apart.
+    zeros = read_table(spark, data_dir, "ratings").where(F.col("rating").between(-0.0, 0.0))
+    return zeros.agg(F.count("*").alias("n"))
 
 
 COUNT_ZERO_RATINGS_SQL = "SELECT count(*) AS n FROM ratings WHERE rating = 0"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -38,6 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
+    """Enough tasks for the rows, and at least one per core: for work that Spark cannot size from its bytes."""
+    return max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -99,8 +100,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The same column names, types and rows as the SQL gives."""
+    """The same column names, types and rows as the SQL gives, from a plan without cross joins or per-row Python."""
     actual, expected = frame.toArrow(), run_sql(statement, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -7,6 +7,8 @@ import sys
 import pytest
 
 from starcast.cli import all_queries
+from starcast.queries import catalogue, quality
+from tests import made_up
 from tests.support import NO_BROADCAST, assert_matches_sql, session_settings
 
 
@@ -33,3 +35,14 @@ def test_on_odd_tables_with_hot_keys_and_no_broadcast(spark, odd_dir, query):
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), _sql_of(query), empty_dir)
+
+
+def test_negative_zero_is_a_zero_rating(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, {"ratings": [(1, 1, -0.0, 0), (1, 2, 2.0, 0)]})
+    assert_matches_sql(quality.count_zero_ratings(spark, data_dir), quality.COUNT_ZERO_RATINGS_SQL, data_dir)
+
+
+def test_audiences_of_more_genres_than_a_word_has_bits(spark, tmp_path):
+    movies = [(movie, None, "|".join(f"genre {movie * step % 200}" for step in range(9))) for movie in range(55)]
+    data_dir = made_up.write_tables(tmp_path, {"ratings": made_up.odd_ratings(1000, 1), "movies": movies})
+    assert_matches_sql(catalogue.genre_year_summary(spark, data_dir), catalogue.GENRE_YEAR_SUMMARY_SQL, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starcast.operators.lookup import Lookup
-from starcast.operators.skew import Gathered, hot_key_test
+from starcast.operators.skew import Gathered, probe_keys
 from tests.support import NO_BROADCAST, assert_same_rows, largest_partition_share, plan_of, session_settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -26,9 +26,11 @@ def values(table):
 
 
 def test_hot_keys_include_null(rows):
-    assert_same_rows(rows.where(hot_key_test(rows, "key")).select("key").distinct(), [(7,), (None,)])
-    assert hot_key_test(rows, "id") is None
-    assert hot_key_test(rows.limit(0), "key") is None
+    n_rows, is_hot = probe_keys(rows, "key")
+    assert n_rows == pytest.approx(30_000, rel=0.25)
+    assert_same_rows(rows.where(is_hot).select("key").distinct(), [(7,), (None,)])
+    assert probe_keys(rows, "id").is_hot is None
+    assert probe_keys(rows.limit(0), "key") == (0, None)
 
 
 @pytest.mark.parametrize("null_matches", [False, True])
