@@ -113,15 +113,21 @@ def _genre_audiences(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """
     tokens = movies.select("movie_id", each_genre().alias("genre"))
     names = tokens.select("genre").union(small_table(rows.sparkSession, [(None,)], "genre string")).distinct()
-    numbered = number_rows(names, [F.asc_nulls_first("genre")])
-    bits = numbered.selectExpr("genre", "(place - 1) div 64 AS word", "shiftleft(1L, (place - 1) % 64) AS bit")
-    bits = Lookup.of(bits, "genre")
-    masks = bits.join_to(tokens, null_matches=True).groupBy("movie_id", "word")
-    masks = Lookup.of(masks.agg(F.bit_or("bit").alias("mask")), "movie_id")
-
-    rated = masks.join_to(rows.where(F.isnotnull("user_id"))).fillna({"word": 0, "mask": 1})
-    by_user = rated.groupBy("user_id", "year_rated", "word").agg(F.bit_or("mask").alias("mask"))
-    by_mask = by_user.groupBy("year_rated", "word", "mask").agg(F.count("*").alias("n_users"))
-    has_bit = F.col("mask").bitwiseAND(F.col("bit")) != 0
-    by_genre_and_mask = bits.by("word").join_to(by_mask, "inner", has_bit)
-    return by_genre_and_mask.groupBy("genre", "year_rated").agg(F.sum("n_users").alias("n_users"))
+    numbered = number_rows(names, [F.asc_nulls_first("genre")], "bit")
+    genres = Lookup.of(numbered.withColumn("bit", F.col("bit") - 1), "genre")
+    movie_masks = (
+        genres.join_to(tokens, null_matches=True)
+        .groupBy("movie_id", F.expr("bit div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("mask"))
+    )
+    rated = Lookup.of(movie_masks, "movie_id").join_to(rows.dropna(subset="user_id")).fillna({"word": 0, "mask": 1})
+    user_masks = rated.groupBy("user_id", "year_rated", "word").agg(F.bit_or("mask").alias("mask"))
+    audiences = (
+        user_masks.groupBy("year_rated", "word", "mask")
+        .agg(F.count("*").alias("n_users"))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("mask", "position") == 1)
+        .groupBy("year_rated", (F.col("word") * 64 + F.col("position")).alias("bit"))
+        .agg(F.sum("n_users").alias("n_users"))
+    )
+    return genres.by("bit").join_to(audiences).drop("bit")

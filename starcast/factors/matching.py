@@ -22,10 +22,23 @@ from starcast.storage import checkpoint
 _TASK_SEEKERS = 500_000
 
 
-def recommend(model: FactorModel, rated: DataFrame, k: int = 10, max_matrix_bytes: int = MAX_MATRIX_BYTES) -> DataFrame:
-    """The ``k`` best movies that each user has no row for in ``rated``: ``(user_id, place, movie_id, prediction)``."""
+def recommend(
+    model: FactorModel,
+    rated: DataFrame,
+    k: int = 10,
+    users: DataFrame | None = None,
+    max_matrix_bytes: int = MAX_MATRIX_BYTES,
+) -> DataFrame:
+    """The ``k`` best movies that each user has no row for in ``rated``: ``(user_id, place, movie_id, prediction)``.
+
+    This covers all fitted users, or those among the distinct ids of ``users``.
+    """
+    seekers = model.users
+    if users is not None:
+        seekers = Lookup.of(seekers.table.join(users, "user_id", "left_semi"), "user_id")
+        rated = seekers.select().join_to(rated, "left_semi")
     excluded = model.movies.select().join_to(rated, "left_semi").select(F.col("user_id").alias("id"), "movie_id")
-    matches = _best_matches(model.users, excluded, model.movies, k, max_matrix_bytes)
+    matches = _best_matches(seekers, excluded, model.movies, k, max_matrix_bytes)
     return matches.select("id", "scores", F.posexplode("movie_ids").alias("position", "movie_id")).select(
         F.col("id").alias("user_id"),
         (F.col("position") + 1).alias("place"),

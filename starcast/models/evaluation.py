@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.text import each_genre
 from starcast.models.effects import EffectsModel
 from starcast.operators.interactions import usable_triples
-from starcast.operators.quantiles import approximate_quantiles
 
 # A model is good enough when its root mean squared error on held-out ratings is below this.
 RMSE_TARGET = 0.86490
 
-ERROR_PERCENTILES = (50, 75, 90, 95, 99)
-
 
 def error(prediction: Column | str = "prediction") -> Column:
     """How far the rating lies above the prediction."""
@@ -52,37 +46,3 @@ def strict_score(predicted: DataFrame) -> DataFrame:
         rmse().alias("rmse_scored"),
         F.when(n == n_scored, rmse()).alias("rmse"),
     )
-
-
-def error_by_genre(scored: DataFrame, movies: DataFrame) -> DataFrame:
-    """Size and direction of the errors for each genre. Errors are summed by movie before genres multiply them."""
-    by_movie = scored.groupBy("movie_id").agg(
-        F.count("*").alias("n"), F.sum(error()).alias("errors"), F.sum(error() * error()).alias("squares")
-    )
-    by_genre = by_movie.join(movies, "movie_id", "left").withColumn("genre", each_genre()).groupBy("genre")
-    return by_genre.agg(
-        F.sum("n").alias("n_scored"),
-        (F.sum("errors") / F.sum("n")).alias("mean_error"),
-        F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse"),
-    )
-
-
-def error_by_support(plain: EffectsModel, regularized: EffectsModel, held_out: DataFrame) -> DataFrame:
-    """Two fits of the same rows compared by the order of magnitude of the movie's and the user's training rows."""
-    first = scored_rows(plain, held_out).withColumnRenamed("prediction", "plain").drop("b_i", "b_u")
-    both = regularized.users.join_to(regularized.movies.join_to(first))
-    return both.groupBy(_magnitude("n_i").alias("movie_support"), _magnitude("n_u").alias("user_support")).agg(
-        F.count("*").alias("n_scored"),
-        rmse("plain").alias("rmse_plain"),
-        rmse(F.lit(regularized.mu) + F.col("b_i") + F.col("b_u")).alias("rmse_regularized"),
-    )
-
-
-def _magnitude(count: str) -> Column:
-    """The largest power of ten that is not above a positive count."""
-    return F.pow(10, F.floor(F.log10(count))).cast("bigint")
-
-
-def error_quantiles(scored: DataFrame, percentiles: Sequence[int] = ERROR_PERCENTILES) -> DataFrame:
-    """Estimated quantiles of the absolute error, as ``(pct, n_scored, abs_error)``."""
-    return approximate_quantiles(scored, F.abs(error()), percentiles).toDF("pct", "n_scored", "abs_error")

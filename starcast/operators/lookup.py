@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from starcast.functions.literals import as_bigint
 from starcast.operators.skew import probe_keys
 from starcast.session import broadcast_limit
 from starcast.storage import checkpoint
@@ -28,6 +28,7 @@ class Lookup:
     table: DataFrame
     key: str
     measures: Row
+    payload_bytes: Mapping[str, int]
 
     @classmethod
     def of(cls, table: DataFrame, key: str, **measures: Column) -> Lookup:
@@ -37,9 +38,10 @@ class Lookup:
     @classmethod
     def of_stored(cls, table: DataFrame, key: str, **measures: Column) -> Lookup:
         """Like :meth:`of` for a table that is already stored, and so is cheap to read again."""
-        payload = sum((_payload_bytes(field) for field in table.schema), as_bigint(0))
-        measures = {**measures, "n_rows": F.count("*"), "payload_bytes": F.coalesce(F.sum(payload), F.lit(0))}
-        return cls(table, key, table.agg(*(value.alias(name) for name, value in measures.items())).first())
+        payloads = F.array(*(F.coalesce(F.sum(_payload_bytes(field)), F.lit(0)) for field in table.schema))
+        measures = {**measures, "n_rows": F.count("*"), "payloads": payloads}
+        measured = table.agg(*(value.alias(name) for name, value in measures.items())).first()
+        return cls(table, key, measured, dict(zip(table.columns, measured.payloads)))
 
     @property
     def n_rows(self) -> int:
@@ -49,7 +51,7 @@ class Lookup:
     @property
     def n_bytes(self) -> int:
         """The size of the table in Spark's row format."""
-        return self.n_rows * _WORD * (len(self.table.columns) + 1) + self.measures.payload_bytes
+        return self.n_rows * _WORD * (len(self.table.columns) + 1) + sum(self.payload_bytes.values())
 
     @property
     def is_small(self) -> bool:
@@ -57,8 +59,11 @@ class Lookup:
         return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
     def select(self, *columns: Column | str) -> Lookup:
-        """The key and some of the columns, or numbers derived from them, without measuring again."""
-        return replace(self, table=self.table.select(self.key, *columns))
+        """The key and some columns, without measuring again; an expression must be no larger than its inputs."""
+        payloads = self.payload_bytes
+        if all(isinstance(column, str) and column in payloads for column in columns):
+            payloads = {name: payloads.get(name, 0) for name in (self.key, *columns)}
+        return replace(self, table=self.table.select(self.key, *columns), payload_bytes=payloads)
 
     def where(self, condition: Column) -> Lookup:
         """Some of the rows, without measuring again; the measures remain as upper bounds."""
@@ -94,10 +99,10 @@ class Lookup:
 def _payload_bytes(field: StructField) -> Column:
     """The bytes that a text, or an array of numbers or texts, takes beyond its fixed slot in the row."""
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
+        return F.octet_length(field.name)
     if not isinstance(field.dataType, ArrayType):
         return F.lit(0)
     size = F.array_size(field.name) * _WORD
     if isinstance(field.dataType.elementType, StringType):
         size += F.octet_length(F.concat_ws("", field.name))
-    return F.coalesce(size, F.lit(0))
+    return size

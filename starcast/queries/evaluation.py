@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models import backtest, evaluation, penalties
+from starcast.models import backtest, diagnostics, evaluation, penalties
 from starcast.models.effects import TrainingSet
 from starcast.operators.frames import stack_labelled
 from starcast.operators.interactions import usable_triples
@@ -20,6 +20,11 @@ def _training_and_test(spark: SparkSession, data_dir: str) -> tuple[TrainingSet,
     return TrainingSet(ratings), test
 
 
+def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    training, test = _training_and_test(spark, data_dir)
+    return evaluation.scored_rows(training.fit_effects(), test)
+
+
 def rmse_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the plain effects on each rating set, without hiding the rows that they cannot score."""
     sets = dict(zip(RATING_SETS, read_tables(spark, data_dir, *RATING_SETS)))
@@ -149,8 +154,7 @@ GROUP BY year, n_fitted
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the penalty helps: test errors without and with it, by the training rows of the movie and the user."""
-    training, test = _training_and_test(spark, data_dir)
-    return evaluation.error_by_support(training.fit_effects(lam=0), training.fit_effects(), test)
+    return diagnostics.error_by_support(diagnostics.predict_by_each_model(*_training_and_test(spark, data_dir)))
 
 
 ERROR_BY_SUPPORT_SQL = f"""
@@ -165,9 +169,7 @@ FROM {sql.scored()} GROUP BY movie_support, user_support
 
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the regularized effects, which ignore genres, err more or in one direction for some of them."""
-    training, test = _training_and_test(spark, data_dir)
-    scored = evaluation.scored_rows(training.fit_effects(), test)
-    return evaluation.error_by_genre(scored, read_table(spark, data_dir, "movies"))
+    return diagnostics.error_by_genre(_scored_test_rows(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 ERROR_BY_GENRE_SQL = f"""
@@ -180,5 +182,47 @@ GROUP BY genre
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the worst-case size of the regularized effects' test errors."""
-    training, test = _training_and_test(spark, data_dir)
-    return evaluation.error_quantiles(evaluation.scored_rows(training.fit_effects(), test))
+    return diagnostics.error_quantiles(_scored_test_rows(spark, data_dir))
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the regularized predictions come true on average, half star by half star, and if clipping helps."""
+    return diagnostics.calibration(_scored_test_rows(spark, data_dir))
+
+
+PREDICTION_CALIBRATION_SQL = f"""
+WITH {sql.effects()}
+SELECT floor(round(2 * prediction, 9) + 0.5) / 2 AS stars, count(*) AS n_scored,
+    avg(prediction) AS mean_prediction, avg(rating) AS mean_rating, sqrt(avg(pow(rating - prediction, 2))) AS rmse,
+    sqrt(avg(pow(rating - least(greatest(prediction, 0.5), 5), 2))) AS rmse_clipped
+FROM (SELECT rating, mu + b_i + b_u AS prediction FROM {sql.scored()}) GROUP BY stars
+"""
+
+
+def model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each effect, and the default penalty, lowers the test error by more than chance would."""
+    return diagnostics.model_gains(diagnostics.predict_by_each_model(*_training_and_test(spark, data_dir)))
+
+
+MODEL_GAINS_SQL = f"""
+WITH {sql.effects(penalties=sql.penalty(0, 5))},
+predictions AS (
+    SELECT 'mean' AS model, user_id, rating, mu AS prediction FROM {sql.scored()} WHERE lam = 0
+    UNION ALL SELECT if(lam = 0, '', 'regularized_') || 'movie', user_id, rating, mu + b_i FROM {sql.scored()}
+    UNION ALL SELECT if(lam = 0, '', 'regularized_') || 'movie_user', user_id, rating, mu + b_i + b_u
+    FROM {sql.scored()}),
+by_user AS (SELECT model, user_id, count(*) AS n, sum(pow(rating - prediction, 2)) AS squares
+    FROM predictions GROUP BY model, user_id),
+steps(model, baseline) AS (VALUES ('movie', 'mean'), ('movie_user', 'movie'), ('regularized_movie', 'movie'),
+    ('regularized_movie_user', 'movie_user')),
+gains AS (
+    SELECT steps.model, baseline, new.n, old.squares - new.squares AS gain,
+        sum(old.squares - new.squares) OVER step / sum(new.n) OVER step AS mean_gain
+    FROM steps LEFT JOIN by_user new USING (model)
+        LEFT JOIN by_user old ON old.model = baseline AND old.user_id = new.user_id
+    WINDOW step AS (PARTITION BY steps.model))
+SELECT model, baseline, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_scored, any_value(mean_gain) AS mse_gain,
+    CASE WHEN count(n) > 1 THEN sqrt(sum(pow(gain - mean_gain * n, 2))) / sum(n) END AS standard_error,
+    round(mse_gain - 1.96 * standard_error, 9) > 0 AS is_significant
+FROM gains GROUP BY model, baseline
+"""

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FINISHED_MARKER = "_FINISHED"
+_WRITTEN_TABLES = "_written"
 _setup_lock = threading.Lock()
 
 
@@ -96,9 +97,16 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store a frame as the table ``name``, in place of an earlier one, and return the stored rows."""
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet((self / name).path)
+        """Store a frame as the table ``name`` and return the stored rows.
+
+        It replaces a table that this method wrote earlier. Anything else at that path is left alone and is an error.
+        """
+        table, record = self / name, self / _WRITTEN_TABLES / name
+        is_replaced = table.exists()
+        if is_replaced and not record.exists():
+            raise FileExistsError(f"{table.path} exists and is no table of an earlier run; choose another output")
+        record._touch()
+        frame.write.mode("overwrite" if is_replaced else "errorifexists").parquet(table.path)
         return self.read(name, frame.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -123,8 +131,7 @@ class Folder:
 
     def mark_finished(self) -> None:
         """Record that every table of this folder is completely written."""
-        file_system, path = (self / _FINISHED_MARKER)._locate()
-        file_system.create(path).close()
+        (self / _FINISHED_MARKER)._touch()
 
     def is_finished(self) -> bool:
         """Whether :meth:`mark_finished` was reached, in this run or an earlier one."""
@@ -146,6 +153,10 @@ class Folder:
         work(self)
         self.mark_finished()
 
+    def _touch(self) -> None:
+        file_system, path = self._locate()
+        file_system.create(path).close()
+
     def _locate(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -19,7 +19,7 @@ from starcast.operators.frames import small_table
 from starcast.operators.lookup import Lookup
 from starcast.queries import factors as queries
 from starcast.sources.tables import RATING_SCHEMA
-from tests.made_up import NAN, odd_ratings, ratings_with_tastes
+from tests.made_up import NAN, odd_ratings, odd_tables, ratings_with_tastes
 from tests.support import assert_same_rows, data_folder, factors_of, rows_of, session_settings, usable
 
 ODD_ROWS = odd_ratings(3000, 1)
@@ -95,7 +95,8 @@ def test_recommendations_are_the_best_unrated_movies(table, model, max_matrix_by
     rated = {row[:2] for row in usable(ODD_ROWS)} | {(1, movie) for movie in movies}
     rated |= {(2, movie) for movie in sorted(movies)[3:]} | {(2, 123_456)}
     lists = defaultdict(list)
-    found = matching.recommend(model, table(rated, "user_id bigint, movie_id bigint"), 10, max_matrix_bytes)
+    pairs = table(rated, "user_id bigint, movie_id bigint")
+    found = matching.recommend(model, pairs, max_matrix_bytes=max_matrix_bytes)
     for user, place, movie, prediction in sorted(rows_of(found)):
         assert place == len(lists[user]) + 1 and (user, movie) not in rated
         assert prediction == pytest.approx(users[user] @ movies[movie], abs=1e-5)
@@ -173,6 +174,24 @@ def test_losing_the_cached_blocks_between_passes_leaves_the_model_alone(spark, t
     assert_same_rows(fit_factors(training, SMALL, passes=2).factors_by_side(), model.factors_by_side())
 
 
+def test_hit_rates_count_the_liked_movies_in_the_stored_lists(spark, odd_dir):
+    lists = rows_of(queries.recommend_by_factors(spark, odd_dir))
+    places = {(user, movie): place for user, place, movie, _ in lists}
+    tables, liked = odd_tables(), defaultdict(set)
+    fitted = {row[0] for row in usable(tables["ratings"])}
+    for user, movie, rating, _ in usable(tables["test_ratings"]):
+        if rating >= 4 and user in fitted:
+            liked[user].add(movie)
+
+    def rates(k: int) -> tuple:
+        hits = {user: sum(places.get((user, movie), math.inf) <= k for movie in liked[user]) for user in liked}
+        recall = np.mean([hits[user] / len(liked[user]) for user in liked])
+        return k, len(liked), sum(hits.values()), sum(hits.values()) / (k * len(liked)), float(recall)
+
+    assert rates(10)[2] > 0
+    assert_same_rows(queries.factor_hit_rate(spark, odd_dir), map(rates, range(1, 11)))
+
+
 def test_settings_are_validated():
     with pytest.raises(ValueError, match="positive penalty"):
         FactorSettings(penalty=0, prior=0)

@@ -44,7 +44,8 @@ def test_lookup_equals_a_plain_join(rows, values, each_join_route, how, null_mat
 
 def test_lookup_is_broadcast_only_within_the_limit(spark, rows, values):
     lookup = Lookup.of(values.withColumn("value", F.repeat("value", 1000)), "key")
-    assert lookup.n_bytes > 1_500_000
+    assert lookup.n_bytes == lookup.select(F.upper("value")).n_bytes > 1_500_000
+    assert lookup.select().n_bytes < 5_000
     cold_rows = rows.select(F.col("id").alias("key"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2MB"}):
         assert "strategy=broadcast" in plan_of(lookup.join_to(cold_rows), "extended")

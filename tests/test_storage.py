@@ -37,6 +37,14 @@ def test_a_folder_is_filled_until_that_succeeds_once(spark, output):
     assert_same_rows(output.read("rows"), [(0,), (1,)])
 
 
+def test_a_table_never_replaces_something_else(spark, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings" / "input.dat").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Folder(spark, str(tmp_path)).write("ratings", spark.range(1))
+    assert (tmp_path / "ratings" / "input.dat").read_text() == "keep"
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listing = capsys.readouterr().out.splitlines()
