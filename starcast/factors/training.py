@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.factors.model import MAX_MATRIX_BYTES, FactorModel, broadcast_matrix
@@ -30,15 +30,18 @@ from starcast.operators.interactions import pair_totals
 from starcast.operators.lookup import Lookup
 from starcast.storage import cached, checkpoint
 
+# The passes and the seed of a full fit.
 PASSES = 30
 SEED = 123
 
 _INITIAL_SPREAD = 0.15
+
+# A block takes about 30 MB, and the blocks of one task about 500 MB at most.
 _BLOCK_PAIRS = 1_000_000
 _MAX_TASK_ROWS = 16_000_000
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class FactorSettings:
     """The size of a model, and its L2 penalty: ``prior + penalty * n`` for an id with ``n`` ratings."""
 
@@ -79,7 +82,8 @@ def fit_side_by_side(
     ridges = centred_ridges(settings, training.mu)
     fits_in_tasks = training.movies.n_rows * width * len(stops) * 8 <= max_matrix_bytes
     with _passes_over_blocks(training, ridges) if fits_in_tasks else _passes_by_joins(training) as passes:
-        movies, kept = _initial_factors(training, ridges, seed), []
+        movies = training.movies.table.select("movie_id", starting_factors("movie_id", ridges, seed))
+        kept = []
         for done in range(1, max(stops) + 1):
             movies = passes.refit_movies(movies, ridges)
             if done in stops:
@@ -97,6 +101,17 @@ def centred_ridges(settings: Sequence[FactorSettings], mu: float | None) -> list
     return [Ridge(start, each.n_factors, each.penalty, each.prior, centre) for start, each in zip(starts, settings)]
 
 
+def starting_factors(key: str, ridges: Sequence[Ridge], seed: int = SEED) -> Column:
+    """Factors near the centre, at an offset that is hashed from the seed and the id."""
+    step = _INITIAL_SPREAD / 2**63
+    values = ", ".join(
+        f"{ridge.centre if at == 0 else 0.0}D + {step}D * xxhash64({int(seed)}L, {key}, {at})"
+        for ridge in ridges
+        for at in range(ridge.size)
+    )
+    return F.expr(f"array({values})").alias("factors")
+
+
 def solve_factors(
     pairs: DataFrame, key: str, partners: Lookup, ridges: Sequence[Ridge], earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -125,17 +140,6 @@ def _solve(equations: DataFrame, key: str, ridges: Sequence[Ridge]) -> DataFrame
     return solved.withColumnRenamed("id", key)
 
 
-def _initial_factors(training: TrainingSet, ridges: Sequence[Ridge], seed: int) -> DataFrame:
-    """Each movie starts near the centre, at an offset hashed from the seed and its id."""
-    step = _INITIAL_SPREAD / 2**63
-    values = ", ".join(
-        f"{ridge.centre if at == 0 else 0.0}D + {step}D * xxhash64({int(seed)}L, movie_id, {at})"
-        for ridge in ridges
-        for at in range(ridge.size)
-    )
-    return training.movies.table.select("movie_id", F.expr(f"array({values})").alias("factors"))
-
-
 def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     both = left.join(right.select("movie_id", F.col("factors").alias("later")), "movie_id")
     return both.select("movie_id", "n", F.concat("factors", "later").alias("factors"))
@@ -145,7 +149,7 @@ class _BlockPasses:
     """Passes for a catalogue whose factors fit in every task.
 
     The ratings stay in blocks of whole users. A task solves its users on the spot, so neither ratings nor user
-    factors move after the first shuffle. With repeats merged, no user has more pairs than there are movies.
+    factors move from pass to pass. With repeats merged, no user has more pairs than there are movies.
     """
 
     def __init__(self, blocks: DataFrame):

@@ -20,6 +20,7 @@ from starcast.operators.lookup import Lookup
 from starcast.session import concurrently
 from starcast.storage import Folder
 
+# The penalty of a model that isn't tuned.
 DEFAULT_PENALTY = 5.0
 
 _SETTINGS_SCHEMA = "mu double, lam double, has_movies boolean, has_users boolean"

@@ -79,6 +79,7 @@ class Lookup:
         """``rows`` joined to the table on the key and an optional further condition.
 
         ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep their order.
+        ``rows`` may be read more than once, so it has to give the same rows each time.
         """
         key, table_key = F.col(self.key), F.col("_key")
         on = key.eqNullSafe(table_key) if null_matches else key == table_key

@@ -21,7 +21,9 @@ from starcast.operators.ordering import OrderStatistics
 from starcast.session import shuffle_partitions
 from starcast.storage import stage
 
+# The share of the rows that a draw holds out.
 HOLDOUT_SHARE = Fraction(1, 10)
+
 COPY_NO = "copy_no"
 
 # The quantiles whose distinct values are the edges of the rating bands.
