@@ -26,8 +26,10 @@ from starcast.factors.tasks.batches import EQUATION_SCHEMA, FACTOR_SCHEMA
 from starcast.factors.tasks.blocks import BLOCK_SCHEMA, movie_equations, pack_blocks, user_factors
 from starcast.factors.tasks.least_squares import Ridge, pair_equations, solve_equations
 from starcast.models.effects import TrainingSet
+from starcast.operators.frames import union_all
 from starcast.operators.interactions import pair_totals
 from starcast.operators.lookup import Lookup
+from starcast.operators.skew import Gathered
 from starcast.storage import cached, checkpoint
 
 # The passes and the seed of a full fit.
@@ -61,7 +63,7 @@ def fit_factors(
     seed: int = SEED,
     max_matrix_bytes: int = MAX_MATRIX_BYTES,
 ) -> FactorModel:
-    """Learn one model. The result depends on the seed and the rows, and not on their order or partitioning."""
+    """Learn one model. To about six digits, it depends on the seed and the rows, not on their order or layout."""
     return fit_side_by_side(training, [settings], [passes], seed, max_matrix_bytes)
 
 
@@ -181,8 +183,11 @@ def _passes_over_blocks(training: TrainingSet, ridges: Sequence[Ridge]) -> Itera
     worthwhile = 1 + 2 * training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
     n_cores = training.spark.sparkContext.defaultParallelism
     n_tasks = max(min(worthwhile, n_cores), 1 + training.n_rows // _MAX_TASK_ROWS)
-    by_user = pair_totals(training.rows).repartition(n_tasks, "user_id").sortWithinPartitions("user_id", "movie_id")
-    with cached(by_user.mapInArrow(partial(pack_blocks, block_pairs=_BLOCK_PAIRS), BLOCK_SCHEMA)) as blocks:
+    pairs = Gathered(training.rows, "user_id", merge=pair_totals, n_tasks=n_tasks)
+    parts = [pairs.ordinary] if pairs.hot is None else [pairs.ordinary, pairs.hot.repartition("user_id")]
+    pack = partial(pack_blocks, block_pairs=_BLOCK_PAIRS)
+    packed = (part.sortWithinPartitions("user_id").mapInArrow(pack, BLOCK_SCHEMA) for part in parts)
+    with cached(union_all(packed)) as blocks:
         passes = _BlockPasses(blocks)
         try:
             yield passes

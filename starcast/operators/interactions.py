@@ -73,7 +73,7 @@ def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
 
     rows = usable_triples(ratings).drop("rating")
     movies = well_rated(rows)
-    with Gathered(rows, "user_id", distinct=True).kept() as by_user:
+    with Gathered(rows, "user_id", merge=lambda part: part.distinct()).kept() as by_user:
         while True:
             core = by_user.with_totals(partial(movies.join_to, how="left_semi"), n_partners=F.count("*")).where(enough)
             before, movies = movies, well_rated(core)

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.literals import as_bigint
 from starcast.functions.ratings import has_rating
 from starcast.operators.ordering import OrderStatistics
+from starcast.operators.skew import Gathered
 from starcast.session import shuffle_partitions
 from starcast.storage import stage
 
@@ -49,11 +50,19 @@ def stratified_holdout(ratings: DataFrame, share: Fraction | float = HOLDOUT_SHA
     return rows.withColumns({"band": draw.band, "held_out": draw.drawn}).drop(COPY_NO)
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
+def number_copies(rows: DataFrame, key: str = "user_id") -> DataFrame:
     """Tell equal rows apart by a ``copy_no``, so that each gets a ticket of its own, and stage the result.
 
-    Copies are counted and made again, not sorted. A large group of them is made in runs spread over the cluster.
+    The rows are staged in the order of ``key``, so that later aggregates by it have little left to shuffle.
     """
+    gathered = Gathered(rows, key)
+    nth = F.row_number().over(Window.partitionBy(key, *rows.drop(key).columns).orderBy(key))
+    numbered = gathered.ordinary.withColumn(COPY_NO, nth.cast("bigint") - 1)
+    return stage(numbered if gathered.hot is None else numbered.unionByName(_number_hot_copies(gathered.hot)))
+
+
+def _number_hot_copies(rows: DataFrame) -> DataFrame:
+    """Copies are counted and made again, not sorted. A large group of them is made in runs spread over the cluster."""
     copies, start = F.col("_copies"), F.col("_start")
     groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     small = groups.where(copies <= _MAX_COPIES_IN_PLACE).withColumns({"_start": F.lit(0), "_end": copies})
@@ -65,7 +74,7 @@ def number_copies(rows: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
     )
     copy_no = F.explode(F.sequence(start, F.col("_end") - 1))
-    return stage(small.unionByName(runs).select(*rows.columns, copy_no.alias(COPY_NO)))
+    return small.unionByName(runs).select(*rows.columns, copy_no.alias(COPY_NO))
 
 
 def stratified_draw(rows: DataFrame, share: Fraction | float, seed: int) -> Draw:

@@ -36,7 +36,7 @@ def probe_keys(rows: DataFrame, key: str) -> KeyProbe:
     """
     counts = (
         rows.select(key)
-        .sample(_PROBE_FRACTION, seed=0)
+        .sample(fraction=_PROBE_FRACTION, seed=0)
         .rollup(key)
         .agg((F.count("*") / _PROBE_FRACTION).alias("_n"), F.grouping(key).alias("_is_total"))
         .where(F.col("_n") >= _MIN_PROBED_ROWS / _PROBE_FRACTION)
@@ -52,26 +52,26 @@ def probe_keys(rows: DataFrame, key: str) -> KeyProbe:
 
 
 class Gathered:
-    """Rows shuffled once by a key that is never null, except that those of hot keys stay spread over the cluster.
+    """The ``ordinary`` rows, shuffled once by a key, and the ``hot`` rows, if any, which stay spread over the cluster.
 
     Work per key then needs no further shuffle for ordinary keys. Hot keys go through partial aggregates, whose
-    results are broadcast back; there are ``MAX_HOT_KEYS`` of them at most.
+    results are broadcast back; there are ``MAX_HOT_KEYS`` of them at most. The methods that do so expect no null key.
     """
 
-    def __init__(self, rows: DataFrame, key: str, distinct: bool = False):
+    def __init__(self, rows: DataFrame, key: str, merge: Transform = lambda rows: rows, n_tasks: int | None = None):
+        """``merge`` may combine rows of the same key, which for ordinary keys costs no shuffle of its own."""
         n_rows, is_hot = probe_keys(rows, key)
-        hot = None if is_hot is None else rows.where(is_hot)
         ordinary = rows if is_hot is None else rows.where(~is_hot)
-        ordinary = ordinary.repartition(task_count(rows.sparkSession, n_rows, _TASK_ROWS), key)
+        ordinary = ordinary.repartition(n_tasks or task_count(rows.sparkSession, n_rows, _TASK_ROWS), key)
         self._key = key
-        self._hot = hot.distinct() if distinct and hot is not None else hot
-        self._ordinary = (ordinary.distinct() if distinct else ordinary).sortWithinPartitions(key)
+        self.ordinary = merge(ordinary).sortWithinPartitions(key)
+        self.hot = None if is_hot is None else merge(rows.where(is_hot))
 
     @contextmanager
     def kept(self) -> Iterator[Gathered]:
         """Keep this layout on the executors for the length of a ``with`` block, for repeated passes."""
         with ExitStack() as stack:
-            for part in (self._ordinary, self._hot):
+            for part in (self.ordinary, self.hot):
                 if part is not None:
                     stack.enter_context(cached(part))
             yield self
@@ -79,10 +79,10 @@ class Gathered:
     def with_totals(self, prepare: Transform = lambda rows: rows, **totals: Column) -> DataFrame:
         """Apply the row-wise ``prepare``, then put aggregates over each key's rows beside every one of them."""
         whole_group = Window.partitionBy(self._key)
-        rows = prepare(self._ordinary).withColumns({name: total.over(whole_group) for name, total in totals.items()})
-        if self._hot is None:
+        rows = prepare(self.ordinary).withColumns({name: total.over(whole_group) for name, total in totals.items()})
+        if self.hot is None:
             return rows
-        hot = prepare(self._hot)
+        hot = prepare(self.hot)
         hot_totals = hot.groupBy(self._key).agg(*(total.alias(name) for name, total in totals.items()))
         return rows.unionByName(self._join(hot, F.broadcast(hot_totals), "inner"))
 
@@ -94,10 +94,10 @@ class Gathered:
         This beats ``groupBy`` and ``join`` when a key's summary is much wider than its rows: only the narrow rows
         cross the network.
         """
-        rows = self._join(select(self._ordinary), summarize(self._ordinary).hint("merge"), how, condition)
-        if self._hot is None:
+        rows = self._join(select(self.ordinary), summarize(self.ordinary).hint("merge"), how, condition)
+        if self.hot is None:
             return rows
-        return rows.unionByName(self._join(select(self._hot), F.broadcast(summarize(self._hot)), how, condition))
+        return rows.unionByName(self._join(select(self.hot), F.broadcast(summarize(self.hot)), how, condition))
 
     def _join(self, rows: DataFrame, summary: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
         on = F.col(self._key) == F.col("_key")

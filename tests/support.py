@@ -6,7 +6,7 @@ import io
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -69,6 +69,19 @@ def factors_of(table: DataFrame) -> dict[int, np.ndarray]:
     return {id: np.array(factors) for id, _, factors in rows_of(table)}
 
 
+def solved_one_by_one(ratings, partners: dict, penalty: float, prior: float = 0.0, centre: float = 0.0) -> list[tuple]:
+    """``(id, n, factors)`` by one ridge regression per id, from rows ``(id, partner, rating)``."""
+    grouped = defaultdict(list)
+    for id, partner, rating in ratings:
+        grouped[id].append((partners[partner], rating))
+    solved = []
+    for id, rows in grouped.items():
+        x, y = map(np.array, zip(*rows))
+        pull = (prior + penalty * len(y)) * np.eye(x.shape[1])
+        solved.append((id, len(y), np.linalg.solve(x.T @ x + pull, x.T @ y + centre * pull[0]).tolist()))
+    return solved
+
+
 def write_lines(path: Path, lines: Iterable[str]) -> str:
     """Write a UTF-8 text file and return its path."""
     path.write_text("".join(f"{line}\n" for line in lines), "utf-8")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -47,6 +48,13 @@ def test_effects_by_hand(training, held_out, lam, movie_effects, user_effects, r
     assert_same_rows(score(model.predict(held_out)), [(3, rmse)], 1e-6)
 
 
+def test_a_higher_penalty_never_enlarges_a_movie_effect(table):
+    training = TrainingSet(table(odd_ratings(1000, 1)))
+    fits = [dict(rows_of(training.fit_movie_effects(lam).movies.table.drop("n_i"))) for lam in (0, 0.25, 5, 1000)]
+    for lower, higher in pairwise(fits):
+        assert all(abs(higher[movie]) <= abs(effect) for movie, effect in lower.items())
+
+
 def test_leaderboard_by_hand(table, held_out, output):
     expected = [
         (1, "mean", None, 3, 0.288675, False),

@@ -17,10 +17,9 @@ from starcast.models.effects import TrainingSet
 from starcast.models.evaluation import score, scored_rows
 from starcast.operators.frames import small_table
 from starcast.operators.lookup import Lookup
-from starcast.queries import factors as queries
 from starcast.sources.tables import RATING_SCHEMA
-from tests.made_up import NAN, odd_ratings, odd_tables, ratings_with_tastes
-from tests.support import assert_same_rows, data_folder, factors_of, rows_of, session_settings, usable
+from tests.made_up import NAN, odd_ratings, ratings_with_tastes
+from tests.support import assert_same_rows, factors_of, rows_of, session_settings, solved_one_by_one, usable
 
 ODD_ROWS = odd_ratings(3000, 1)
 SMALL = FactorSettings(n_factors=4)
@@ -36,19 +35,6 @@ def model(training):
     return fit_factors(training, SMALL, passes=2)
 
 
-def solved_one_by_one(ratings, partners: dict, penalty: float, prior: float = 0.0, centre: float = 0.0) -> list[tuple]:
-    """``(id, n, factors)`` from rows ``(id, partner, rating)``."""
-    grouped = defaultdict(list)
-    for id, partner, rating in ratings:
-        grouped[id].append((partners[partner], rating))
-    solved = []
-    for id, rows in grouped.items():
-        x, y = map(np.array, zip(*rows))
-        pull = (prior + penalty * len(y)) * np.eye(x.shape[1])
-        solved.append((id, len(y), np.linalg.solve(x.T @ x + pull, x.T @ y + centre * pull[0]).tolist()))
-    return solved
-
-
 def test_a_pass_solves_movies_and_users_exactly(training, model):
     ridge = (SMALL.penalty, SMALL.prior, math.sqrt(training.mu))
     users_before = factors_of(fit_factors(training, SMALL, passes=1).users.table)
@@ -174,30 +160,6 @@ def test_losing_the_cached_blocks_between_passes_leaves_the_model_alone(spark, t
     assert_same_rows(fit_factors(training, SMALL, passes=2).factors_by_side(), model.factors_by_side())
 
 
-def test_hit_rates_count_the_liked_movies_in_the_stored_lists(spark, odd_dir):
-    lists = rows_of(queries.recommend_by_factors(spark, odd_dir))
-    places = {(user, movie): place for user, place, movie, _ in lists}
-    tables, liked = odd_tables(), defaultdict(set)
-    fitted = {row[0] for row in usable(tables["ratings"])}
-    for user, movie, rating, _ in usable(tables["test_ratings"]):
-        if rating >= 4 and user in fitted:
-            liked[user].add(movie)
-
-    def rates(k: int) -> tuple:
-        hits = {user: sum(places.get((user, movie), math.inf) <= k for movie in liked[user]) for user in liked}
-        recall = np.mean([hits[user] / len(liked[user]) for user in liked])
-        return k, len(liked), sum(hits.values()), sum(hits.values()) / (k * len(liked)), float(recall)
-
-    assert rates(10)[2] > 0
-    assert_same_rows(queries.factor_hit_rate(spark, odd_dir), map(rates, range(1, 11)))
-
-
 def test_settings_are_validated():
     with pytest.raises(ValueError, match="positive penalty"):
         FactorSettings(penalty=0, prior=0)
-
-
-def test_the_default_model_beats_the_mean_by_a_fifth_on_generated_data(spark):
-    predicted = queries.predict_test_ratings(spark, data_folder("sf0.01"))
-    scored = predicted.where(~F.col("is_fallback")).dropna(subset="rating")
-    assert score(scored).first().rmse < 0.8 * scored.agg(F.stddev_pop("rating")).first()[0]

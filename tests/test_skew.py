@@ -33,6 +33,10 @@ def test_hot_keys_include_null(rows):
     assert probe_keys(rows.limit(0), "key") == (0, None)
 
 
+def test_a_probe_is_repeatable(rows):
+    assert len({probe_keys(rows, "key").n_rows for _ in range(4)}) == 1
+
+
 @pytest.mark.parametrize("null_matches", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(rows, values, each_join_route, how, null_matches):

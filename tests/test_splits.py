@@ -69,11 +69,17 @@ def test_copies_and_all_other_rows_have_equal_chances(spark):
 
 
 def test_a_large_group_of_copies_is_numbered_without_gaps(spark):
-    numbered = number_copies(spark.range(50_003).select((F.col("id") < 3).alias("is_rare")))
+    numbered = number_copies(spark.range(50_003).select((F.col("id") < 3).alias("is_rare")), key="is_rare")
     summary = numbered.groupBy("is_rare").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
     assert_same_rows(summary, [(True, 3, 3, 2), (False, 50_000, 50_000, 49_999)])
 
 
+def test_ordinary_copies_are_numbered_like_hot_ones(table):
+    rows = odd_ratings(3000, 1) * 2
+    expected = [(*row, copy_no) for row, copies in Counter(rows).items() for copy_no in range(copies)]
+    assert_same_rows(number_copies(table(rows)), expected)
+
+
 def test_other_shares_are_drawn_without_float_error(table):
     ratings = table([(user, 1, 4.0, None) for user in range(100)])
     assert stratified_holdout(ratings, share=0.07).where("held_out").count() == 7

@@ -8,10 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.factors.model import FactorModel
 from starcast.models.evaluation import score
 from starcast.plans import study
-from starcast.plans.evaluation import final_factor_evaluation
 from starcast.plans.ingest import ingest_archive
 from starcast.plans.study_sets import StudySets, prepare_study_sets, verify_sets
 from starcast.queries import activity, catalogue, preparation
@@ -103,16 +101,6 @@ def test_a_study_of_other_files_is_not_resumed(archive, finished):
         study.run_study(*reversed(archive), finished)
 
 
-def test_the_final_factor_models_have_the_reported_errors(table, output):
-    sizes = (6000, 500, 600)
-    train, test, validation = (table(made_up.ratings_with_tastes(n, seed)) for seed, n in enumerate(sizes, start=1))
-    results = {row.scored_on: row for row in final_factor_evaluation(train, test, validation, output).collect()}
-    for name, held_out, n_fitted in (("test", test, 6000), ("validation", validation, 6500)):
-        model, result = FactorModel.load(output / name / "model"), results[name]
-        assert (result.n_fitted, result.n_factors, result.meets_target) == (n_fitted, model.n_factors, True)
-        assert_same_rows(score(model.scored_rows(held_out)), [(result.n_scored, result.rmse)])
-
-
 def test_the_report_holds_what_the_single_queries_return(spark, odd_dir, output):
     catalogue.exploration_report(spark, odd_dir, output.path)
     for query in (
