@@ -25,9 +25,14 @@ def is_missing(frame: DataFrame, column: str) -> Column:
     return F.isnull(column) | F.isnan(column) if is_float else F.isnull(column)
 
 
-def count_missing_cells(frame: DataFrame) -> Column:
-    """An aggregate: the missing cells of all the frame's columns."""
-    return sum((F.count_if(is_missing(frame, column)) for column in frame.columns), F.lit(0))
+def missing_in_row(frame: DataFrame) -> Column:
+    """How many of a row's cells are missing."""
+    return sum((is_missing(frame, column).cast("int") for column in frame.columns), F.lit(0))
+
+
+def count_missing_cells(frame: DataFrame) -> DataFrame:
+    """One row with ``n_missing``, the missing cells of the whole frame."""
+    return frame.agg(F.coalesce(F.sum(missing_in_row(frame)), F.lit(0)).alias("n_missing"))
 
 
 def count_distinct_or_null(column: str) -> Column:
@@ -80,6 +85,7 @@ def check_sets(sets: Mapping[str, DataFrame], training: str, movies: DataFrame |
 
     def check(name: str, ratings: DataFrame) -> DataFrame:
         rows = ratings if catalogue is None else catalogue.join_to(ratings)
+        rows = rows.select("user_id", "movie_id", "rating", missing_in_row(rows).alias("n_missing"))
         if name == training:
             flagged = rows.withColumn("known", F.isnotnull("user_id") & F.isnotnull("movie_id"))
             n_users, n_movies = (as_bigint(ids.n_rows) for ids in (known_ids.users, known_ids.movies))
@@ -88,7 +94,7 @@ def check_sets(sets: Mapping[str, DataFrame], training: str, movies: DataFrame |
             n_users, n_movies = (ratings.agg(count_distinct_or_null(key)).scalar() for key in ("user_id", "movie_id"))
         counts = flagged.agg(
             F.count("*").alias("n_rows"),
-            count_missing_cells(rows).alias("n_missing"),
+            F.coalesce(F.sum("n_missing"), F.lit(0)).alias("n_missing"),
             F.count_if(F.col("rating") == 0).alias("n_zero"),
             F.count_if(~is_missing(rows, "rating") & ~is_on_scale()).alias("n_off_scale"),
             F.count_if(~F.col("known")).alias("n_unseen"),

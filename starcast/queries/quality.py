@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.analysis import profile
 from starcast.analysis.audit import audit_lines
 from starcast.operators.frames import stack_labelled
-from starcast.operators.interactions import enrich
+from starcast.operators.lookup import Lookup
 from starcast.queries import sql
 from starcast.sources.tables import RATING_SETS, read_table, read_tables
 
@@ -91,10 +91,9 @@ DISTINCT_COUNTS_SQL = sql.for_each_set(
 
 def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and NaN cells of each rating set, with title and genres attached."""
-    movies = read_table(spark, data_dir, "movies")
-    sets = {name: enrich(ratings, movies) for name, ratings in _rating_sets(spark, data_dir).items()}
-    counts = {name: rows.agg(profile.count_missing_cells(rows).alias("n_missing")) for name, rows in sets.items()}
-    return stack_labelled("set_name", counts)
+    movies = Lookup.of_stored(read_table(spark, data_dir, "movies"), "movie_id")
+    sets = {name: movies.join_to(ratings) for name, ratings in _rating_sets(spark, data_dir).items()}
+    return stack_labelled("set_name", {name: profile.count_missing_cells(rows) for name, rows in sets.items()})
 
 
 MISSING_CELLS_SQL = sql.for_each_set(

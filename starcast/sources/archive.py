@@ -39,11 +39,12 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     A field that is no number becomes null. A line without exactly four fields is kept verbatim in ``bad_line``,
     with all four columns null.
     """
-    fields = F.col("_fields")
-    complete = F.size(fields) == len(RATING_COLUMNS)
+    # Counting separators is much cheaper than splitting, and is all that a filter on ``bad_line`` then has to do.
+    separator_bytes = F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit(SEPARATOR)))
+    complete = separator_bytes == len(SEPARATOR) * (len(RATING_COLUMNS) - 1)
     parsers = (parse_integer, parse_integer, parse_decimal, parse_integer)
     typed = {
-        name: F.when(complete, parse(F.get(fields, position)))
+        name: F.when(complete, parse(F.get("_fields", position)))
         for position, (name, parse) in enumerate(zip(RATING_COLUMNS, parsers))
     }
     return (
