@@ -20,14 +20,9 @@ def variance_by_attribute(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     rows = ratings.where(is_usable()).withColumns({"n": F.lit(1), "total": F.col("rating")})
     movie_years = _merge(rows, "movie_id", year_rated())
-    cells, overall = concurrently(
-        ratings.sparkSession,
-        lambda: checkpoint(movie_years),
-        rows.agg(
-            F.avg("rating").alias("mean"),
-            F.when(F.min("rating") < F.max("rating"), F.var_pop("rating") * F.count("*")).alias("squares"),
-        ).first,
-    )
+    squares = F.when(F.min("rating") < F.max("rating"), F.var_pop("rating") * F.count("*"))
+    moments = rows.agg(F.avg("rating").alias("mean"), squares.alias("squares"))
+    cells, overall = concurrently(ratings.sparkSession, lambda: checkpoint(movie_years), moments.first)
     by_movie = _merge(cells, "movie_id").join(movies, "movie_id", "left")
     groups = {
         "movie_id": _merge(cells, "movie_id"),

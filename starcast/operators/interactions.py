@@ -57,7 +57,7 @@ def indexed_triples(ratings: DataFrame) -> DataFrame:
     users, movies = concurrently(
         ratings.sparkSession, partial(index, "user_id", "user_index"), partial(index, "movie_id", "movie_index")
     )
-    return users.join_to(movies.join_to(triples)).select(*triples.columns, "user_index", "movie_index")
+    return movies.join_to(users.join_to(triples))
 
 
 def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:

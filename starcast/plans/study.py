@@ -13,9 +13,9 @@ from starcast.models.effects import TrainingSet
 from starcast.models.evaluation import score, with_verdict
 from starcast.models.penalties import best_penalty, holdout_curves
 from starcast.operators.frames import small_table, union_all
-from starcast.plans.evaluation import FINAL_SEED, evaluate_factor_model
+from starcast.plans.evaluation import FINAL_SEED, evaluate_effects_model, evaluate_factor_model
 from starcast.plans.exploration import write_exploration_report
-from starcast.plans.leaderboard import compare_all_models, evaluate_effects_model
+from starcast.plans.leaderboard import compare_all_models
 from starcast.plans.study_sets import StudySets, prepare_study_sets
 from starcast.session import concurrently
 from starcast.storage import Folder
@@ -28,7 +28,7 @@ def run_study(ratings_path: str, movies_path: str, output: Folder, search: Facto
     ``final_effects``. Running again on the same output skips the finished ones, and gives the rows that an unbroken
     run gives. Stores and returns ``results`` as ``(step, model, scored_on, n_scored, rmse, meets_target)``.
     """
-    _claim(output, ratings_path, movies_path)
+    _claim(output, (ratings_path, movies_path, repr(search)))
     (output / "sets").fill_once(partial(prepare_study_sets, ratings_path, movies_path))
     sets = StudySets.open(output / "sets")
     stages = {
@@ -52,13 +52,12 @@ def run_study(ratings_path: str, movies_path: str, output: Folder, search: Facto
     return output.write("results", with_verdict(results).orderBy("step"))
 
 
-def _claim(output: Folder, ratings_path: str, movies_path: str) -> None:
-    """Record the inputs, and refuse to resume a study of other files."""
-    inputs = small_table(output.spark, [(ratings_path, movies_path)], "ratings_path string, movies_path string")
-    (output / "inputs").fill_once(lambda _: output.write("inputs", inputs))
-    recorded = tuple(output.read("inputs", inputs.schema).first())
-    if recorded != (ratings_path, movies_path):
-        raise ValueError(f"{output.path} holds a study of {' and '.join(recorded)}; choose another output folder")
+def _claim(output: Folder, inputs: tuple[str, str, str]) -> None:
+    """Record the inputs, and refuse to resume a study of other files or with other settings."""
+    record = small_table(output.spark, [inputs], "ratings_path string, movies_path string, search string")
+    recorded = tuple(output.write_once("inputs", record).first())
+    if recorded != inputs:
+        raise ValueError(f"{output.path} holds a study of other inputs, {recorded}; choose another output folder")
 
 
 def _explore(sets: StudySets, folder: Folder) -> None:

@@ -109,6 +109,11 @@ class Folder:
         frame.write.mode("overwrite" if is_replaced else "errorifexists").parquet(table.path)
         return self.read(name, frame.schema)
 
+    def write_once(self, name: str, frame: DataFrame) -> DataFrame:
+        """:meth:`write` a table unless an earlier run has finished doing so, and return the stored rows."""
+        (self / name).fill_once(lambda _: self.write(name, frame))
+        return self.read(name, frame.schema)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`write` several tables side by side."""
         writes = (partial(self.write, name, frame) for name, frame in tables.items())

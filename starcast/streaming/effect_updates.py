@@ -59,7 +59,7 @@ class MovieEffectStore:
             return events
         paths = [(self._version(number) / "events").path for number in range(1, latest + 1)]
         added = self.folder.spark.read.schema("event_id bigint").parquet(*paths)
-        # Ids rise with time, so the batch's range lets Parquet skip most of the old files.
+        # Ids tend to rise with time, so the batch's range lets Parquet skip most of the old files.
         lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
         return events.join(added.where(F.col("event_id").between(lowest, highest)), "event_id", "left_anti")
 

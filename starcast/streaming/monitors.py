@@ -13,7 +13,6 @@ from starcast.functions.ratings import finite_rating, has_rating, is_usable
 from starcast.functions.times import SECONDS_PER_DAY, utc_date
 from starcast.models.effects import EffectsModel, TrainingSet
 from starcast.models.evaluation import error, with_verdict
-from starcast.operators.frames import small_table
 from starcast.operators.interactions import ACTIVE_USER_RATINGS
 from starcast.operators.lookup import Lookup
 from starcast.storage import Folder
@@ -49,29 +48,29 @@ def follow_new_active_users(
 
     Only the first run reads ``ratings``, to store how many each user starts with.
     """
-    counts = F.isnotnull("user_id") & has_rating()
-    starts = ratings.where(counts).groupBy("user_id")
-    starts = starts.agg(F.count("*").alias("n_before"), F.sum("rating").alias("total_before"))
-    (output / "starting_totals").fill_once(lambda _: output.write("starting_totals", starts))
+    is_counted = F.isnotnull("user_id") & has_rating()
+    starts = output.write_once("starting_totals", _user_totals(ratings.where(is_counted), "before"))
     table = UpsertTable(output / "newly_active", _NEWLY_ACTIVE_SCHEMA, ["user_id"], ["n"])
-    if not table.exists():
-        table.create(small_table(output.spark, [], _NEWLY_ACTIVE_SCHEMA))
+    table.create()
 
     def record(changed: DataFrame, batch_no: int) -> None:
         touched = Lookup.of_stored(changed.select("user_id"), "user_id")
-        before = touched.join_to(output.read("starting_totals", starts.schema), "left_semi")
+        before = touched.join_to(starts, "left_semi")
         users = changed.join(before, "user_id", "left").fillna(0, ["n_before", "total_before"])
         n = F.col("n_before") + F.col("n_events")
         mean = (F.col("total_before") + F.col("total_events")) / n
         lifted = users.where((F.col("n_before") < min_ratings) & (n >= min_ratings))
         table.upsert(lifted.select("user_id", "n_before", n.alias("n"), mean.alias("mean_rating")), batch_no)
 
-    so_far = once_each(events.where(counts).select("event_id", "user_id", "rating")).groupBy("user_id")
-    so_far = so_far.agg(F.count("*").alias("n_events"), F.sum("rating").alias("total_events"))
-    for_each_batch(so_far, output, record, mode="update")
+    counted = once_each(events.where(is_counted).select("event_id", "user_id", "rating"))
+    for_each_batch(_user_totals(counted, "events"), output, record, mode="update")
     return table.read()
 
 
+def _user_totals(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.count("*").alias(f"n_{suffix}"), F.sum("rating").alias(f"total_{suffix}"))
+
+
 def follow_prediction_error(ratings: DataFrame, events: DataFrame, output: Folder) -> DataFrame:
     """``(day_received, n, n_unseen, rmse, meets_target)`` of an effects model that events never change.
 
@@ -80,8 +79,7 @@ def follow_prediction_error(ratings: DataFrame, events: DataFrame, output: Folde
     (output / "model").fill_once(lambda folder: TrainingSet(ratings).fit_effects().save(folder))
     model = EffectsModel.load(output / "model")
     table = UpsertTable(output / "daily_errors", _ERROR_SCHEMA, ["day_received"], ["n"])
-    if not table.exists():
-        table.create(small_table(output.spark, [], _ERROR_SCHEMA))
+    table.create()
 
     def add_errors(batch: DataFrame, batch_no: int) -> None:
         errors = model.predict(batch, unseen_as_zero=True).select(

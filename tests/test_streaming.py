@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -75,6 +76,13 @@ def test_restarts_and_failures_change_nothing(spark, tmp_path, output, odd_dir,
     assert_matches_sql(result, statement, odd_dir)
 
 
+def test_a_flood_of_copies_counts_once_and_the_session_is_left_as_it_was(spark, tmp_path, output):
+    deliver(tmp_path, [(1, 1, 1, 5.0, 0, 0)] * 30_000 + [(2, 1, 1, 2.0, 0, 86_401)])
+    settings = spark.conf.getAll
+    assert_same_rows(feed.stream_daily_volume(spark, str(tmp_path), output.path), [(date(1970, 1, 1), 2, 1, 3.5)])
+    assert spark.conf.getAll == settings and not spark.streams.active
+
+
 def test_which_rating_of_a_pair_is_current(spark, table, tmp_path, output):
     ratings = table([(1, 1, 2.0, 50), (2, 1, 2.0, 50), (3, 1, 2.0, None), (4, 1, 2.0, 50), (4, 1, 3.0, 50)])
     late, same_second, undated = (10, 1, 1, 5.0, 49, 60), (12, 2, 1, 1.0, 50, 60), (13, 3, 1, 1.0, None, 60)
