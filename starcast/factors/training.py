@@ -30,6 +30,7 @@ from starcast.operators.frames import union_all
 from starcast.operators.interactions import pair_totals
 from starcast.operators.lookup import Lookup
 from starcast.operators.skew import Gathered
+from starcast.session import task_count
 from starcast.storage import cached, checkpoint
 
 # The passes and the seed of a full fit.
@@ -38,9 +39,9 @@ SEED = 123
 
 _INITIAL_SPREAD = 0.15
 
-# A block takes about 30 MB, and the blocks of one task about 500 MB at most.
+# A block takes about 30 MB, and a task packs about two of them.
 _BLOCK_PAIRS = 1_000_000
-_MAX_TASK_ROWS = 16_000_000
+_TASK_ROWS = 1_900_000
 
 
 @dataclass(frozen=True)
@@ -181,8 +182,7 @@ class _BlockPasses:
 def _passes_over_blocks(training: TrainingSet, ridges: Sequence[Ridge]) -> Iterator[_BlockPasses]:
     # A task sends equations for each movie, as large as the factors of k / 2 users, so it should hold more ratings.
     worthwhile = 1 + 2 * training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
-    n_cores = training.spark.sparkContext.defaultParallelism
-    n_tasks = max(min(worthwhile, n_cores), 1 + training.n_rows // _MAX_TASK_ROWS)
+    n_tasks = min(worthwhile, task_count(training.spark, training.n_rows, _TASK_ROWS))
     pairs = Gathered(training.rows, "user_id", merge=pair_totals, n_tasks=n_tasks)
     parts = [pairs.ordinary] if pairs.hot is None else [pairs.ordinary, pairs.hot.repartition("user_id")]
     pack = partial(pack_blocks, block_pairs=_BLOCK_PAIRS)

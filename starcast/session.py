@@ -40,8 +40,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
-    """Enough tasks for the rows, and at least one per core: for work that Spark cannot size from its bytes."""
-    return max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism)
+    """Enough tasks for the rows, and equally many for every core: for work that Spark cannot size from its bytes."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(n_rows / (rows_per_task * cores)), 1)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
