@@ -38,6 +38,7 @@ PASSES = 30
 SEED = 123
 
 _INITIAL_SPREAD = 0.15
+_MIN_TASKS = 4
 
 # A block takes about 30 MB, and a task packs about two of them.
 _BLOCK_PAIRS = 1_000_000
@@ -182,7 +183,7 @@ class _BlockPasses:
 def _passes_over_blocks(training: TrainingSet, ridges: Sequence[Ridge]) -> Iterator[_BlockPasses]:
     # A task sends equations for each movie, as large as the factors of k / 2 users, so it should hold more ratings.
     worthwhile = 1 + 2 * training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
-    n_tasks = min(worthwhile, task_count(training.spark, training.n_rows, _TASK_ROWS))
+    n_tasks = min(max(worthwhile, _MIN_TASKS), task_count(training.spark, training.n_rows, _TASK_ROWS))
     pairs = Gathered(training.rows, "user_id", merge=pair_totals, n_tasks=n_tasks)
     parts = [pairs.ordinary] if pairs.hot is None else [pairs.ordinary, pairs.hot.repartition("user_id")]
     pack = partial(pack_blocks, block_pairs=_BLOCK_PAIRS)
