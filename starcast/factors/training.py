@@ -27,9 +27,9 @@ from starcast.factors.tasks.blocks import BLOCK_SCHEMA, movie_equations, pack_bl
 from starcast.factors.tasks.least_squares import Ridge, pair_equations, solve_equations
 from starcast.models.effects import TrainingSet
 from starcast.operators.frames import union_all
+from starcast.operators.gathered import Gathered
 from starcast.operators.interactions import pair_totals
 from starcast.operators.lookup import Lookup
-from starcast.operators.skew import Gathered
 from starcast.session import task_count
 from starcast.storage import cached, checkpoint
 

@@ -9,8 +9,8 @@ from starcast.functions.ratings import is_usable
 from starcast.functions.times import year_rated
 from starcast.models.effects import DEFAULT_PENALTY
 from starcast.operators.frames import small_table
+from starcast.operators.gathered import Gathered
 from starcast.operators.lookup import Lookup
-from starcast.operators.skew import Gathered
 from starcast.storage import checkpoint
 
 

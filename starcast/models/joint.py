@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.literals import as_double
 from starcast.models.effects import DEFAULT_PENALTY, EffectsModel, TrainingSet
+from starcast.operators.gathered import Gathered
 from starcast.operators.lookup import Lookup
-from starcast.operators.skew import Gathered
 
 
 def fit_joint_effects(training: TrainingSet, lam: float = DEFAULT_PENALTY, tolerance: float = 5e-4) -> EffectsModel:

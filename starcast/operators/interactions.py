@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import is_usable
 from starcast.operators.frames import stack_sides
+from starcast.operators.gathered import Gathered
 from starcast.operators.lookup import Lookup
 from starcast.operators.ordering import number_rows
-from starcast.operators.skew import Gathered
 from starcast.session import concurrently
 from starcast.storage import checkpoint
 

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from starcast.operators.skew import probe_keys
+from starcast.operators.skew import HotKeys
 from starcast.session import broadcast_limit
 from starcast.storage import checkpoint
 
 _WORD = 8
-_MAX_HOT_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -22,13 +21,14 @@ class Lookup:
     """A table with one row, or a few, per key that has been computed once and measured.
 
     It is broadcast only if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, rows
-    are joined to it by shuffle, while the rows of hot keys stay in place and get their few table rows by broadcast.
+    are joined to it by one shuffle, in which the rows of hot keys are salted and their table rows are replicated.
     """
 
     table: DataFrame
     key: str
     measures: Row
     payload_bytes: Mapping[str, int]
+    allowance: int = 0
 
     @classmethod
     def of(cls, table: DataFrame, key: str, **measures: Column) -> Lookup:
@@ -55,8 +55,13 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether the session allows a table of this size to be broadcast."""
-        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
+        """Whether a table of this size may be broadcast."""
+        limit = broadcast_limit(self.table.sparkSession)
+        return limit >= 0 and self.n_bytes <= max(limit, self.allowance)
+
+    def broadcast_up_to(self, n_bytes: int) -> Lookup:
+        """Allow a larger broadcast, for rows that are dear to shuffle, unless the session forbids all broadcasts."""
+        return replace(self, allowance=n_bytes)
 
     def select(self, *columns: Column | str) -> Lookup:
         """The key and some columns, without measuring again; an expression must be no larger than its inputs."""
@@ -74,27 +79,30 @@ class Lookup:
         return replace(self, key=key)
 
     def join_to(
-        self, rows: DataFrame, how: str = "left", condition: Column | None = None, null_matches: bool = False
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        condition: Column | None = None,
+        null_matches: bool = False,
+        hot_keys: HotKeys | None = None,
     ) -> DataFrame:
         """``rows`` joined to the table on the key and an optional further condition.
 
         ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep their order.
-        ``rows`` may be read more than once, so it has to give the same rows each time.
+        ``rows`` is read once. A shuffle join first probes its key column, unless the ``hot_keys`` are given.
         """
-        key, table_key = F.col(self.key), F.col("_key")
-        on = key.eqNullSafe(table_key) if null_matches else key == table_key
+        # Helper columns get names that no column of the rows can have.
+        unused = "_" * max(map(len, rows.columns))
+        table_key, row_salt, table_salt = (unused + name for name in ("key", "row_salt", "table_salt"))
+        table = self.table.withColumnRenamed(self.key, table_key)
+        on = F.col(self.key).eqNullSafe(F.col(table_key)) if null_matches else F.col(self.key) == F.col(table_key)
         on = on if condition is None else on & condition
-
-        def join(left: DataFrame, right: DataFrame) -> DataFrame:
-            return left.join(right.withColumnRenamed(self.key, "_key"), on, how).drop("_key")
-
         if self.is_small:
-            return join(rows, F.broadcast(self.table))
-        is_hot = probe_keys(rows, self.key).is_hot
-        hot = None if is_hot is None else Lookup.of(self.table.where(is_hot), self.key)
-        if hot is None or hot.n_bytes > _MAX_HOT_BYTES:
-            return join(rows, self.table)
-        return join(rows.where(~is_hot), self.table).unionByName(join(rows.where(is_hot), F.broadcast(hot.table)))
+            table = F.broadcast(table)
+        elif (hot_keys := hot_keys or HotKeys.probe(rows, self.key)).table is not None:
+            rows, table = hot_keys.salted(rows, self.key, row_salt), hot_keys.replicated(table, table_key, table_salt)
+            on &= F.col(row_salt) == F.col(table_salt)
+        return rows.join(table, on, how).drop(table_key, row_salt, table_salt)
 
 
 def _payload_bytes(field: StructField) -> Column:

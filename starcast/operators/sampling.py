@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.literals import as_bigint
 from starcast.functions.ratings import has_rating
+from starcast.operators.gathered import Gathered
 from starcast.operators.ordering import OrderStatistics
-from starcast.operators.skew import Gathered
 from starcast.session import shuffle_partitions
 from starcast.storage import stage
 

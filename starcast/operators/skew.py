@@ -1,105 +1,83 @@
-"""Bringing each key's rows together without ever sending a hot key's rows to one task."""
+"""Finding the keys that would overload a task, and joins that spread such keys over many tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.session import shuffle_partitions, task_count
-from starcast.storage import cached
+from starcast.session import shuffle_partitions
 
-MAX_HOT_KEYS = 10_000
+TASK_ROWS = 2_000_000
 
 _PROBE_FRACTION = 0.01
-_MIN_PROBED_ROWS = 5
-_TASK_ROWS = 2_000_000
+_MIN_HOT_ROWS = 500
+_SALTS_PER_TASK = 8
 
-Transform = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys whose rows alone would fill half a task, as a ``table`` that is None if there are none.
 
-class KeyProbe(NamedTuple):
-    """About how many rows there are, and a test, never null, for their hot keys; None if no key is hot."""
+    Every such key is listed. By that definition there are at most two per task, which is what makes the table safe to
+    broadcast. Being hot only decides where a row is worked on, so a wrong estimate costs time and changes no result.
+    """
 
     n_rows: float
-    is_hot: Column | None
+    table: DataFrame | None
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, key: str, count: Column | str) -> HotKeys:
+        """From a table whose rows each stand for ``count`` rows of their key."""
+        sums = counts.rollup(key).agg(F.sum(count).alias("_n"), F.grouping(key).alias("_is_total"))
+        task_rows = F.least(sums.agg(F.max("_n")).scalar() / shuffle_partitions(counts.sparkSession), F.lit(TASK_ROWS))
+        large = sums.where(F.col("_n") >= F.greatest(task_rows / 2, F.lit(_MIN_HOT_ROWS))).select(
+            F.col(key).alias("_hot_key"),
+            F.ceil(_SALTS_PER_TASK * F.col("_n") / task_rows).cast("int").alias("_n_salts"),
+            "_is_total",
+            "_n",
+        )
+        found = large.toArrow().sort_by([("_is_total", "descending")])
+        n_rows = found["_n"][0].as_py() if len(found) else 0
+        if len(found) < 2:
+            return cls(n_rows, None)
+        return cls(n_rows, counts.sparkSession.createDataFrame(found.slice(1).select(["_hot_key", "_n_salts"])))
+
+    @classmethod
+    def probe(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Estimated from one row in a hundred."""
+        return cls.of_counts(rows.select(key).sample(_PROBE_FRACTION, seed=0), key, F.lit(1 / _PROBE_FRACTION))
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if any key is hot."""
+        if self.table is None:
+            return rows, None
+        return self._join(rows, key, "left_anti"), self._join(rows, key, "left_semi")
+
+    def salted(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add a salt that tells a hot key's rows apart by their partition, and is 0 for other keys.
+
+        Unlike a hash of the row this also separates copies, and unlike a random number it is the same when a task is
+        run again.
+        """
+        salt = F.coalesce(F.spark_partition_id() % F.col("_n_salts"), F.lit(0))
+        return self._join(rows, key, "left").withColumn(name, salt).drop("_hot_key", "_n_salts")
 
+    def replicated(self, table: DataFrame, key: str, name: str) -> DataFrame:
+        """Repeat each row for every salt that :meth:`salted` can give its key."""
+        salts = F.sequence(F.lit(0), F.coalesce(F.col("_n_salts") - 1, F.lit(0)))
+        return self._join(table, key, "left").withColumn(name, F.explode(salts)).drop("_hot_key", "_n_salts")
 
-def probe_keys(rows: DataFrame, key: str) -> KeyProbe:
-    """Find the keys whose rows alone would fill half a task, the ``MAX_HOT_KEYS`` largest at most.
+    def _join(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.table), F.col(key).eqNullSafe(F.col("_hot_key")), how)
 
-    They are estimated from one row in a hundred. They only decide which of two exact routes a row takes, so a wrong
-    estimate costs time and never changes a result.
-    """
-    counts = (
-        rows.select(key)
-        .sample(fraction=_PROBE_FRACTION, seed=0)
-        .rollup(key)
-        .agg((F.count("*") / _PROBE_FRACTION).alias("_n"), F.grouping(key).alias("_is_total"))
-        .where(F.col("_n") >= _MIN_PROBED_ROWS / _PROBE_FRACTION)
-    )
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_n")).take(1 + MAX_HOT_KEYS)
-    n_rows = largest[0]["_n"] if largest else 0
-    task_rows = min(n_rows / shuffle_partitions(rows.sparkSession), _TASK_ROWS)
-    hot = [row[key] for row in largest[1:] if row["_n"] >= task_rows / 2]
-    if not hot:
-        return KeyProbe(n_rows, None)
-    named = F.col(key).isin([value for value in hot if value is not None])
-    return KeyProbe(n_rows, F.isnull(key) | named if None in hot else F.isnotnull(key) & named)
-
-
-class Gathered:
-    """The ``ordinary`` rows, shuffled once by a key, and the ``hot`` rows, if any, which stay spread over the cluster.
-
-    Work per key then needs no further shuffle for ordinary keys. Hot keys go through partial aggregates, whose
-    results are broadcast back; there are ``MAX_HOT_KEYS`` of them at most. The methods that do so expect no null key.
-    """
 
-    def __init__(self, rows: DataFrame, key: str, merge: Transform = lambda rows: rows, n_tasks: int | None = None):
-        """``merge`` may combine rows of the same key, which for ordinary keys costs no shuffle of its own."""
-        n_rows, is_hot = probe_keys(rows, key)
-        ordinary = rows if is_hot is None else rows.where(~is_hot)
-        ordinary = ordinary.repartition(n_tasks or task_count(rows.sparkSession, n_rows, _TASK_ROWS), key)
-        self._key = key
-        self.ordinary = merge(ordinary).sortWithinPartitions(key)
-        self.hot = None if is_hot is None else merge(rows.where(is_hot))
-
-    @contextmanager
-    def kept(self) -> Iterator[Gathered]:
-        """Keep this layout on the executors for the length of a ``with`` block, for repeated passes."""
-        with ExitStack() as stack:
-            for part in (self.ordinary, self.hot):
-                if part is not None:
-                    stack.enter_context(cached(part))
-            yield self
-
-    def with_totals(self, prepare: Transform = lambda rows: rows, **totals: Column) -> DataFrame:
-        """Apply the row-wise ``prepare``, then put aggregates over each key's rows beside every one of them."""
-        whole_group = Window.partitionBy(self._key)
-        rows = prepare(self.ordinary).withColumns({name: total.over(whole_group) for name, total in totals.items()})
-        if self.hot is None:
-            return rows
-        hot = prepare(self.hot)
-        hot_totals = hot.groupBy(self._key).agg(*(total.alias(name) for name, total in totals.items()))
-        return rows.unionByName(self._join(hot, F.broadcast(hot_totals), "inner"))
-
-    def join_to_summary(
-        self, select: Transform, summarize: Transform, how: str = "inner", condition: Column | None = None
-    ) -> DataFrame:
-        """The row-wise ``select`` of the rows, joined on the key to ``summarize``, which gives a few rows per key.
-
-        This beats ``groupBy`` and ``join`` when a key's summary is much wider than its rows: only the narrow rows
-        cross the network.
-        """
-        rows = self._join(select(self.ordinary), summarize(self.ordinary).hint("merge"), how, condition)
-        if self.hot is None:
-            return rows
-        return rows.unionByName(self._join(select(self.hot), F.broadcast(summarize(self.hot)), how, condition))
-
-    def _join(self, rows: DataFrame, summary: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
-        on = F.col(self._key) == F.col("_key")
-        on = on if condition is None else on & condition
-        return rows.join(summary.withColumnRenamed(self._key, "_key"), on, how).drop("_key")
+def spread_join(rows: DataFrame, table: DataFrame, key: str, salt: Column) -> DataFrame:
+    """An inner join that splits every key by ``salt``, a function of the row, without asking which keys are hot.
+
+    A table row is copied once for each salt with which its key occurs. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")

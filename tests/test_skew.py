@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starcast.operators.gathered import Gathered
 from starcast.operators.lookup import Lookup
-from starcast.operators.skew import Gathered, probe_keys
+from starcast.operators.skew import HotKeys, spread_join
 from tests.support import NO_BROADCAST, assert_same_rows, largest_partition_share, plan_of, session_settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -26,15 +27,33 @@ def values(table):
 
 
 def test_hot_keys_include_null(rows):
-    n_rows, is_hot = probe_keys(rows, "key")
-    assert n_rows == pytest.approx(30_000, rel=0.25)
-    assert_same_rows(rows.where(is_hot).select("key").distinct(), [(7,), (None,)])
-    assert probe_keys(rows, "id").is_hot is None
-    assert probe_keys(rows.limit(0), "key") == (0, None)
+    hot_keys = HotKeys.probe(rows, "key")
+    assert hot_keys.n_rows == pytest.approx(30_000, rel=0.25)
+    assert_same_rows(hot_keys.split(rows, "key")[1].select("key").distinct(), [(7,), (None,)])
+    assert HotKeys.probe(rows, "id").table is None
+    assert HotKeys.probe(rows.limit(0), "key") == HotKeys(0, None)
 
 
 def test_a_probe_is_repeatable(rows):
-    assert len({probe_keys(rows, "key").n_rows for _ in range(4)}) == 1
+    assert len({HotKeys.probe(rows, "key").n_rows for _ in range(4)}) == 1
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    counts = spark.range(30_000).select("id", F.when(F.col("id") < 12_000, 10**7).otherwise(3).alias("n"))
+    hot_keys = HotKeys.of_counts(counts, "id", "n")
+    assert [part.count() for part in hot_keys.split(counts, "id")] == [18_000, 12_000]
+    rows = spark.range(6_400, numPartitions=64).select((F.col("id") % 2 * 11_999).alias("id"))
+    with session_settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
+        joined = Lookup.of(counts, "id").join_to(rows, hot_keys=hot_keys)
+        assert_same_rows(joined, rows.join(counts, "id"))
+        assert largest_partition_share(joined) < 0.25
+
+
+def test_a_spread_join_equals_a_plain_join_and_stays_spread(spark, rows, values):
+    with session_settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
+        joined = spread_join(rows, values, "key", F.col("id") % 100)
+        assert_same_rows(joined, rows.join(values, "key"))
+        assert largest_partition_share(joined) < 0.2
 
 
 @pytest.mark.parametrize("null_matches", [False, True])
@@ -57,10 +76,35 @@ def test_lookup_is_broadcast_only_within_the_limit(spark, rows, values):
         assert "strategy=broadcast" not in plan_of(lookup.join_to(cold_rows), "extended")
 
 
-def test_a_shuffled_lookup_keeps_hot_keys_spread(spark, rows, values):
+def test_a_shuffled_lookup_spreads_hot_keys_and_copies_of_one_row(spark, rows, values):
+    copies = rows.repartition(64, "id").select("key")
     with session_settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
-        assert largest_partition_share(rows.join(values, "key", "left")) > 1 / 3
-        assert largest_partition_share(Lookup.of(values, "key").join_to(rows)) < 0.15
+        assert largest_partition_share(copies.join(values, "key", "left")) > 1 / 3
+        assert largest_partition_share(Lookup.of(values, "key").join_to(copies)) < 0.2
+
+
+def test_hot_keys_stay_spread_when_their_table_rows_are_large(spark, rows):
+    table = spark.range(70).select(F.lit(7).cast("bigint").alias("key"), F.col("id").alias("part"))
+    lookup = Lookup.of(table.withColumn("value", F.repeat(F.lit("x"), 1 << 20)), "key")
+    assert lookup.n_bytes > 70 << 20
+    with session_settings(spark, {**NO_BROADCAST, **NO_COALESCING}):
+        joined = lookup.join_to(rows.repartition(64, "id"), "inner", F.col("id") % 70 == F.col("part")).drop("value")
+        assert_same_rows(joined, rows.where("key = 7").withColumn("part", F.col("id") % 70))
+        assert largest_partition_share(joined) < 0.3
+
+
+def test_a_lookup_with_known_hot_keys_reads_its_input_once(spark, rows, values):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    hot_keys = HotKeys.of_counts(rows.groupBy("key").count(), "key", "count")
+    with session_settings(spark, NO_BROADCAST):
+        joined = Lookup.of(values, "key").join_to(rows.mapInArrow(counting, rows.schema), hot_keys=hot_keys)
+        assert len(joined.toArrow()) == n_read.value == 30_000
 
 
 def test_totals_beside_rows_equal_a_window_and_stay_spread(spark, rows):
