@@ -27,11 +27,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB`` as a number of bytes."""
+    number, unit = _BYTE_SIZE.fullmatch(spark.conf.get(name).strip().lower()).groups()
+    return int(number) * _BYTE_UNITS[unit]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a join to broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
-    return int(number) * _BYTE_UNITS[unit]
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
