@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import credentials, pii
+from starcast.llm import credentials, language, pii, quality, toxicity
+from starcast.llm.filters import toxicity_model
 from starcast.llm.spans import describe_spans
-from starcast.llm.tables import read_table
+from starcast.llm.tables import is_held_out, read_table, training_labels
+from starcast.storage import stage
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +26,42 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, "findings", [each.kind for each in credentials.PARTS if each.is_strong])
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and number of one-language segments, by a model that saw no held-out document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.fit_languages(docs.where(~is_held_out())).transform(docs)
+    return found.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        F.size("language.segments").alias("n_segments"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by a model that saw no held-out label. Texts are read once."""
+    docs = read_table(spark, data_dir, "documents")
+    measured = stage(docs.select("doc_id", quality.statistics_of(docs).alias("statistics")))
+    model = quality.fit_quality(measured.join(training_labels(spark, data_dir, "quality"), "doc_id"))
+    return _decisions(measured, model.score(measured, F.col("statistics")), quality.THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no held-out document."""
+    docs = read_table(spark, data_dir, "documents")
+    return _decisions(docs, toxicity_model(spark, data_dir).score(docs), toxicity.THRESHOLD)
+
+
+def _decisions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _span_report(found: DataFrame, spans: str, base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans of the base kinds, and all spans as text."""
 
-    def of_kinds(*kinds: str):
+    def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
     return found.select(
