@@ -54,16 +54,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, compression: str = "snappy") -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for frames as large as the log that are read by column.
 
     The rows go to a new folder of their own, which is removed when the application ends.
     """
     made = Folder.fresh(frame.sparkSession, "staged")
-    rows = made.write("rows", frame)
+    frame.write.parquet(made.path, compression=compression)
     file_system, path = made._locate()
     file_system.deleteOnExit(path)
-    return rows
+    return made.spark.read.schema(frame.schema).parquet(made.path)
 
 
 @contextmanager
