@@ -1,7 +1,9 @@
-"""The tables of a training corpus, read with fixed schemas, and the fold that models may not learn from."""
+"""The tables and vocabulary files of a training corpus, and the fold that models may not learn from."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,20 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>",
 }
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at ``<data_dir>/<name>.parquet``. Narrower numbers in the files are widened."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in the given folder, or else in the one that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def is_held_out() -> Column:
     """Whether ``doc_id`` lies in the third of all ids that is kept for measuring models. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

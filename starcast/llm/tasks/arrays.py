@@ -65,9 +65,9 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds of a list array, whose null rows count as empty."""
-    return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """One or more lists of the same length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
 def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
