@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import credentials, language, pii, quality, toxicity
+from starcast.llm.embedding_dedup import near_duplicate_vectors
 from starcast.llm.filters import toxicity_model
+from starcast.llm.minhash import Resemblance, near_duplicate_groups
+from starcast.llm.neighbours import GraphIndex
+from starcast.llm.packing import pack_documents
+from starcast.llm.sentence_pieces import PieceModel
 from starcast.llm.spans import describe_spans
-from starcast.llm.tables import is_held_out, read_table, training_labels
+from starcast.llm.tables import PACKING_TOKENIZER, PIECE_MODEL, is_held_out, read_table, tokenizer_path, training_labels
 from starcast.storage import stage
 
 
@@ -53,6 +58,37 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(docs, toxicity_model(spark, data_dir).score(docs), toxicity.THRESHOLD)
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives its text back."""
+    model = PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    decoded = model.decode(model.encode(read_table(spark, data_dir, "documents")), output="decoded")
+    round_trips = F.col("decoded").eqNullSafe(F.col("text"))
+    return decoded.select("doc_id", F.array_size("piece_ids").alias("n_pieces"), "piece_ids", round_trips.alias("round_trips"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of others with a cosine of at least 0.9, and its group under those links."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, by four-word shingles and a similarity of at least 0.8."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Resemblance(width=4))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others of largest inner product that the index finds."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def _decisions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
