@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +24,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FINISHED_MARKER = "_FINISHED"
 _WRITTEN_TABLES = "_written"
+_UNFINISHED_TABLES = "_unfinished"
+_SUPERSEDED_TABLES = "_superseded"
 _setup_lock = threading.Lock()
+_this_run = uuid.uuid4().hex
+
+# Writes a table's files to a path that doesn't exist yet.
+Writer = Callable[[str], object]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,13 +60,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, compression: str = "snappy") -> DataFrame:
+def stage(frame: DataFrame, partition_by: Sequence[str] = (), compression: str = "snappy") -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for frames as large as the log that are read by column.
 
     The rows go to a new folder of their own, which is removed when the application ends.
     """
     made = Folder.fresh(frame.sparkSession, "staged")
-    frame.write.parquet(made.path, compression=compression)
+    frame.write.partitionBy(*partition_by).parquet(made.path, compression=compression)
     file_system, path = made._locate()
     file_system.deleteOnExit(path)
     return made.spark.read.schema(frame.schema).parquet(made.path)
@@ -97,17 +103,8 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store a frame as the table ``name`` and return the stored rows.
-
-        It replaces a table that this method wrote earlier. Anything else at that path is left alone and is an error.
-        """
-        table, record = self / name, self / _WRITTEN_TABLES / name
-        is_replaced = table.exists()
-        if is_replaced and not record.exists():
-            raise FileExistsError(f"{table.path} exists and is no table of an earlier run; choose another output")
-        record._touch()
-        frame.write.mode("overwrite" if is_replaced else "errorifexists").parquet(table.path)
-        return self.read(name, frame.schema)
+        """:meth:`publish` a frame as the table ``name`` and return the stored rows."""
+        return self.write_all({name: frame})[name]
 
     def write_once(self, name: str, frame: DataFrame) -> DataFrame:
         """:meth:`write` a table unless an earlier run has finished doing so, and return the stored rows."""
@@ -115,9 +112,26 @@ class Folder:
         return self.read(name, frame.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """:meth:`write` several tables side by side."""
-        writes = (partial(self.write, name, frame) for name, frame in tables.items())
-        return dict(zip(tables, concurrently(self.spark, *writes)))
+        """:meth:`write` several tables together."""
+        self.publish({name: frame.write.parquet for name, frame in tables.items()})
+        return {name: self.read(name, frame.schema) for name, frame in tables.items()}
+
+    def publish(self, writers: Mapping[str, Writer]) -> None:
+        """Write tables side by side and out of sight, and move them into place once all are complete.
+
+        A failure thus leaves the tables that were there. One that an earlier run published is replaced, but its files
+        are kept under ``_superseded``. Anything else at a table's path is left alone and is an error.
+        """
+        for name in writers:
+            if (self / name).exists() and not (self / _WRITTEN_TABLES / name).exists():
+                raise FileExistsError(f"{(self / name).path} is no table of an earlier run; choose another output")
+        drafts = self / _UNFINISHED_TABLES / uuid.uuid4().hex
+        try:
+            concurrently(self.spark, *(partial(write, (drafts / name).path) for name, write in writers.items()))
+            for name in writers:
+                self._switch(name, drafts / name)
+        finally:
+            drafts._remove()
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table ``name``. Giving its schema saves a look at the files."""
@@ -158,6 +172,35 @@ class Folder:
         work(self)
         self.mark_finished()
 
+    def _switch(self, name: str, draft: Folder) -> None:
+        table, earlier = self / name, self / _SUPERSEDED_TABLES / f"{name}-{uuid.uuid4().hex}"
+        signature = f"_run-{_this_run}"
+        (draft / signature)._touch()
+        (self / _WRITTEN_TABLES / name)._touch()
+        if not table.exists():
+            draft._move_to(table)
+            return
+        table._move_to(earlier)
+        try:
+            draft._move_to(table)
+        except BaseException:
+            earlier._move_to(table)
+            raise
+        self.spark.catalog.refreshByPath(table.path)
+        if (earlier / signature).exists():
+            earlier._remove()
+
+    def _move_to(self, target: Folder) -> None:
+        (file_system, path), (_, target_path) = self._locate(), target._locate()
+        file_system.mkdirs(target_path.getParent())
+        if not file_system.rename(path, target_path):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
+    def _remove(self) -> None:
+        """Only for a folder that this run has made."""
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+
     def _touch(self) -> None:
         file_system, path = self._locate()
         file_system.create(path).close()
