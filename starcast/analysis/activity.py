@@ -50,14 +50,16 @@ def active_user_mean_histogram(
     user_totals: DataFrame, min_ratings: int = ACTIVE_USER_RATINGS, bins: int = 30
 ) -> DataFrame:
     """The distribution of :func:`active_user_means`."""
-    return histogram(active_user_means(user_totals, min_ratings), F.col("mean_rating"), bins)
+    mean = F.col("mean_rating")
+    return histogram(active_user_means(user_totals, min_ratings), mean, bins, summed=mean)
 
 
 def movie_effect_histogram(movie_totals: DataFrame, bins: int = 10) -> DataFrame:
     """How far the movies' mean ratings lie from the mean of all their ratings."""
     movies = checkpoint(movie_totals.select("n_rated", "total"))
     mu = movies.agg(F.try_divide(F.sum("total"), F.sum("n_rated"))).scalar()
-    return histogram(movies, F.try_divide("total", "n_rated") - mu, bins)
+    mean = F.try_divide("total", "n_rated")
+    return histogram(movies, mean - mu, bins, summed=mean)
 
 
 def rating_year_histogram(year_totals: DataFrame, bins: int = 30) -> DataFrame:

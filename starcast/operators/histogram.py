@@ -13,25 +13,35 @@ from starcast.storage import checkpoint
 _CONSTANT_WIDTH = 0.1
 _EDGE_TOLERANCE = 1e-8
 
+# The share of their size by which sums of the same numbers may differ through rounding alone.
+_SUMMATION_ERROR = 1e-10
 
-def histogram(frame: DataFrame, value: Column, bins: int, weight: str | None = None) -> DataFrame:
+
+def histogram(
+    frame: DataFrame, value: Column, bins: int, weight: str | None = None, summed: Column | None = None
+) -> DataFrame:
     """Count the finite values in right-closed bins, as ``(bin, lo, hi, n)`` with a row for empty bins too.
 
     The range of the values spans ``bins - 1`` widths, and bins are centred on multiples of the width. A row counts
     once, or ``weight`` times. Without values there are no rows. Pass ``log10`` of a column for logarithmic bins.
+    Values that come from a ``summed`` quantity count as equal if their whole range is within its rounding error.
     """
     if bins < 2:
         raise ValueError(f"a histogram needs at least 2 bins, not {bins}")
+    size = F.lit(0.0) if summed is None else F.abs(summed)
     counts = checkpoint(
-        frame.select(value.cast("double").alias("x"), (F.col(weight) if weight else F.lit(1)).alias("n"))
+        frame.select(value.cast("double"), F.col(weight) if weight else F.lit(1), size)
+        .toDF("x", "n", "size")
         .where(F.abs("x") < math.inf)
         .groupBy("x")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.max("size").alias("size"))
     )
-    lowest, highest = counts.agg(F.min("x"), F.max("x")).first()
+    lowest, highest, noise = counts.agg(F.min("x"), F.max("x"), F.max("size") * _SUMMATION_ERROR).first()
     if lowest is None:
-        bins, lowest, highest = 0, 0.0, 0.0
-    width = (highest - lowest) / (bins - 1) if highest > lowest else _CONSTANT_WIDTH
+        bins, lowest, highest, noise = 0, 0.0, 0.0, 0.0
+    width = (highest - lowest) / (bins - 1)
+    if highest - lowest <= noise:
+        width, counts = _CONSTANT_WIDTH, counts.withColumn("x", F.lit(lowest))
     origin = width / 2 + math.floor((lowest - width / 2) / width) * width
 
     number = F.greatest(F.lit(0), F.ceil((F.col("x") - origin) / width - _EDGE_TOLERANCE) - 1)

@@ -15,7 +15,7 @@ from starcast.sources.tables import read_table
 def _histogram_sql(values: str, bins: int) -> str:
     return f"""
     WITH v AS (SELECT CAST(x AS DOUBLE) AS x FROM ({values}) WHERE x IS NOT NULL),
-    width AS (SELECT min(x) AS lowest, if(max(x) > min(x), (max(x) - min(x)) / {bins - 1}, 0.1) AS w FROM v),
+    width AS (SELECT min(x) AS lowest, if(max(x) > min(x) + 1e-10, (max(x) - min(x)) / {bins - 1}, 0.1) AS w FROM v),
     grid AS (SELECT w, w / 2 + floor((lowest - w / 2) / w) * w AS origin FROM width WHERE lowest IS NOT NULL),
     binned AS (SELECT x, greatest(0, ceil((x - origin) / w - 1e-8) - 1) AS bin FROM v, grid)
     SELECT CAST(range AS INTEGER) AS bin, origin + range * w AS lo, origin + range * w + w AS hi,
