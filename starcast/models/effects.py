@@ -8,7 +8,7 @@ then users, once each. Predictions are not clipped to the rating scale.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from starcast.functions.literals import as_double
 from starcast.operators.frames import small_table, stack_sides
 from starcast.operators.interactions import usable_triples
 from starcast.operators.lookup import Lookup
+from starcast.operators.skew import HotKeys
 from starcast.session import concurrently
 from starcast.storage import Folder
 
@@ -82,17 +83,31 @@ class TrainingSet:
     """The usable rows of a rating table, with the totals that every model and every penalty starts from.
 
     ``movies`` holds each movie's number of rows ``n_i`` and the sum ``s`` of their deviations from ``mu``.
+    ``largest`` is the greatest magnitude of a rating.
     """
 
     def __init__(self, ratings: DataFrame):
         self.spark = ratings.sparkSession
         self.rows = usable_triples(ratings)
-        by_movie = self.rows.groupBy("movie_id").agg(F.count("*").alias("n_i"), F.sum("rating").alias("total"))
-        totals = Lookup.of(by_movie, "movie_id", n_ratings=F.sum("n_i"), mu=F.sum("total") / F.sum("n_i"))
+        by_movie = self.rows.groupBy("movie_id").agg(
+            F.count("*").alias("n_i"), F.sum("rating").alias("total"), F.max(F.abs("rating")).alias("largest")
+        )
+        mu = F.sum("total") / F.sum("n_i")
+        totals = Lookup.of(by_movie, "movie_id", n_ratings=F.sum("n_i"), mu=mu, largest=F.max("largest"))
+        self.largest: float = totals.measures.largest or 0.0
         self.n_rows: int = totals.measures.n_ratings or 0
         self.mu: float | None = totals.measures.mu
         self.movies = totals.select("n_i", (F.col("total") - F.col("n_i") * as_double(self.mu)).alias("s"))
 
+    @cached_property
+    def hot_movies(self) -> HotKeys:
+        """The hot movies, from their counts. This reads no ratings again."""
+        return HotKeys.of_counts(self.movies.table, "movie_id", "n_i")
+
+    def join_movies(self, movies: Lookup, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join a table of movies to these rows or a part of them, which is read only once."""
+        return movies.join_to(rows, how, hot_keys=None if movies.is_small else self.hot_movies)
+
     def fit_mean(self) -> EffectsModel:
         """The baseline that predicts ``mu`` for everything."""
         return EffectsModel(self.mu)
@@ -110,7 +125,7 @@ class TrainingSet:
 
     def fit_user_effects(self, model: EffectsModel) -> EffectsModel:
         """Complete a model of movie effects with the user effects that explain most of what it leaves."""
-        residual = F.col("rating") - F.col("prediction")
-        users = model.predict(self.rows).groupBy("user_id")
+        residual = F.col("rating") - (as_double(model.mu) + F.col("b_i"))
+        users = self.join_movies(model.movies.select("b_i"), self.rows).groupBy("user_id")
         users = users.agg(F.count("*").alias("n_u"), (F.sum(residual) / (F.count("*") + model.lam)).alias("b_u"))
         return EffectsModel(model.mu, model.lam, model.movies, Lookup.of(users, "user_id"))

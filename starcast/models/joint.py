@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from starcast.functions.literals import as_double
@@ -9,6 +12,9 @@ from starcast.models.effects import DEFAULT_PENALTY, EffectsModel, TrainingSet
 from starcast.operators.gathered import Gathered
 from starcast.operators.lookup import Lookup
 
+# After so many passes without progress, only rounding is left.
+_IDLE_PASSES = 8
+
 
 def fit_joint_effects(training: TrainingSet, lam: float = DEFAULT_PENALTY, tolerance: float = 5e-4) -> EffectsModel:
     """Refit users and movies in turn until no movie effect is further than ``tolerance`` from its refit.
@@ -16,27 +22,36 @@ def fit_joint_effects(training: TrainingSet, lam: float = DEFAULT_PENALTY, toler
     The rows are shuffled by user once, and only the movie effects are carried from pass to pass. Plain alternation
     is slow to settle one question: how much of a common level belongs to the movies and how much to the users.
     Each pass therefore also shifts all movie effects by the amount that is exactly best.
+
+    Ratings can be so large that doubles cannot meet the tolerance. Once passes stop helping, the best effects so far
+    are returned if they are within twice the tolerance, and an ``ArithmeticError`` is raised otherwise.
     """
     if lam <= 0 or tolerance <= 0:
         raise ValueError("joint effects need a positive penalty and a positive tolerance")
     movies = training.fit_movie_effects(lam).movies
+    best, best_step, n_idle = movies, math.inf, 0
     with Gathered(training.rows, "user_id").kept() as by_user:
-        while True:
-            slopes = _slopes(by_user, movies, training.mu, lam)
-            if slopes.n_rows == 0 or not slopes.measures.largest_step > tolerance:
-                return training.fit_user_effects(EffectsModel(training.mu, float(lam), movies))
-            shift = slopes.measures.shift
+        while best_step > tolerance and n_idle < _IDLE_PASSES:
+            slopes = _slopes(training, by_user, movies, lam)
+            n_idle += 1
+            if (largest_step := slopes.measures.largest_step or 0.0) < best_step:
+                best, best_step, n_idle = movies, largest_step, 0
+            shift = as_double(slopes.measures.shift)
             step = shift + (F.col("pull") - shift * F.col("relief")) / (F.col("n_i") + lam)
             movies = slopes.select("n_i", (F.col("b_i") + step).alias("b_i"))
+    if best_step > 2 * tolerance:
+        raise ArithmeticError(f"the ratings are too large for effects within {tolerance}; the closest is {best_step}")
+    return training.fit_user_effects(EffectsModel(training.mu, float(lam), best))
 
 
-def _slopes(by_user: Gathered, movies: Lookup, mu: float | None, lam: float) -> Lookup:
+def _slopes(training: TrainingSet, by_user: Gathered, movies: Lookup, lam: float) -> Lookup:
     """With the best user effects for the given movie effects, how the objective pulls on each movie effect.
 
     ``pull`` is zero at the minimum, and ``relief`` is how much it falls when all movie effects rise by one.
     """
-    residual = F.col("rating") - as_double(mu) - F.col("b_i")
-    rows = by_user.with_totals(movies.select("b_i").join_to, n_u=F.count("*"), user_residual=F.sum(residual))
+    residual = F.col("rating") - as_double(training.mu) - F.col("b_i")
+    with_effects = partial(training.join_movies, movies.select("b_i"))
+    rows = by_user.with_totals(with_effects, n_u=F.count("*"), user_residual=F.sum(residual))
     user_weight = F.col("n_u") + lam
     by_movie = rows.groupBy("movie_id", "b_i").agg(
         F.count("*").alias("n_i"),

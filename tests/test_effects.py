@@ -15,7 +15,7 @@ from starcast.models.penalties import best_penalty, cross_validated_curve, holdo
 from starcast.plans.evaluation import final_effects_evaluation
 from starcast.plans.leaderboard import compare_effect_models
 from starcast.queries.effects import converged_effects
-from tests.made_up import odd_ratings
+from tests.made_up import odd_ratings, write_tables
 from tests.support import assert_same_rows, rows_of, usable
 
 TRIPLES = "user_id bigint, movie_id bigint, rating double"
@@ -140,3 +140,11 @@ def test_joint_effects_agree_with_their_own_refit(table, each_join_route):
 
 def test_joint_effects_of_no_ratings(spark, empty_dir):
     assert converged_effects(spark, empty_dir).count() == 0
+
+
+def test_joint_effects_end_when_only_rounding_is_left(spark, table, tmp_path):
+    ratings = [*odd_ratings(3000, 1), (1, 5, 1e15, 0)]
+    effects = converged_effects(spark, write_tables(tmp_path, {"ratings": ratings}))
+    assert effects.count() == sum(len({row[side] for row in usable(ratings)}) for side in (0, 1))
+    with pytest.raises(ArithmeticError, match="too large"):
+        fit_joint_effects(TrainingSet(table([(1, 1, 1e30, 0), (1, 2, 3.0, 0), (2, 1, 3.0, 0)])))
