@@ -63,8 +63,8 @@ def indexed_triples(ratings: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
     """The largest set of users and movies that each have ``min_partners`` inside it, as ``(side, id, n_partners)``.
 
-    Which users remain follows from which movies remain, so only the movies are carried from pass to pass and the
-    pairs stay where one shuffle by user has put them. Passes go on until one removes no movie.
+    A pass removes the pairs of thinly rated movies and then those of thinly rating users, and hands only the survivors
+    on. Passes go on until one removes no movie.
     """
     enough = F.col("n_partners") >= min_partners
 
@@ -72,10 +72,11 @@ def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
         return Lookup.of(pairs.groupBy("movie_id").agg(F.count("*").alias("n_partners")).where(enough), "movie_id")
 
     rows = usable_triples(ratings).drop("rating")
-    movies = well_rated(rows)
-    with Gathered(rows, "user_id", merge=lambda part: part.distinct()).kept() as by_user:
-        while True:
-            core = by_user.with_totals(partial(movies.join_to, how="left_semi"), n_partners=F.count("*")).where(enough)
-            before, movies = movies, well_rated(core)
-            if movies.n_rows == before.n_rows:
-                return stack_sides(checkpoint(core.select("user_id", "n_partners").distinct()), movies.table)
+    movies, by_user = well_rated(rows), Gathered(rows, "user_id", merge=lambda part: part.distinct())
+    while True:
+        counted = by_user.with_totals(partial(movies.join_to, how="left_semi"), n_partners=F.count("*"))
+        survivors = checkpoint(counted.where(enough))
+        before, movies = movies, well_rated(survivors)
+        if movies.n_rows == before.n_rows:
+            return stack_sides(survivors.select("user_id", "n_partners").distinct(), movies.table)
+        by_user = Gathered(survivors.drop("n_partners"), "user_id", hot_keys=by_user.hot_keys)
