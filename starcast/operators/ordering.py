@@ -41,9 +41,10 @@ def number_rows(frame: DataFrame, order: Order, name: str = "place") -> DataFram
 class OrderStatistics:
     """Exact access by position to the sorted values of some columns, however many distinct values they have."""
 
-    def __init__(self, rows: DataFrame):
-        counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        self._values, self.n_rows = with_running_total(counts, rows.columns, F.col("copies"), "last_position")
+    def __init__(self, counts: DataFrame):
+        """From the distinct values with their numbers of ``copies``."""
+        order = counts.drop("copies").columns
+        self._values, self.n_rows = with_running_total(counts, order, F.col("copies"), "last_position")
 
     def at(self, positions: Iterable[int]) -> dict[int, Row]:
         """The values at positions counted from 1, each with the ``last_position`` at which it stands."""

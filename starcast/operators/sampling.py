@@ -7,20 +7,19 @@ depends on neither row order nor partitioning, and a task that is run again draw
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.literals import as_bigint
 from starcast.functions.ratings import has_rating
-from starcast.operators.gathered import Gathered
 from starcast.operators.ordering import OrderStatistics
 from starcast.session import shuffle_partitions
-from starcast.storage import stage
+from starcast.storage import checkpoint, stage
 
 # The share of the rows that a draw holds out.
 HOLDOUT_SHARE = Fraction(1, 10)
@@ -34,6 +33,9 @@ _MAX_COPIES_IN_PLACE = 1_000
 _LOWEST_TICKET, _HIGHEST_TICKET = -(2**63), 2**63 - 1
 _SEARCH_DEVIATIONS = 6
 
+# Tickets up to this multiple of the drawn share are stored apart.
+_NEAR = Fraction(11, 10)
+
 
 @dataclass(frozen=True)
 class Draw:
@@ -43,28 +45,67 @@ class Draw:
     drawn: Column
 
 
+class Lottery:
+    """Rows with finite ratings, staged once for one draw per seed.
+
+    Files are divided by whether a ticket is low enough to be near a draw. Finding a draw's cut and reading its rows
+    then touch little more than the drawn share of the files.
+    """
+
+    def __init__(self, ratings: DataFrame, share: Fraction | float, seeds: Sequence[int]):
+        self._share = Fraction(str(share))
+        if not 0 < self._share < 1:
+            raise ValueError(f"the share to draw must lie between 0 and 1, not {share}")
+        self._last_near = _ticket_at(self._share * _NEAR)
+        rows = number_copies(ratings)
+        # The hash skips nulls and the sign of a zero, so those are hashed as well.
+        content = [*rows.columns, *map(F.isnull, rows.columns), *_zero_signs(rows).values()]
+        self._tickets = [F.xxhash64(F.lit(seed), *content) for seed in seeds]
+        zones = {f"_far_{draw}": (ticket > self._last_near).cast("int") for draw, ticket in enumerate(self._tickets)}
+        self.rows = stage(rows.withColumns(zones), partition_by=list(zones))
+
+    def draw(self, number: int, rows: DataFrame, counts: DataFrame) -> Draw:
+        """With the seed of that index, draw ``ceil(share * n)`` of each band's ``n`` among some of the staged rows.
+
+        ``counts`` are their :func:`rating_counts`.
+        """
+        cuts, sizes = _rating_bands(counts)
+        band, ticket = sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0)), self._tickets[number]
+        if not sizes:
+            return Draw(band, F.lit(False))
+
+        def up_to(limits: Mapping[int, int]) -> Column:
+            in_files = F.col(f"_far_{number}") <= int(max(limits.values()) > self._last_near)
+            return in_files & (ticket <= _by_band(limits, band))
+
+        def tickets_up_to(limits: Mapping[int, int]) -> DataFrame:
+            return rows.where(up_to(limits)).select(band.alias("band"), ticket.alias("ticket"))
+
+        return Draw(band, up_to(_last_drawn_tickets(tickets_up_to, sizes, self._share)))
+
+
 def stratified_holdout(ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
     """The rows with a finite rating, with their ``band`` and whether the draw has them ``held_out``."""
-    rows = number_copies(ratings.where(has_rating()))
-    draw = stratified_draw(rows, share, seed)
-    return rows.withColumns({"band": draw.band, "held_out": draw.drawn}).drop(COPY_NO)
+    lottery = Lottery(ratings.where(has_rating()), share, [seed])
+    draw = lottery.draw(0, lottery.rows, rating_counts(lottery.rows))
+    return lottery.rows.select(*ratings.columns, draw.band.alias("band"), draw.drawn.alias("held_out"))
 
 
-def number_copies(rows: DataFrame, key: str = "user_id") -> DataFrame:
-    """Tell equal rows apart by a ``copy_no``, so that each gets a ticket of its own, and stage the result.
+def rating_counts(rows: DataFrame, taken_from: DataFrame | None = None) -> DataFrame:
+    """``(rating, copies)`` of the rows, or else of what remains when they are ``taken_from`` such counts."""
+    parts = rows.select("rating", F.lit(1 if taken_from is None else -1).alias("copies"))
+    parts = parts if taken_from is None else parts.union(taken_from)
+    return checkpoint(parts.groupBy("rating").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0))
 
-    The rows are staged in the order of ``key``, so that later aggregates by it have little left to shuffle.
-    """
-    gathered = Gathered(rows, key)
-    nth = F.row_number().over(Window.partitionBy(key, *rows.drop(key).columns).orderBy(key))
-    numbered = gathered.ordinary.withColumn(COPY_NO, nth.cast("bigint") - 1)
-    return stage(numbered if gathered.hot is None else numbered.unionByName(_number_hot_copies(gathered.hot)))
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by a ``copy_no``, so that each gets a ticket of its own.
 
-def _number_hot_copies(rows: DataFrame) -> DataFrame:
-    """Copies are counted and made again, not sorted. A large group of them is made in runs spread over the cluster."""
-    copies, start = F.col("_copies"), F.col("_start")
-    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    Copies are counted and made again, not sorted. A large group of them is made in runs spread over the cluster.
+    """
+    copies, start, signs = F.col("_copies"), F.col("_start"), _zero_signs(rows)
+    keys = [*rows.columns, *(sign.alias(f"_minus_{name}") for name, sign in signs.items())]
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
     small = groups.where(copies <= _MAX_COPIES_IN_PLACE).withColumns({"_start": F.lit(0), "_end": copies})
     run_length = F.ceil(F.sqrt(copies))
     runs = (
@@ -73,28 +114,20 @@ def _number_hot_copies(rows: DataFrame) -> DataFrame:
         .withColumn("_end", F.least(start + run_length, copies))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
     )
+    signed = {name: F.when(F.col(f"_minus_{name}"), -F.abs(name)).otherwise(F.col(name)) for name in signs}
     copy_no = F.explode(F.sequence(start, F.col("_end") - 1))
-    return small.unionByName(runs).select(*rows.columns, copy_no.alias(COPY_NO))
+    return small.unionByName(runs).withColumns(signed).select(*rows.columns, copy_no.alias(COPY_NO))
 
 
-def stratified_draw(rows: DataFrame, share: Fraction | float, seed: int) -> Draw:
-    """Draw ``ceil(share * n)`` of each band's ``n`` rows. The rows must all differ and have finite ratings."""
-    share = Fraction(str(share))
-    if not 0 < share < 1:
-        raise ValueError(f"the share to draw must lie between 0 and 1, not {share}")
-    cuts, sizes = _rating_bands(rows)
-    band = sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0))
-    if not sizes:
-        return Draw(band, F.lit(False))
-    # The hash skips nulls, so their places are hashed as well.
-    ticket = F.xxhash64(F.lit(seed), *rows.columns, *(F.isnull(name) for name in rows.columns))
-    last_drawn = _last_drawn_tickets(rows.select(band.alias("band"), ticket.alias("ticket")), sizes, share)
-    return Draw(band, ticket <= _by_band(last_drawn, band))
+def _zero_signs(rows: DataFrame) -> dict[str, Column]:
+    """For each column of floating-point numbers, whether it holds -0.0, which grouping turns into 0.0."""
+    names = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return {name: F.col(name).eqNullSafe(0) & F.col(name).cast("string").startswith("-") for name in names}
 
 
-def _rating_bands(rows: DataFrame) -> tuple[Sequence[float], dict[int, int]]:
+def _rating_bands(counts: DataFrame) -> tuple[Sequence[float], dict[int, int]]:
     """The inner edges of the right-closed bands, and the number of rows of each band that has any."""
-    ratings = OrderStatistics(rows.select("rating"))
+    ratings = OrderStatistics(counts)
     if ratings.n_rows == 0:
         return [], {}
     positions = [1 + quantile * (ratings.n_rows - 1) for quantile in _BAND_QUANTILES]
@@ -110,25 +143,31 @@ def _rating_bands(rows: DataFrame) -> tuple[Sequence[float], dict[int, int]]:
     return cuts, {band: end - start for band, (start, end) in enumerate(bounds) if end > start}
 
 
-def _last_drawn_tickets(tickets: DataFrame, sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
+def _last_drawn_tickets(
+    tickets_up_to: Callable[[Mapping[int, int]], DataFrame], sizes: Mapping[int, int], share: Fraction
+) -> dict[int, int]:
     """The highest ticket that is still drawn in each band.
 
     Tickets are uniform, so it lies close to ``share`` of the way up their range. Only the tickets in a window
-    around that point, about the square root of all, are sorted; the others are counted at its ends. Should the
+    around that point, about the square root of all, are sorted; lower ones are counted at its start. Should the
     ticket lie outside, the window is widened.
     """
-    starts = accumulate(sizes.values(), initial=0)
-    wanted = {band: start + math.ceil(share * n) for (band, n), start in zip(sizes.items(), starts)}
+    quotas = {band: math.ceil(share * n) for band, n in sizes.items()}
     deviations = _SEARCH_DEVIATIONS
     while True:
         reach = {band: deviations * (math.sqrt(share * (1 - share) / n) + 1 / n) for band, n in sizes.items()}
         low = {band: _ticket_at(share - reach[band]) for band in sizes}
         high = {band: _ticket_at(share + reach[band]) for band in sizes}
-        clamped = F.least(F.greatest("ticket", _by_band(low, F.col("band"))), _by_band(high, F.col("band")))
-        found = OrderStatistics(tickets.withColumn("ticket", clamped)).at(wanted.values())
-        last = {band: found[position].ticket for band, position in wanted.items()}
-        if all(low[band] < last[band] < high[band] or reach[band] >= 1 for band in sizes):
-            return last
+        clamped = F.greatest("ticket", _by_band(low, F.col("band"))).alias("ticket")
+        counts = checkpoint(tickets_up_to(high).groupBy("band", clamped).agg(F.count("*").alias("copies")))
+        n_read = dict(counts.groupBy("band").agg(F.sum("copies")).collect())
+        if all(n_read.get(band, 0) >= quota for band, quota in quotas.items()):
+            starts = accumulate((n_read[band] for band in quotas), initial=0)
+            wanted = {band: start + quota for (band, quota), start in zip(quotas.items(), starts)}
+            found = OrderStatistics(counts).at(wanted.values())
+            last = {band: found[position].ticket for band, position in wanted.items()}
+            if all(last[band] > low[band] or reach[band] >= 1 for band in sizes):
+                return last
         deviations *= 4
 
 

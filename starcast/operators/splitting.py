@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import is_usable
-from starcast.operators.frames import partition_rows, union_all
+from starcast.operators.frames import partition_rows, stack_labelled
 from starcast.operators.lookup import Lookup
-from starcast.operators.sampling import COPY_NO, HOLDOUT_SHARE, number_copies, stratified_draw
+from starcast.operators.sampling import HOLDOUT_SHARE, Draw, Lottery, rating_counts
 from starcast.session import concurrently
 from starcast.storage import stage
 
+_ID_COLUMNS = ("user_id", "movie_id")
+
 
 class KnownIds:
     """The users and the movies that occur in training rows, whatever else those rows hold."""
 
     def __init__(self, training: DataFrame):
-        self.users, self.movies = concurrently(
-            training.sparkSession,
-            lambda: Lookup.of(training.select("user_id").distinct(), "user_id"),
-            lambda: Lookup.of(training.select("movie_id").distinct(), "movie_id"),
-        )
+        both = training.select(F.posexplode(F.array(*_ID_COLUMNS)).alias("side", "id"))
+        ids = stage(both.distinct(), partition_by=["side"])
+
+        def known(side: int, key: str) -> Lookup:
+            return Lookup.of_stored(ids.where(F.col("side") == side).select(F.col("id").alias(key)), key)
+
+        sides = (partial(known, side, key) for side, key in enumerate(_ID_COLUMNS))
+        self.users, self.movies = concurrently(training.sparkSession, *sides)
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``known``: the row's user and its movie each occur, not necessarily together. Null occurs nowhere."""
@@ -57,16 +63,17 @@ def three_way_split(ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE,
     Validation is drawn from all rows (``drawn_first``) and test from what remains (``drawn_second``). Both draws
     keep the distribution of ratings, and give back the rows whose user or movie they would take away entirely.
     """
-    rows = number_copies(ratings.where(is_usable()))
-    dev, validation = _hold_out(rows, share, seed, "drawn_first")
-    train, test = _hold_out(dev, share, seed + 1, "drawn_second")
+    lottery = Lottery(ratings.where(is_usable()), share, [seed, seed + 1])
+    counts = rating_counts(lottery.rows)
+    dev, validation = _hold_out(lottery.rows, lottery.draw(0, lottery.rows, counts), "drawn_first")
+    train, test = _hold_out(dev, lottery.draw(1, dev, rating_counts(validation, taken_from=counts)), "drawn_second")
     parts = {"train": train, "test": test, "validation": validation.withColumn("drawn_second", F.lit(False))}
-    return union_all(part.withColumn("split", F.lit(name)) for name, part in parts.items()).drop(COPY_NO)
+    return stack_labelled("split", parts).select(*ratings.columns, "drawn_first", "drawn_second", "split")
 
 
-def _hold_out(rows: DataFrame, share: Fraction | float, seed: int, flag: str) -> tuple[DataFrame, DataFrame]:
+def _hold_out(rows: DataFrame, draw: Draw, flag: str) -> tuple[DataFrame, DataFrame]:
     """The rows that remain and the rows that are held out, with ``flag`` on those that were drawn."""
-    drawn, undrawn = partition_rows(rows, stratified_draw(rows, share, seed).drawn)
-    flagged = stage(KnownIds(undrawn).flag(drawn)).withColumn(flag, F.lit(True))
-    held_out, given_back = partition_rows(flagged, F.col("known"))
+    drawn, undrawn = partition_rows(rows, draw.drawn)
+    flagged = KnownIds(undrawn).flag(drawn).withColumns({"known": F.col("known").cast("int"), flag: F.lit(True)})
+    held_out, given_back = partition_rows(stage(flagged, partition_by=["known"]), F.col("known") == 1)
     return undrawn.withColumn(flag, F.lit(False)).unionByName(given_back.drop("known")), held_out.drop("known")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.analysis.profile import check_sets
@@ -13,6 +14,7 @@ from starcast.models.effects import TrainingSet
 from starcast.models.evaluation import score, with_verdict
 from starcast.models.penalties import best_penalty, holdout_curves
 from starcast.operators.frames import small_table, union_all
+from starcast.operators.sampling import HOLDOUT_SHARE
 from starcast.plans.evaluation import FINAL_SEED, evaluate_effects_model, evaluate_factor_model
 from starcast.plans.exploration import write_exploration_report
 from starcast.plans.leaderboard import compare_all_models
@@ -21,15 +23,24 @@ from starcast.session import concurrently
 from starcast.storage import Folder
 
 
-def run_study(ratings_path: str, movies_path: str, output: Folder, search: FactorSearch = FactorSearch()) -> DataFrame:
+def run_study(
+    ratings_path: str,
+    movies_path: str,
+    output: Folder,
+    search: FactorSearch = FactorSearch(),
+    share: Fraction | float = HOLDOUT_SHARE,
+    seed: int = 1,
+) -> DataFrame:
     """Split, check and explore an archive, compare six models on the test set, and validate the two richest.
 
     Each stage has a folder of its own: ``sets``, ``exploration``, ``comparison``, ``final_factorization`` and
     ``final_effects``. Running again on the same output skips the finished ones, and gives the rows that an unbroken
     run gives. Stores and returns ``results`` as ``(step, model, scored_on, n_scored, rmse, meets_target)``.
+    ``share`` and ``seed`` are those of the split.
     """
-    _claim(output, (ratings_path, movies_path, repr(search)))
-    (output / "sets").fill_once(partial(prepare_study_sets, ratings_path, movies_path))
+    files = {path: _describe_files(output.spark, path) for path in (ratings_path, movies_path)}
+    _claim(output, {**files, "search": repr(search), "share": str(Fraction(str(share))), "seed": str(seed)})
+    (output / "sets").fill_once(partial(prepare_study_sets, ratings_path, movies_path, share=share, seed=seed))
     sets = StudySets.open(output / "sets")
     stages = {
         "exploration": partial(_explore, sets),
@@ -52,12 +63,20 @@ def run_study(ratings_path: str, movies_path: str, output: Folder, search: Facto
     return output.write("results", with_verdict(results).orderBy("step"))
 
 
-def _claim(output: Folder, inputs: tuple[str, str, str]) -> None:
-    """Record the inputs, and refuse to resume a study of other files or with other settings."""
-    record = small_table(output.spark, [inputs], "ratings_path string, movies_path string, search string")
-    recorded = tuple(output.write_once("inputs", record).first())
-    if recorded != inputs:
-        raise ValueError(f"{output.path} holds a study of other inputs, {recorded}; choose another output folder")
+def _describe_files(spark: SparkSession, path: str) -> str:
+    """The number and the size of the files at a path, and a digest of their names, sizes and modification times."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    n_files, n_bytes, digest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.sum("length"), digest).first()
+    return f"{n_files} files, {n_bytes} bytes, digest {digest}"
+
+
+def _claim(output: Folder, inputs: dict[str, str]) -> None:
+    """Record the inputs, and refuse to resume a study of other or changed files, or with other settings."""
+    record = small_table(output.spark, inputs.items(), "input string, value string")
+    recorded = dict(output.write_once("inputs", record).collect())
+    changed = [name for name, value in inputs.items() if recorded.get(name) != value]
+    if changed:
+        raise ValueError(f"{output.path} holds a study of other inputs than {changed}; choose another output folder")
 
 
 def _explore(sets: StudySets, folder: Folder) -> None:

@@ -21,8 +21,7 @@ from starcast.storage import Folder, stage
 
 _SET_SCHEMA = f"{RATING_SCHEMA}, title string, genres string, drawn_first boolean, drawn_second boolean"
 
-# Train and test are the two partitions of the dev table, so that no row is stored twice.
-_SET_TABLES = {"train": "dev/split=train", "test": "dev/split=test", "validation": "validation"}
+_SPLITS = ("train", "test", "validation")
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,8 @@ class StudySets:
     @classmethod
     def open(cls, folder: Folder) -> StudySets:
         """The sets that :func:`prepare_study_sets` stored."""
-        return cls(**{name: folder.read(table, _SET_SCHEMA) for name, table in _SET_TABLES.items()})
+        rows = folder.read("ratings", f"{_SET_SCHEMA}, part string, split string")
+        return cls(*(rows.where(F.col("split") == name).drop("part", "split") for name in _SPLITS))
 
     @property
     def dev(self) -> DataFrame:
@@ -51,8 +51,9 @@ class StudySets:
 def prepare_study_sets(
     ratings_path: str, movies_path: str, output: Folder, share: Fraction | float = HOLDOUT_SHARE, seed: int = 1
 ) -> StudySets:
-    """Store the tables ``dev``, partitioned into train and test, and ``validation``.
+    """Store all sets in one pass, and no row twice, as partitions of the table ``ratings``.
 
+    ``part=dev`` holds ``split=train`` and ``split=test``, and ``part=validation`` the rest. Each can be read by itself.
     Lines without four fields, a user, a movie or a finite rating go to ``unusable``. The stored sets are read back
     and checked; the findings go to ``checks``, and a failed check raises an error.
     """
@@ -66,8 +67,9 @@ def prepare_study_sets(
     labelled = listings.by("listing_no").select("title", "genres").join_to(three_way_split(rows, share, seed))
     labelled = labelled.select(*RATING_COLUMNS, "title", "genres", "drawn_first", "drawn_second", "split")
 
-    tables = {table: labelled.where(F.col("split") == name).drop("split") for name, table in _SET_TABLES.items()}
-    output.write_all({**tables, "unusable": parsed.where(~is_usable())})
+    part = F.when(F.col("split") == "validation", "validation").otherwise("dev")
+    partitioned = labelled.withColumn("part", part).write.partitionBy("part", "split")
+    output.publish({"ratings": partitioned.parquet, "unusable": parsed.where(~is_usable()).write.parquet})
     sets = StudySets.open(output)
     verify_sets(rows, sets, output)
     return sets

@@ -69,11 +69,18 @@ def test_copies_and_all_other_rows_have_equal_chances(spark):
 
 
 def test_a_large_group_of_copies_is_numbered_without_gaps(spark):
-    numbered = number_copies(spark.range(50_003).select((F.col("id") < 3).alias("is_rare")), key="is_rare")
+    numbered = number_copies(spark.range(50_003).select((F.col("id") < 3).alias("is_rare")))
     summary = numbered.groupBy("is_rare").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
     assert_same_rows(summary, [(True, 3, 3, 2), (False, 50_000, 50_000, 49_999)])
 
 
+def test_negative_zero_keeps_its_sign_however_many_copies_it_has(table):
+    rows = [(1, 1, -0.0, 0)] * 1500 + [(1, 1, 0.0, 0)] * 1500 + [(2, 1, -0.0, 0), (2, 1, 0.0, 0), (2, 2, -1.0, 0)]
+    for split in (stratified_holdout, three_way_split):
+        result = rows_of(split(table(rows)))
+        assert Counter(repr(row[:4]) for row in result) == Counter(map(repr, rows))
+
+
 def test_ordinary_copies_are_numbered_like_hot_ones(table):
     rows = odd_ratings(3000, 1) * 2
     expected = [(*row, copy_no) for row, copies in Counter(rows).items() for copy_no in range(copies)]
