@@ -5,26 +5,36 @@ are a sum over its ratings, so tasks add up their own share first and only those
 account with a third of all ratings thus costs its solving task no more than any other, and ids may have 64 bits.
 MLlib's ``ALS`` offers neither: it moves all ratings of an id into one task, under a 32-bit key.
 
-The L2 penalty pulls factors towards a common point whose product with itself is the mean rating, not towards
-zero. An id with few ratings is therefore predicted near the average, where a pull to zero predicts it too low.
+The L2 penalty pulls factors of users and of movies towards two points whose product is the mean rating, not
+towards zero. An id with few ratings is thus predicted near the average, where a pull to zero predicts it too low.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.factors.model import MAX_MATRIX_BYTES, FactorModel, broadcast_matrix
 from starcast.factors.tasks.batches import EQUATION_SCHEMA, FACTOR_SCHEMA
-from starcast.factors.tasks.blocks import BLOCK_SCHEMA, movie_equations, pack_blocks, user_factors
-from starcast.factors.tasks.least_squares import Ridge, pair_equations, solve_equations
+from starcast.factors.tasks.blocks import (
+    BLOCK_SCHEMA,
+    Work,
+    movie_shares,
+    pack_blocks,
+    user_factors,
+    with_all_movies,
+    with_own_movies,
+)
+from starcast.factors.tasks.least_squares import Ridge
+from starcast.factors.tasks.shares import Shares
 from starcast.models.effects import TrainingSet
 from starcast.operators.frames import union_all
 from starcast.operators.gathered import Gathered
@@ -40,9 +50,15 @@ SEED = 123
 _INITIAL_SPREAD = 0.15
 _MIN_TASKS = 4
 
-# A block takes about 30 MB, and a task packs about two of them.
+# A block takes about 40 MB, and a task packs up to eight of them.
 _BLOCK_PAIRS = 1_000_000
-_TASK_ROWS = 1_900_000
+_TASK_ROWS = 7_900_000
+
+# The most factors that are sent to one block when the catalogue's don't fit in a task.
+_BLOCK_FACTORS = 32 << 20
+
+# Up to this size of rating, shares travel in single precision: its rounding is then far below the penalty.
+_MODERATE_RATING = 1_000
 
 
 @dataclass(frozen=True)
@@ -79,28 +95,32 @@ def fit_side_by_side(
     """Learn several models in the same passes over the data, and keep them after each number of passes in ``stops``.
 
     The result holds their factors side by side in one array: for each stop in rising order, for each setting.
+    Factors are always finite: ratings so large that doubles overflow on them raise an ``OverflowError``.
     """
     if min(stops) < 1:
         raise ValueError("a factor model needs at least one pass")
     width = sum(setting.n_factors for setting in settings)
     ridges = centred_ridges(settings, training.mu)
+    number_type = np.float32 if training.largest <= _MODERATE_RATING else np.float64
+    shares = Shares([ridge.of_side("movie_id") for ridge in ridges], number_type)
     fits_in_tasks = training.movies.n_rows * width * len(stops) * 8 <= max_matrix_bytes
-    with _passes_over_blocks(training, ridges) if fits_in_tasks else _passes_by_joins(training) as passes:
-        movies = training.movies.table.select("movie_id", starting_factors("movie_id", ridges, seed))
+    with ExitStack() as resources:
+        passes = (_BroadcastPasses if fits_in_tasks else _RoutedPasses)(training, ridges, resources)
+        movies = training.movies.table.select("movie_id", starting_factors("movie_id", shares.ridges, seed))
         kept = []
         for done in range(1, max(stops) + 1):
-            movies = passes.refit_movies(movies, ridges)
+            movies = _solve(passes.movie_shares(movies, ridges, shares), "movie_id", shares)
             if done in stops:
                 movies = checkpoint(movies)
                 kept.append(movies)
-        movies = Lookup.of(reduce(_side_by_side, kept), "movie_id")
+        movies = _finite_factors(reduce(_side_by_side, kept), "movie_id")
         users = passes.fit_users(movies.table, centred_ridges([*settings] * len(kept), training.mu))
-        return FactorModel(training.mu, width * len(kept), Lookup.of(users, "user_id"), movies)
+        return FactorModel(training.mu, width * len(kept), _finite_factors(users, "user_id"), movies)
 
 
 def centred_ridges(settings: Sequence[FactorSettings], mu: float | None) -> list[Ridge]:
-    """The regressions of models that lie side by side, centred so that ids without evidence predict ``mu``."""
-    centre = math.sqrt(max(mu or 0.0, 0.0))
+    """The users' regressions of models that lie side by side, centred so that ids without evidence predict ``mu``."""
+    centre = math.copysign(math.sqrt(abs(mu)), mu) if mu else 0.0
     starts = accumulate((setting.n_factors for setting in settings), initial=0)
     return [Ridge(start, each.n_factors, each.penalty, each.prior, centre) for start, each in zip(starts, settings)]
 
@@ -123,9 +143,9 @@ def solve_factors(
 
     Pairs whose partner has no factors are left out. ``earlier`` adds equations that stand for further ratings.
     """
-    rows = partners.select("factors").join_to(pairs, "inner").select(F.col(key).alias("id"), "n", "total", "factors")
-    equations = rows.mapInArrow(partial(pair_equations, ridges=ridges), EQUATION_SCHEMA)
-    return _solve(equations if earlier is None else equations.union(earlier), key, ridges)
+    shares = Shares([ridge.of_side(key) for ridge in ridges])
+    equations = _pair_shares(pairs, key, partners, shares)
+    return _solve(equations if earlier is None else equations.union(earlier), key, shares)
 
 
 def fit_new_users(model: FactorModel, ratings: DataFrame, penalty: float = 0.1) -> DataFrame:
@@ -138,10 +158,22 @@ def fit_new_users(model: FactorModel, ratings: DataFrame, penalty: float = 0.1)
     return solve_factors(pairs, "user_id", model.movies, [Ridge(0, model.n_factors, penalty)])
 
 
-def _solve(equations: DataFrame, key: str, ridges: Sequence[Ridge]) -> DataFrame:
+def _pair_shares(pairs: DataFrame, key: str, partners: Lookup, shares: Shares) -> DataFrame:
+    rows = partners.select("factors").join_to(pairs, "inner").select(F.col(key).alias("id"), "n", "total", "factors")
+    return rows.mapInArrow(shares.of_pairs, EQUATION_SCHEMA)
+
+
+def _solve(equations: DataFrame, key: str, shares: Shares) -> DataFrame:
     by_id = equations.repartition("id").sortWithinPartitions("id")
-    solved = by_id.mapInArrow(partial(solve_equations, ridges=ridges), FACTOR_SCHEMA)
-    return solved.withColumnRenamed("id", key)
+    return by_id.mapInArrow(shares.solve, FACTOR_SCHEMA).withColumnRenamed("id", key)
+
+
+def _finite_factors(table: DataFrame, key: str) -> Lookup:
+    # NaN is the greatest of all numbers to Spark.
+    lookup = Lookup.of(table, key, largest=F.max(F.greatest(F.array_max("factors"), -F.array_min("factors"))))
+    if not math.isfinite(lookup.measures.largest or 0.0):
+        raise OverflowError("some ratings are too large for a factor model in double precision")
+    return lookup
 
 
 def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -149,67 +181,84 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.select("movie_id", "n", F.concat("factors", "later").alias("factors"))
 
 
-class _BlockPasses:
+def _pairs_by_user(training: TrainingSet, ridges: Sequence[Ridge]) -> Gathered:
+    # A task sends a share for each movie, as large as the factors of k / 2 users, so it should hold more ratings.
+    worthwhile = 1 + 2 * training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
+    needed = max(worthwhile, math.ceil(training.n_rows / _TASK_ROWS), _MIN_TASKS)
+    n_tasks = min(needed, task_count(training.spark, training.n_rows, _TASK_ROWS))
+    return Gathered(training.rows, "user_id", merge=pair_totals, n_tasks=n_tasks)
+
+
+def _blocks_of(pairs: DataFrame, block_pairs: int) -> DataFrame:
+    return pairs.sortWithinPartitions("user_id").mapInArrow(partial(pack_blocks, block_pairs=block_pairs), BLOCK_SCHEMA)
+
+
+class _BroadcastPasses:
     """Passes for a catalogue whose factors fit in every task.
 
     The ratings stay in blocks of whole users. A task solves its users on the spot, so neither ratings nor user
     factors move from pass to pass. With repeats merged, no user has more pairs than there are movies.
     """
 
-    def __init__(self, blocks: DataFrame):
-        self._blocks = blocks
+    def __init__(self, training: TrainingSet, ridges: Sequence[Ridge], resources: ExitStack):
+        pairs = _pairs_by_user(training, ridges)
+        parts = [pairs.ordinary] if pairs.hot is None else [pairs.ordinary, pairs.hot.repartition("user_id")]
+        self._blocks = resources.enter_context(cached(union_all(_blocks_of(part, _BLOCK_PAIRS) for part in parts)))
         self._matrix = None
+        resources.callback(self._release_matrix)
 
-    def refit_movies(self, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
-        equations = self._over_blocks(movie_equations, EQUATION_SCHEMA, movies, ridges)
-        return _solve(equations, "movie_id", ridges)
+    def movie_shares(self, movies: DataFrame, ridges: Sequence[Ridge], shares: Shares) -> DataFrame:
+        return self._over_blocks(partial(movie_shares, ridges=ridges, shares=shares), EQUATION_SCHEMA, movies)
 
     def fit_users(self, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
-        users = self._over_blocks(user_factors, FACTOR_SCHEMA, movies, ridges)
+        users = self._over_blocks(partial(user_factors, ridges=ridges), FACTOR_SCHEMA, movies)
         return users.withColumnRenamed("id", "user_id")
 
-    def release_matrix(self) -> None:
-        if self._matrix is not None:
-            self._matrix.destroy()
-
-    def _over_blocks(self, task: Callable, schema: str, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
+    def _over_blocks(self, work: Work, schema: str, movies: DataFrame) -> DataFrame:
         matrix = broadcast_matrix(movies)
-        self.release_matrix()
+        self._release_matrix()
         self._matrix = matrix
-        return self._blocks.mapInArrow(partial(task, movies=matrix, ridges=ridges), schema)
+        return self._blocks.select("block").mapInArrow(partial(with_all_movies, movies=matrix, work=work), schema)
 
-
-@contextmanager
-def _passes_over_blocks(training: TrainingSet, ridges: Sequence[Ridge]) -> Iterator[_BlockPasses]:
-    # A task sends equations for each movie, as large as the factors of k / 2 users, so it should hold more ratings.
-    worthwhile = 1 + 2 * training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
-    n_tasks = min(max(worthwhile, _MIN_TASKS), task_count(training.spark, training.n_rows, _TASK_ROWS))
-    pairs = Gathered(training.rows, "user_id", merge=pair_totals, n_tasks=n_tasks)
-    parts = [pairs.ordinary] if pairs.hot is None else [pairs.ordinary, pairs.hot.repartition("user_id")]
-    pack = partial(pack_blocks, block_pairs=_BLOCK_PAIRS)
-    packed = (part.sortWithinPartitions("user_id").mapInArrow(pack, BLOCK_SCHEMA) for part in parts)
-    with cached(union_all(packed)) as blocks:
-        passes = _BlockPasses(blocks)
-        try:
-            yield passes
-        finally:
-            passes.release_matrix()
+    def _release_matrix(self) -> None:
+        if self._matrix is not None:
+            self._matrix.destroy()
 
 
-class _JoinPasses:
-    """Passes for a catalogue of any size: each half joins the pairs to the other side's checkpointed factors."""
+class _RoutedPasses:
+    """Passes for a catalogue of any size: the same blocks stay in place, and each is sent its own movies' factors.
 
-    def __init__(self, pairs: DataFrame):
-        self._pairs = pairs
+    A hot user may have rated more movies than a block can take, so hot users' pairs are joined to the factors instead.
+    """
 
-    def refit_movies(self, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
-        return solve_factors(self._pairs, "movie_id", Lookup.of(self.fit_users(movies, ridges), "user_id"), ridges)
+    def __init__(self, training: TrainingSet, ridges: Sequence[Ridge], resources: ExitStack):
+        pairs = _pairs_by_user(training, ridges)
+        block_pairs = min(_BLOCK_PAIRS, _BLOCK_FACTORS // sum(ridge.size for ridge in ridges))
+        n_tasks = task_count(training.spark, training.n_rows, block_pairs)
+        blocks = _blocks_of(pairs.ordinary, block_pairs).repartition(n_tasks, "first_user")
+        self._blocks = resources.enter_context(cached(blocks))
+        routes = blocks.select(F.col("first_user").alias("wanted_by"), F.explode("movie_ids").alias("movie_id"))
+        self._routes = resources.enter_context(cached(routes.repartition(n_tasks, "movie_id")))
+        self._hot = None if pairs.hot is None else resources.enter_context(cached(pairs.hot))
+        self._n_tasks = n_tasks
+
+    def movie_shares(self, movies: DataFrame, ridges: Sequence[Ridge], shares: Shares) -> DataFrame:
+        movies = checkpoint(movies)
+        ordinary = self._over_blocks(partial(movie_shares, ridges=ridges, shares=shares), EQUATION_SCHEMA, movies)
+        if self._hot is None:
+            return ordinary
+        hot_users = Lookup.of(self._hot_users(movies, ridges), "user_id")
+        return ordinary.union(_pair_shares(self._hot, "movie_id", hot_users, shares))
 
     def fit_users(self, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
-        return solve_factors(self._pairs, "user_id", Lookup.of(movies, "movie_id"), ridges)
+        users = self._over_blocks(partial(user_factors, ridges=ridges), FACTOR_SCHEMA, movies)
+        users = users.withColumnRenamed("id", "user_id")
+        return users if self._hot is None else users.union(self._hot_users(movies, ridges))
 
+    def _hot_users(self, movies: DataFrame, ridges: Sequence[Ridge]) -> DataFrame:
+        return solve_factors(self._hot, "user_id", Lookup.of_stored(movies, "movie_id"), ridges)
 
-@contextmanager
-def _passes_by_joins(training: TrainingSet) -> Iterator[_JoinPasses]:
-    with cached(pair_totals(training.rows)) as pairs:
-        yield _JoinPasses(pairs)
+    def _over_blocks(self, work: Work, schema: str, movies: DataFrame) -> DataFrame:
+        sent = self._routes.join(movies.select("movie_id", "factors"), "movie_id").repartition(self._n_tasks, "wanted_by")
+        together = self._blocks.select("first_user", "block").groupBy("first_user").cogroup(sent.groupBy("wanted_by"))
+        return together.applyInArrow(lambda blocks, factors: with_own_movies(blocks, factors, work), schema)

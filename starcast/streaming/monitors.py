@@ -14,11 +14,11 @@ from starcast.functions.times import SECONDS_PER_DAY, utc_date
 from starcast.models.effects import EffectsModel, TrainingSet
 from starcast.models.evaluation import error, with_verdict
 from starcast.operators.interactions import ACTIVE_USER_RATINGS
-from starcast.operators.lookup import Lookup
 from starcast.storage import Folder
 from starcast.streaming.runner import for_each_batch, keep_current, once_each
 from starcast.streaming.upserts import UpsertTable
 
+_STARTING_SCHEMA = "user_id bigint, n_before bigint, total_before double"
 _NEWLY_ACTIVE_SCHEMA = "user_id bigint, n_before bigint, n bigint, mean_rating double"
 _ERROR_SCHEMA = "day_received date, n bigint, n_unseen bigint, squared_errors double"
 
@@ -49,14 +49,13 @@ def follow_new_active_users(
     Only the first run reads ``ratings``, to store how many each user starts with.
     """
     is_counted = F.isnotnull("user_id") & has_rating()
-    starts = output.write_once("starting_totals", _user_totals(ratings.where(is_counted), "before"))
+    starts = UpsertTable(output / "starting_totals", _STARTING_SCHEMA, ["user_id"], ["n_before"])
+    starts.create(_user_totals(ratings.where(is_counted), "before"))
     table = UpsertTable(output / "newly_active", _NEWLY_ACTIVE_SCHEMA, ["user_id"], ["n"])
     table.create()
 
     def record(changed: DataFrame, batch_no: int) -> None:
-        touched = Lookup.of_stored(changed.select("user_id"), "user_id")
-        before = touched.join_to(starts, "left_semi")
-        users = changed.join(before, "user_id", "left").fillna(0, ["n_before", "total_before"])
+        users = changed.join(starts.look_up(changed), "user_id", "left").fillna(0, ["n_before", "total_before"])
         n = F.col("n_before") + F.col("n_events")
         mean = (F.col("total_before") + F.col("total_events")) / n
         lifted = users.where((F.col("n_before") < min_ratings) & (n >= min_ratings))

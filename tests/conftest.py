@@ -13,12 +13,13 @@ from tests.support import NO_BROADCAST, data_folder, session_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session outside UTC, since no result may depend on the time zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.factors import matching, tuning
 from starcast.factors import training as learning
 from starcast.factors.model import FactorModel, broadcast_matrix
+from starcast.factors.tasks.blocks import movie_shares, pack_blocks, with_all_movies
+from starcast.factors.tasks.least_squares import Ridge
+from starcast.factors.tasks.shares import Shares
 from starcast.factors.training import FactorSettings, fit_factors, fit_new_users, fit_side_by_side
 from starcast.models.effects import TrainingSet
 from starcast.models.evaluation import score, scored_rows
@@ -140,16 +146,38 @@ def test_no_ratings_give_an_empty_model(table):
     assert model.factors_by_side().count() == 0
     assert matching.recommend(model, table([])).count() == matching.similar_movies(model).count() == 0
     assert_same_rows(model.predict(table([(1, 1, 3.0, 0)])), [(1, 1, 3.0, 0, None, True)])
-    trials = tuning.cross_validate(table([]), tuning.FactorSearch(trial_passes=1))
+    trials = tuning.cross_validate(table([]), tuning.FactorSearch(n_folds=2, trial_passes=1))
     assert tuning.best_settings(trials) == tuning.SETTINGS_GRID[0]
 
 
-@pytest.mark.parametrize("absurd", [1e9, -1e9, 1e15])
+@pytest.mark.parametrize("absurd", [999.0, 1e9, -1e9, 1e15, 1e25, -1e100])
 def test_an_absurd_rating_leaves_the_factors_finite(table, absurd):
     model = fit_factors(TrainingSet(table([*ODD_ROWS, (1, 5, absurd, 0), (-77, -77, absurd, 0)])), passes=5)
     assert np.isfinite([factors for *_, factors in rows_of(model.factors_by_side())]).all()
 
 
+def test_a_rating_that_doubles_cannot_fit_is_an_error(table):
+    with pytest.raises(OverflowError):
+        fit_factors(TrainingSet(table([*ODD_ROWS, (1, 5, 1e300, 0)])), passes=1)
+
+
+def test_a_task_with_many_blocks_sends_one_share_per_movie():
+    random, ridges = np.random.default_rng(0), [Ridge(0, 8, 0.1, 1.0, 2.0)]
+    users, movies = np.unique([random.integers(200, size=2000), random.zipf(1.3, 2000) % 500], axis=1)
+    pairs = pa.table({"user_id": users, "movie_id": movies, "n": np.ones_like(users), "total": random.random(len(users))})
+    matrix, shares = SimpleNamespace(value=(np.arange(500), random.normal(size=(500, 8)))), Shares(ridges)
+
+    def sent(block_pairs: int) -> pa.RecordBatch:
+        blocks = pack_blocks(pairs.to_batches(50), block_pairs)
+        made = with_all_movies(blocks, matrix, partial(movie_shares, ridges=ridges, shares=shares))
+        return pa.concat_batches(list(made)).sort_by("id")
+
+    many, one = sent(100), sent(10**6)
+    assert many["id"].to_pylist() == np.unique(movies).tolist()
+    assert many["equations"].nbytes < 0.6 * len(many) * shares.summed_size * 8
+    assert_same_rows(*(rows_of(pa.Table.from_batches(shares.solve([each]))) for each in (many, one)))
+
+
 def test_losing_the_cached_blocks_between_passes_leaves_the_model_alone(spark, training, model, monkeypatch):
     def after_a_loss(movies):
         for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():

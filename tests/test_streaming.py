@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,7 +22,7 @@ from starcast.streaming.factor_updates import follow_factors
 from starcast.streaming.ingest import ingest_arriving_files, merge_feed
 from starcast.streaming.upserts import UpsertTable
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, factors_of, rows_of, write_lines
+from tests.support import assert_matches_sql, assert_same_rows, factors_of, plan_of, rows_of, write_lines
 
 
 def deliver(data_dir: Path, events: list[tuple]) -> None:
@@ -44,12 +46,12 @@ def fail_after(monkeypatch, method: str) -> None:
 @pytest.mark.parametrize(
     "query, statement, failing_steps",
     [
-        (feed.merge_rating_feed, feed.MERGE_RATING_FEED_SQL, ["write", "mark_finished"]),
-        (feed.stream_movie_stats, feed.STREAM_MOVIE_STATS_SQL, ["write"]),
-        (feed.stream_daily_volume, feed.STREAM_DAILY_VOLUME_SQL, ["write"]),
-        (feed.stream_new_active_users, feed.STREAM_NEW_ACTIVE_USERS_SQL, ["write", "mark_finished"]),
-        (feed.stream_prediction_error, feed.STREAM_PREDICTION_ERROR_SQL, ["write", "mark_finished"]),
-        (feed.refresh_movie_effects, feed.REFRESH_MOVIE_EFFECTS_SQL, ["write", "mark_finished"]),
+        (feed.merge_rating_feed, feed.MERGE_RATING_FEED_SQL, ["publish", "mark_finished"]),
+        (feed.stream_movie_stats, feed.STREAM_MOVIE_STATS_SQL, ["publish"]),
+        (feed.stream_daily_volume, feed.STREAM_DAILY_VOLUME_SQL, ["publish"]),
+        (feed.stream_new_active_users, feed.STREAM_NEW_ACTIVE_USERS_SQL, ["publish", "mark_finished"]),
+        (feed.stream_prediction_error, feed.STREAM_PREDICTION_ERROR_SQL, ["publish", "mark_finished"]),
+        (feed.refresh_movie_effects, feed.REFRESH_MOVIE_EFFECTS_SQL, ["publish", "mark_finished"]),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -105,6 +107,32 @@ def test_upserts_are_the_same_with_and_without_compaction(table, output, compact
     assert sorted(output.finished_numbers("snapshot-")) == snapshots
 
 
+@pytest.fixture
+def upserted(spark, output):
+    """5,000 keys, of which every hundredth has changed since the snapshot."""
+    stored = UpsertTable(output, "key bigint, version int", ["key"], ["version"], compact_at=100)
+    stored.create(spark.range(5000).selectExpr("id AS key", "1 AS version"))
+    stored.upsert(spark.range(0, 5100, 100).selectExpr("id AS key", "2 AS version"), 0)
+    return stored
+
+
+def test_reading_an_upserted_table_shuffles_only_its_changes(spark, upserted, each_join_route):
+    rows = upserted.read()
+    assert_same_rows(rows, [(key, 1 + (key % 100 == 0)) for key in range(5001)])
+    join_to_snapshot = re.search("SortMergeJoin.*?FileScan [^\n]*", plan_of(rows), re.DOTALL)[0]
+    assert "Bucketed: true" in join_to_snapshot and "Exchange" not in join_to_snapshot
+    assert not spark.catalog.listTables()
+
+
+def test_looking_a_key_up_opens_only_the_files_of_its_bucket(table, output, upserted):
+    files = list(Path(output.path).glob("*/*.parquet"))
+    others = [file for file in files if 700 not in pq.read_table(file)["key"].to_pylist()]
+    assert len(others) == len(files) - 2 > 8
+    for file in others:
+        file.write_text("deliberately corrupted for this test")
+    assert_same_rows(upserted.look_up(table([(700,)], "key int")), [(700, 2)])
+
+
 def test_each_line_of_arriving_files_is_stored_once(tmp_path, output):
     incoming = tmp_path / "incoming"
     incoming.mkdir()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.factors.tuning import QUICK_SEARCH
 from starcast.models.evaluation import score
 from starcast.plans import study
 from starcast.plans.ingest import ingest_archive
@@ -30,7 +32,7 @@ def archive(tmp_path_factory):
 @pytest.fixture(scope="module")
 def finished(spark, archive, tmp_path_factory):
     folder = Folder(spark, str(tmp_path_factory.mktemp("study")))
-    study.run_study(*archive, folder)
+    study.run_study(*archive, folder, QUICK_SEARCH)
     return folder
 
 
@@ -42,7 +44,7 @@ def test_the_sets_split_exactly_the_usable_rows_of_the_archive(archive, finished
     sets, ingested = StudySets.open(finished / "sets"), ingest_archive(*archive, output)
     assert_same_rows(sets.labelled().select(*ingested.columns), usable(rows_of(ingested)))
     assert_valid_split(sets.labelled().collect())
-    assert_same_rows((finished / "sets").read("dev").drop("split"), sets.dev)
+    assert_same_rows((finished / "sets").read("ratings/part=dev").drop("split"), sets.dev)
     unusable = (finished / "sets").read("unusable")
     assert_same_rows(unusable.select("bad_line").dropna(), output.read("bad_lines"))
     assert unusable.where("bad_line IS NULL").count() > 0 and not usable(rows_of(unusable))
@@ -89,16 +91,32 @@ def test_a_stopped_study_resumes_to_the_same_results(archive, finished, output):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(study, "_validate_effects_model", fail_halfway)
-        study.run_study(*archive, output)
+        study.run_study(*archive, output, QUICK_SEARCH)
     done = {name: files_in(output / name) for name in ("sets", "exploration", "comparison", "final_factorization")}
 
-    assert_same_rows(study.run_study(*archive, output), finished.read("results"))
+    assert_same_rows(study.run_study(*archive, output, QUICK_SEARCH), finished.read("results"))
     assert all(files and files == files_in(output / name) for name, files in done.items())
 
 
 def test_a_study_of_other_files_is_not_resumed(archive, finished):
     with pytest.raises(ValueError, match="another output folder"):
-        study.run_study(*reversed(archive), finished)
+        study.run_study(*reversed(archive), finished, QUICK_SEARCH)
+
+
+def test_a_study_is_not_resumed_over_changed_files_or_with_another_seed(tmp_path, output, monkeypatch):
+    def stop(*_, **__):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(study, "prepare_study_sets", stop)
+    files = write_lines(tmp_path / "ratings.dat", ["1::2::3::4"]), write_lines(tmp_path / "movies.dat", ["2::A::B"])
+    for _ in range(2):
+        with pytest.raises(OSError, match="made-up"):
+            study.run_study(*files, output)
+    with pytest.raises(ValueError, match="seed"):
+        study.run_study(*files, output, seed=2)
+    os.utime(write_lines(tmp_path / "ratings.dat", ["1::2::5::4"]), (1, 1))
+    with pytest.raises(ValueError, match="ratings.dat"):
+        study.run_study(*files, output)
 
 
 def test_the_report_holds_what_the_single_queries_return(spark, odd_dir, output):
