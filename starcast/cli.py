@@ -8,11 +8,16 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import queries
+from starcast.factors import tuning
+from starcast.factors.model import FactorModel
+from starcast.operators.sampling import HOLDOUT_SHARE
 from starcast.plans.ingest import ingest_archive
+from starcast.plans.promotion import ModelRegistry
 from starcast.plans.study import run_study
 from starcast.plans.study_sets import prepare_study_sets
 from starcast.session import build_session
@@ -58,19 +63,30 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", help="<topic>.<name>, as listed")
     query.add_argument("data_dir", help="the folder of Parquet tables")
     query.add_argument("--output", help="the folder for the query's tables, or else for its result")
+    _add_search_options(query, tuning.QUICK_SEARCH)
     query.set_defaults(run=_run_query)
 
     archive_jobs = {
-        "ingest": (ingest_archive, "load an archive into a table"),
-        "split": (lambda *inputs: prepare_study_sets(*inputs).labelled(), "store an archive as study sets"),
-        "study": (run_study, "run the whole study on an archive, or resume it"),
+        "ingest": (_run_ingest, "load an archive into a table"),
+        "split": (_run_split, "store an archive as study sets"),
+        "study": (_run_study, "run the whole study on an archive, or resume it"),
     }
     for name, (job, summary) in archive_jobs.items():
         command = commands.add_parser(name, help=summary)
         command.add_argument("ratings", help="the file, or folder of files, of rating lines")
         command.add_argument("movies", help="the file, or folder of files, of movie lines")
         command.add_argument("output", help="the folder for the job's tables")
-        command.set_defaults(run=_run_archive_job, job=job)
+        command.set_defaults(run=job)
+    for command in (commands.choices["split"], commands.choices["study"]):
+        command.add_argument("--share", type=Fraction, default=HOLDOUT_SHARE, help="the share that each draw holds out")
+        command.add_argument("--seed", type=int, default=1, help="the seed of the draws")
+    _add_search_options(commands.choices["study"], tuning.FactorSearch())
+
+    score = commands.add_parser("score", help="predict ratings from a stored factor model, without training")
+    score.add_argument("model", help="the folder of a stored model, or of releases, whose live model is then used")
+    score.add_argument("requests", help="a Parquet table with user_id and movie_id")
+    score.add_argument("output", help="the folder for the table of predictions")
+    score.set_defaults(run=_run_score)
 
     follow = commands.add_parser("ingest-new", help="load the rating files that have arrived since the last run")
     follow.add_argument("incoming", help="the folder in which the files arrive")
@@ -79,13 +95,47 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_archive_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return options.job(options.ratings, options.movies, Folder(spark, options.output))
+def _add_search_options(command: argparse.ArgumentParser, default: tuning.FactorSearch) -> None:
+    priors = sorted({settings.prior for settings in default.grid})
+    search = command.add_argument_group("tuning the factor model")
+    search.add_argument("--factors", type=int, nargs="+", default=tuning.SIZES, help="the numbers of factors to try")
+    search.add_argument("--penalties", type=float, nargs="+", default=tuning.PENALTIES, help="the penalties per rating")
+    search.add_argument("--priors", type=float, nargs="+", default=priors, help="the penalties per user or movie")
+    search.add_argument("--folds", type=int, default=default.n_folds, help="the folds of the cross-validation")
+    search.add_argument("--trial-passes", type=int, default=default.trial_passes, help="the passes of each trial")
+    search.add_argument("--passes", type=int, default=default.final_passes, help="the passes of the chosen setting")
+
+
+def _search(options: argparse.Namespace) -> tuning.FactorSearch:
+    grid = tuning.settings_grid(options.factors, options.penalties, options.priors)
+    return tuning.FactorSearch(grid, options.folds, options.trial_passes, options.passes)
+
+
+def _run_ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return ingest_archive(options.ratings, options.movies, Folder(spark, options.output))
+
+
+def _run_split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    output = Folder(spark, options.output)
+    return prepare_study_sets(options.ratings, options.movies, output, options.share, options.seed).labelled()
+
+
+def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    output = Folder(spark, options.output)
+    return run_study(options.ratings, options.movies, output, _search(options), options.share, options.seed)
+
+
+def _run_score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    folder = Folder(spark, options.model)
+    model = FactorModel.load(folder) if FactorModel.is_stored(folder) else ModelRegistry(folder).model()
+    return Folder(spark, options.output).write("predictions", model.predict(spark.read.parquet(options.requests)))
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = all_queries()[options.name]
-    if "output" in inspect.signature(query).parameters:
-        return query(spark, options.data_dir, options.output)
-    result = query(spark, options.data_dir)
-    return Folder(spark, options.output).write("result", result) if options.output else result
+    parameters = inspect.signature(query).parameters
+    offered = {"output": options.output, "search": _search(options)}
+    result = query(spark, options.data_dir, **{name: value for name, value in offered.items() if name in parameters})
+    if options.output and "output" not in parameters:
+        return Folder(spark, options.output).write("result", result)
+    return result

@@ -17,6 +17,7 @@ SCHEMAS = {
     "ratings": RATING_SCHEMA,
     "test_ratings": RATING_SCHEMA,
     "validation_ratings": RATING_SCHEMA,
+    "later_ratings": RATING_SCHEMA,
     "movies": MOVIE_SCHEMA,
     "rating_feed": FEED_SCHEMA,
     "score_requests": REQUEST_SCHEMA,

@@ -9,12 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starcast import cli
 from starcast.factors.model import FactorModel
+from starcast.factors.tuning import FactorSearch, settings_grid
 from starcast.models.evaluation import score
+from starcast.plans import promotion
 from starcast.queries import evaluation, feed
 from starcast.queries import factors as queries
 from starcast.sources.tables import read_table
-from tests.made_up import INF, NAN, odd_tables, ratings_with_tastes, write_tables
+from tests.made_up import INF, NAN, odd_ratings, odd_tables, ratings_with_tastes, write_tables
 from tests.support import assert_same_rows, data_folder, factors_of, rows_of, run_sql, solved_one_by_one, usable
 
 UNUSABLE = [(None, 0, 3.0, 0), (0, None, 3.0, 0), (0, 0, NAN, 0), (0, 0, INF, None)]
@@ -24,6 +27,8 @@ TABLES = {
     "test_ratings": ratings_with_tastes(800, 2) + UNUSABLE,
     "validation_ratings": ratings_with_tastes(900, 3) + UNUSABLE,
     "rating_feed": EVENTS + EVENTS[:500],
+    "later_ratings": ratings_with_tastes(700, 5) + UNUSABLE + [(-1, 0, 3.0, 0)],
+    "score_requests": [(number, *row[:2]) for number, row in enumerate(ratings_with_tastes(300, 6) * 2 + UNUSABLE)],
 }
 SPREAD = np.std([row[2] for row in usable(TABLES["ratings"])])
 
@@ -125,3 +130,53 @@ def test_the_default_model_beats_the_mean_by_a_fifth_on_generated_data(spark):
     predicted = queries.predict_test_ratings(spark, data_folder("sf0.01"))
     scored = predicted.where(~F.col("is_fallback")).dropna(subset="rating")
     assert score(scored).first().rmse < 0.8 * scored.agg(F.stddev_pop("rating")).first()[0]
+
+
+def test_requests_are_answered_from_a_stored_model_without_training(spark, data_dir, output, tmp_path):
+    users, movies = by_side(queries.train_factors(spark, data_dir, output.path))
+    mean, expected = np.mean([row[2] for row in usable(TABLES["ratings"])]), []
+    for request, user, movie in TABLES["score_requests"]:
+        sides = [side[id].tolist() if id in side else None for side, id in ((users, user), (movies, movie))]
+        expected.append((request, user, movie, *sides, mean if None in sides else np.dot(*sides), None in sides))
+    only_requests = write_tables(tmp_path, {"score_requests": TABLES["score_requests"]})
+    assert_same_rows(queries.score_requests(spark, only_requests, output.path), expected)
+
+    cli.main(["score", output.path, f"{only_requests}/score_requests.parquet", (output / "answers").path])
+    assert_same_rows((output / "answers").read("predictions"), [row[:3] + row[5:] for row in expected])
+
+
+def test_the_best_version_goes_live_and_stays_live_when_a_later_run_fails(spark, data_dir, output, monkeypatch):
+    search = FactorSearch(settings_grid([10]), n_folds=2, trial_passes=2, final_passes=8)
+    rows, registry = sorted(queries.refit_and_promote(spark, data_dir, output.path, search).collect()), promotion.ModelRegistry(output)
+    later, history = usable(TABLES["later_ratings"]), usable(TABLES["ratings"])
+    everything = history + usable(event[1:] for event in EVENTS)
+    for row, fitted in zip(rows, (history, everything, everything), strict=True):
+        users, movies = by_side(registry.model(row.version).factors_by_side())
+        products = [users[user] @ movies[movie] if user in users and movie in movies else NAN for user, movie, *_ in later]
+        errors = np.nan_to_num(products, nan=np.mean([each[2] for each in fitted])) - [each[2] for each in later]
+        assert row[2:6] == pytest.approx((len(fitted), len(later), np.isnan(products).sum(), np.mean(errors**2) ** 0.5))
+    (live,) = [row for row in rows if row.is_live]
+    assert live.rmse == min(row.rmse for row in rows) and rows[0].rmse == max(row.rmse for row in rows)
+
+    def fail(*_):
+        (output / "release-2").write("half", spark.range(1))
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(promotion, "TrainingSet", fail)
+    with pytest.raises(OSError, match="made-up"):
+        queries.refit_and_promote(spark, data_dir, output.path, search)
+    assert_same_rows(registry.model().factors_by_side(), registry.model(live.version).factors_by_side())
+
+
+def test_a_rating_beyond_single_precision_leaves_predictions_and_errors_finite(spark, tmp_path):
+    ratings = [*odd_ratings(3000, 1), (1, 5, 1e39, 0)]
+    folder = write_tables(tmp_path, {"ratings": ratings, "test_ratings": ratings[-300:]})
+    assert np.isfinite([row.prediction for row in queries.predict_test_ratings(spark, folder).collect()]).sum() == 300
+    assert np.isfinite([row.cv_rmse for row in queries.tune_factors(spark, folder).collect()]).sum() == 3
+
+
+def test_sparse_ratings_with_a_negative_mean_are_fitted_better_than_by_their_mean(spark, tmp_path):
+    ratings = [(user, movie, rating - 7, at) for user, movie, rating, at in ratings_with_tastes(300, 1)]
+    users, movies = by_side(queries.train_factors(spark, write_tables(tmp_path, {"ratings": ratings})))
+    errors = [rating - users[user] @ movies[movie] for user, movie, rating, _ in ratings]
+    assert np.mean(np.square(errors)) < np.var([row[2] for row in ratings])

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from starcast import cli
+from starcast import cli, storage
+from starcast.factors.training import FactorSettings
+from starcast.factors.tuning import FactorSearch
 from starcast.storage import SHARED_FOLDER_SETTING, Folder, shared_folder
 from tests.support import assert_same_rows, write_lines
 
@@ -45,6 +49,32 @@ def test_a_table_never_replaces_something_else(spark, tmp_path):
     assert (tmp_path / "ratings" / "input.dat").read_text() == "keep"
 
 
+def test_a_failed_rerun_leaves_all_earlier_tables_whole(spark, output):
+    output.write_all({"first": spark.range(10), "second": spark.range(3)})
+    failing = spark.range(100).selectExpr("if(id < 90, id, raise_error('made-up failure')) AS id")
+    with pytest.raises(Exception, match="made-up failure"):
+        output.write_all({"first": spark.range(1), "second": failing, "third": spark.range(1)})
+    assert [output.read(name).count() for name in ("first", "second")] == [10, 3]
+    assert not (output / "third").exists() and not list(Path(output.path, "_unfinished").glob("*/first"))
+
+
+def test_a_replaced_table_is_removed_only_by_the_run_that_wrote_it(spark, output, monkeypatch):
+    output.write("rows", spark.range(1))
+    monkeypatch.setattr(storage, "_this_run", "later")
+    output.write("rows", spark.range(2))
+    assert output.write("rows", spark.range(3)).count() == 3
+    assert [spark.read.parquet(str(kept)).count() for kept in Path(output.path, "_superseded").iterdir()] == [1]
+
+
+def test_the_command_line_passes_the_search_and_the_split_on(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(cli, "run_study", lambda *arguments: calls.append(arguments[3:]) or spark.range(0))
+    cli.main("study r m out".split())
+    cli.main("study r m out --folds 3 --factors 4 --penalties 0.2 --priors 1 --passes 7 --share 0.2 --seed 9".split())
+    assert calls[0] == (FactorSearch(n_folds=5), Fraction(1, 10), 1)
+    assert calls[1] == (FactorSearch((FactorSettings(4, 0.2, 1),), 3, final_passes=7), Fraction(1, 5), 9)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listing = capsys.readouterr().out.splitlines()
