@@ -55,7 +55,7 @@ class LanguageModel:
             return pa.concat_arrays([chain.label(texts[part]) for part in portions(sizes, limit)])
 
         found, names = F.col("language"), F.lit(list(self.languages))
-        lang = F.coalesce(names[found["label"]], F.lit(UNDETERMINED))
+        lang = F.coalesce(F.get(names, found["label"]), F.lit(UNDETERMINED))
         segments = F.transform(
             found["runs"],
             lambda run: F.struct(
