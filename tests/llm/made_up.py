@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Iterable
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 DOCS = "doc_id bigint, text string"
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -22,3 +27,15 @@ def prose(seed: int, count: int, *syllables: str) -> str:
     """Such words in sentences."""
     drawn = words(seed, count, *syllables)
     return " ".join(" ".join(drawn[start : start + 9]).capitalize() + "." for start in range(0, count, 9))
+
+
+def write_corpus(folder: Path, docs: Iterable[tuple], labels: Iterable[tuple] = ()) -> str:
+    """Write ``(doc_id, text)`` and ``(doc_id, quality, toxic)`` as a folder of tables; other columns read as null."""
+    tables = {
+        "documents": (docs, pa.schema({"doc_id": pa.int64(), "text": pa.string()})),
+        "labels": (labels, pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})),
+    }
+    for name, (rows, schema) in tables.items():
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
