@@ -36,7 +36,7 @@ def flat_map_batches(
     return frame.mapInArrow(lambda batches: (made for batch in batches for made in function(batch)), schema)
 
 
-def sum_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
     """The sum of an array that ``function`` makes of each batch: first per partition, and then in a few tasks."""
 
     def total(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

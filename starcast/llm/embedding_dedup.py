@@ -51,7 +51,8 @@ def near_duplicate_vectors(
 
     totals = found.groupBy(F.col("id").alias("original")).agg(F.sum("n_links").alias("n_links"))
     counted = Lookup.of(totals, "original").join_to(rows.select("id", "original", "n_copies"))
-    labelled = Components(found.select("id", "root").toDF("a", "b")).relabel(counted.withColumnRenamed("original", "component"))
+    components = Components(found.select("id", "root").toDF("a", "b"))
+    labelled = components.relabel(counted.withColumnRenamed("original", "component"))
     return labelled.select(
         F.col("id").alias("vec_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
@@ -75,7 +76,7 @@ def principal_axes(vectors: DataFrame, dimension: int, n_axes: int) -> np.ndarra
 def close_blocks(blocks: DataFrame, n_blocks: int, n_axes: int, epsilon: float) -> DataFrame:
     """The pairs ``i <= j`` of blocks whose bounding boxes are within ``epsilon``.
 
-    It starts from the whole sequence paired with itself. Each level splits the pairs that are left, and tests the parts.
+    It starts from the whole sequence paired with itself. Each level splits the remaining pairs and tests the parts.
     """
     axes = range(n_axes)
     points = blocks.select("block", F.explode("members.leading").alias("point"))

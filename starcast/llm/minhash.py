@@ -181,6 +181,6 @@ def _confirm(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame
     """Links between components, from the pairs whose full sets agree. A text moves once per pair of shelves."""
     width, threshold = rule.width, Fraction(rule.threshold).limit_denominator(10**6)
     pairs = checkpoint(pairs.withColumn("shelves", F.xxhash64("a.shelf", "b.shelf")))
-    needed = pairs.select(F.explode(F.array("a.id", "b.id")).alias("id"), F.col("shelves").alias("wanted_by")).distinct()
+    needed = pairs.select(F.explode(F.array("a.id", "b.id")), "shelves").toDF("id", "wanted_by").distinct()
     together = pairs.groupBy("shelves").cogroup(join_by_id(texts, needed, "id").groupBy("wanted_by"))
     return together.applyInArrow(lambda pairs, docs: confirm_pairs(pairs, docs, width, threshold), "a bigint, b bigint")

@@ -34,7 +34,8 @@ class GraphIndex:
         """
         vectors, dimension = checked_vectors(embeddings)
         squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-        blocks, n_shards = cut_blocks(vectors.where(F.isnotnull("vector")), [squared_length, "id"], shard_size, dimension)
+        usable = vectors.where(F.isnotnull("vector"))
+        blocks, n_shards = cut_blocks(usable, [squared_length, "id"], shard_size, dimension)
         # Building takes far longer than a shard's bytes suggest, so each gets a task.
         blocks = blocks.repartitionById(max(n_shards, 1), F.col("block").cast("int"))
         graph = batch_column(blocks, shape, "struct<edges:array<int>,entries:array<int>>", "members")

@@ -180,7 +180,8 @@ def personal_data(
         return span.withField("score", F.round(F.least(score, F.lit(1.0)), 2))
 
     def named(span: Column) -> Column:
-        return F.struct(kinds[span["rank"]].alias("kind"), *(span[name].alias(name) for name in ("start", "end", "score")))
+        kept = (span[name].alias(name) for name in ("start", "end", "score"))
+        return F.struct(kinds[span["rank"]].alias("kind"), *kept)
 
     def report(found: Column) -> Column:
         spans = with_excerpts(text, lambda excerpt: F.transform(found, lambda span: scored(span, excerpt)))

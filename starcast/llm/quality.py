@@ -112,7 +112,8 @@ def isotonic_fit(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[np.
 
 def _calibrate(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Spark reduces the examples to narrow bins of their score, of which the arc tangent leaves a bounded number."""
-    bins = scored.groupBy(F.floor(F.atan("score") * _CALIBRATION_BINS)).agg(F.avg("score"), F.avg("label"), F.count("*"))
+    number = F.floor(F.atan("score") * _CALIBRATION_BINS)
+    bins = scored.groupBy(number).agg(F.avg("score"), F.avg("label"), F.count("*"))
     _, scores, good_shares, counts = np.array(sorted(bins.collect())).T
     knots, probabilities = isotonic_fit(scores, good_shares, counts)
     return knots, probabilities.clip(0, 1)

@@ -63,7 +63,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     model = PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
     decoded = model.decode(model.encode(read_table(spark, data_dir, "documents")), output="decoded")
     round_trips = F.col("decoded").eqNullSafe(F.col("text"))
-    return decoded.select("doc_id", F.array_size("piece_ids").alias("n_pieces"), "piece_ids", round_trips.alias("round_trips"))
+    n_pieces = F.array_size("piece_ids")
+    return decoded.select("doc_id", n_pieces.alias("n_pieces"), "piece_ids", round_trips.alias("round_trips"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def preceding(values: Column, combine: Callable[[Column, Column], Column] = oper
         return F.flatten(F.zip_with(blocks, scan(totals, F.lit(0)), scan))
 
     def cut(whole: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(whole), F.lit(_BLOCK)), lambda at: F.slice(whole, at + 1, _BLOCK))
+        starts = F.sequence(F.lit(0), F.size(whole), F.lit(_BLOCK))
+        return F.transform(starts, lambda start: F.slice(whole, start + 1, _BLOCK))
 
     return bind(bind(values, cut), scan_blocks)
 
@@ -149,7 +150,8 @@ def replace_spans(text: Column, spans: Column, placeholder: Callable[[Column], C
 
 def describe_spans(spans: Column) -> Column:
     """Spans that have a ``kind`` as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def _without_nulls(values: Column) -> Column:

@@ -30,7 +30,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class WordFeatures:
-    """The hashed features of a vocabulary: n-grams by the letter that ends them, affixes and lexicon entries by word."""
+    """A vocabulary's hashed features: n-grams by the letter that ends them, affixes and lexicon entries by word."""
 
     of_letters: list[np.ndarray]
     of_words: list[np.ndarray]
@@ -92,11 +92,12 @@ class Chain:
         opens_run = run_starts(likeliest)
         opens_run[words.bounds[words.bounds < len(likeliest)]] = True
         firsts = np.flatnonzero(opens_run)
-        runs = [likeliest[firsts], words.starts[firsts], np.diff(firsts, append=len(likeliest))]
+        fields = [likeliest[firsts], words.starts[firsts], np.diff(firsts, append=len(likeliest))]
+        runs = pa.StructArray.from_arrays(fields, ["label", "start", "n_words"])
         columns = {
             "label": pa.array(shares.argmax(axis=0), pa.int32(), mask=words.counts == 0),
             "share": shares.max(axis=0).clip(0, 1),
-            "runs": as_lists(pa.StructArray.from_arrays(runs, ["label", "start", "n_words"]), firsts.searchsorted(words.bounds)),
+            "runs": as_lists(runs, firsts.searchsorted(words.bounds)),
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 

@@ -128,7 +128,7 @@ def beam_search(
 
 
 def search_shards(batch: pa.RecordBatch, k: int, width: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
-    """For each row of queries ``left`` and a shard ``right``, every query's ``k`` best ``(query_id, vec_id, score)``."""
+    """For each row of queries ``left`` and a shard ``right``, each query's ``k`` best ``(query_id, vec_id, score)``."""
     for queries, shard in zip(batch["left"], batch["right"]):
         nodes, entries = _Nodes(shard["members"].values), shard["entries"].values.to_numpy()
         edges = shard["edges"].values.to_numpy().reshape(len(nodes.points), -1)
@@ -154,7 +154,8 @@ class _Nodes:
 
     def __init__(self, members: pa.StructArray):
         ids, vectors = members.field("id").to_numpy(), as_matrix(members.field("vector"))
-        _, firsts, node_of = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+        as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+        _, firsts, node_of = np.unique(as_bytes, return_index=True, return_inverse=True)
         self.vectors = vectors[firsts]
         self.points = (self.vectors / np.abs(self.vectors).max()).astype(np.float32)
         self.ids, self.bounds = ids[np.lexsort((ids, node_of))], bounds_of(np.bincount(node_of))

@@ -88,7 +88,7 @@ class Sketcher:
 
 @dataclass(frozen=True)
 class SequentialTest:
-    """Compares signatures ``step`` bytes at a time, and drops a pair that has fewer matches than are ``needed`` by then."""
+    """Compares signatures ``step`` bytes at a time, and drops a pair with fewer matches than ``needed`` by then."""
 
     step: int
     needed: tuple[int, ...]
@@ -118,7 +118,7 @@ class SequentialTest:
             a, b = np.where(ids[a] < ids[b], [a, b], [b, a])
             yield pa.record_batch({"a": nodes.take(a), "b": nodes.take(b)})
 
-    def _survivors(self, left: pa.Array, right: pa.Array, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _survivors(self, left: pa.Array, right: pa.Array, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
         left, right = (from_binary(side)[0].reshape(-1, len(self.needed), self.step) for side in (left, right))
         matches = np.zeros(len(a), np.int32)
         for stage, needed in enumerate(self.needed):

@@ -80,7 +80,8 @@ class Words:
         encoded = as_binary(letters[is_letter], bounds_of(ends - starts)).dictionary_encode()
         bounds = np.searchsorted(starts, text_bounds)
         vocabulary = Vocabulary(*from_binary(encoded.dictionary, np.uint32))
-        return cls(vocabulary, encoded.indices.to_numpy(), starts - np.repeat(text_bounds[:-1], np.diff(bounds)), bounds)
+        places = starts - np.repeat(text_bounds[:-1], np.diff(bounds))
+        return cls(vocabulary, encoded.indices.to_numpy(), places, bounds)
 
     @property
     def counts(self) -> np.ndarray:

@@ -22,6 +22,7 @@ from starcast.storage import checkpoint
 
 THRESHOLD = 0.7
 
+_ENTRIES = "array<struct<column:bigint,value:double>>"
 _MIN_EVIDENCE = 5.0
 _MIN_LIFT = 0.4
 _KEPT_PER_STEP = 0.8
@@ -57,7 +58,12 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 12_000, max_terms: int = 10_000, seed: int = 0
+    docs: DataFrame,
+    confirmed: DataFrame,
+    prior: float,
+    max_examples: int = 12_000,
+    max_terms: int = 10_000,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Fit on unlabelled ``(doc_id, text)``, of which the ids in ``confirmed`` are known to be toxic.
 
@@ -75,9 +81,7 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
 
     terms = _telling_terms(sample, n_positive / n_unlabelled, prior, max_terms)
-    entries = batch_column(
-        sample, lambda texts: TermMatrix.of(texts, terms).to_arrow(), "array<struct<column:bigint,value:double>>", "text"
-    )
+    entries = batch_column(sample, lambda texts: TermMatrix.of(texts, terms).to_arrow(), _ENTRIES, "text")
     examples = sample.select("doc_id", "is_positive", entries.alias("entries")).toArrow()
     examples = examples.sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
     matrix = TermMatrix.from_arrow(examples["entries"].combine_chunks(), terms)

@@ -50,7 +50,7 @@ def cut_blocks(rows: DataFrame, order: Sequence[Column | str], size: int, dimens
 def attach_blocks(pairs: DataFrame, left: DataFrame, right: DataFrame, n_blocks: int) -> DataFrame:
     """Add to pairs ``(i, j)`` of block numbers the members of those blocks, as ``left`` and ``right``.
 
-    A block is copied in two steps, so that no task sends or receives it more than the square root of ``n_blocks`` times.
+    A block is copied in two steps, so that no task handles it more than about the square root of ``n_blocks`` times.
     """
     lane = max(math.isqrt(n_blocks), 1)
     halves = spread_join(pairs, left.toDF("i", "left"), "i", F.floor(F.col("j") / lane))

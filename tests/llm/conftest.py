@@ -21,4 +21,5 @@ def few_partitions(spark):
 @pytest.fixture
 def frame(table):
     """Makes a frame of documents, or other rows, with extra columns whose names clash."""
-    return lambda rows, schema=DOCS: table(rows, schema).coalesce(3).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("x")))
+    extra = dict.fromkeys(CLASHING_NAMES, F.lit("x"))
+    return lambda rows, schema=DOCS: table(rows, schema).coalesce(3).withColumns(extra)

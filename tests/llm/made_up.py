@@ -14,7 +14,7 @@ DOCS = "doc_id bigint, text string"
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
 ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "😀 ▁ ́", "a\x00b\r\nc\x0bd\xa0e"]
-UNUSABLE_VECTORS = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [1.0, math.nan, 0.0, 0.0], [-math.inf, 1.0, 0.0, 0.0], [1.0]]
+UNUSABLE_VECTORS = [None, [], [1.0], [0.0] * 4, *([1.0, odd, 0.0, 0.0] for odd in (None, math.nan, -math.inf))]
 
 
 def words(seed: int, count: int, syllables: str = "ka lo mi ne su ta ri po an el") -> list[str]:

@@ -11,7 +11,7 @@ from starcast.llm.credentials import scan_credentials
 from tests.llm.made_up import ODD_TEXTS, write_corpus
 from tests.support import plan_of, rows_of
 
-FRAGMENTS = [*"\"'  ::==\n😀ſ.z", "token", "PassWord", "api_key", "APIKEY", "ecret", "abc", "AKIA", "Z2Z2Z2Z2", "0123456789ab"]
+FRAGMENTS = [*"\"'  ::==\n😀ſ.z", *"token PassWord api_key APIKEY ecret abc AKIA Z2Z2Z2Z2 0123456789ab".split()]
 ACCESS_KEY, OPAQUE = "AKIA" + "MADEUP00" * 2, "madeUp0Secret" * 3
 KINDS = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -64,18 +64,21 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(frame):
 def test_the_interval_join_equals_comparing_all_pairs(frame):
     draw, text, parts, scope = random.Random(0), "", [], 0
     for _ in range(600):
-        part, gap = draw.choice(["user=ann", "host=db.example", "pwd=made-up"]), draw.choice([" ", " " * 30, " " * 41, "\n\n"])
+        part = draw.choice(["user=ann", "host=db.example", "pwd=made-up"])
+        gap = draw.choice([" ", " " * 30, " " * 41, "\n\n"])
         parts.append((len(text), len(text) + len(part), scope, part.startswith("pwd")))
         text, scope = text + part + gap, scope + (gap == "\n\n")
     partners = {
-        a[0]: [b[0] for b in parts if a[2] == b[2] and a[3] != b[3] and max(a[0] - b[1], b[0] - a[1]) <= 40] for a in parts
+        a[0]: [b[0] for b in parts if a[2] == b[2] and a[3] != b[3] and max(a[0] - b[1], b[0] - a[1]) <= 40]
+        for a in parts
     }
     findings = scan_credentials(frame([(1, text)]), reach=40).first().findings
     assert {each.start: each.partners for each in findings} == {start: own for start, own in partners.items() if own}
 
 
 def test_odd_long_and_repeated_rows_are_scanned_on_their_own(frame):
-    rows = [(1, ACCESS_KEY), (1, ACCESS_KEY), (1, " " * 30 + OPAQUE), (None, "f" * 500_000), (2, "user=ann pwd=made-up " * 10_000)]
+    rows = [(1, ACCESS_KEY), (1, ACCESS_KEY), (1, " " * 30 + OPAQUE)]
+    rows += [(None, "f" * 500_000), (2, "user=ann pwd=made-up " * 10_000)]
     found = scan_credentials(frame([*rows, (3, None)])).selectExpr("coalesce(doc_id, 0)", "size(findings)")
     assert sorted(rows_of(found)) == [(0, 1), (1, 0), (1, 1), (1, 1), (2, 20_000), (3, 0)]
     assert rows_of(scan_credentials(frame([]))) == []

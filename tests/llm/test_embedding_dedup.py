@@ -31,9 +31,11 @@ def test_groups_equal_brute_force_over_many_blocks_and_with_hot_groups(spark, fr
 
 def test_odd_vectors_and_cosines_at_the_threshold(frame):
     # 1 and 2 have a cosine of exactly 0.9, and 3 misses it by a billionth. The squares of 4 and 5 are not doubles.
-    sound = [[3.0, 1.0, 0.0, 0.0], [3.0, 0.0, 1.0, 0.0], [3.0, 0.0, 0.0, 1.00000001], [0.0, 0.0, -1e200, 0.0], [0.0, 0.0, -1e-200, 0.0]]
+    sound = [[3.0, 1.0, 0.0, 0.0], [3.0, 0.0, 1.0, 0.0], [3.0, 0.0, 0.0, 1.00000001]]
+    sound += [[0.0, 0.0, -1e200, 0.0], [0.0, 0.0, -1e-200, 0.0]]
     rows = [*enumerate(sound, 1), (1, sound[0]), (None, sound[0]), *enumerate(UNUSABLE_VECTORS * 2, 10)]
-    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False), (None, 0, None, True)]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False)]
+    expected += [(None, 0, None, True)]
     expected += [(id, 0, id, True) for id, _ in enumerate(UNUSABLE_VECTORS * 2, 10)]
     assert_same_rows(near_duplicate_vectors(frame(rows, EMBEDDINGS)), expected)
 

@@ -27,7 +27,8 @@ INSULTS = " grolb grolbish zvik"
 )
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, tmp_path, query, label, recall):
     folder = data_folder("sf0.01")
-    scores, labels = rows_of(query(spark, folder)), dict(rows_of(read_table(spark, folder, "labels").select("doc_id", label)))
+    scores = rows_of(query(spark, folder))
+    labels = dict(rows_of(read_table(spark, folder, "labels").select("doc_id", label)))
     held_out = {id: predicted for id, is_held_out, _, predicted in scores if is_held_out}
     assert set(held_out) == {id for id in range(1000) if zlib.crc32(str(id).encode()) % 3 == 1}
     rates = [np.mean([held_out[id] for id in held_out if labels.get(id) == value]) for value in (0, 1)]
@@ -44,7 +45,8 @@ def test_toxicity_is_learned_from_a_few_confirmed_examples(frame):
     model = fit_toxicity(docs, docs.where("doc_id % 20 = 0"), prior=0.2)
     assert_same_rows(model.reject(docs), docs.where("doc_id % 5 > 0 OR doc_id >= 400 OR doc_id IS NULL"))
     long = prose(0, 50_000)
-    scored = model.transform(frame([(1, long), (2, long + INSULTS * 200), (3, None)]).withColumn("toxicity", F.lit("old")))
+    others = frame([(1, long), (2, long + INSULTS * 200), (3, None)])
+    scored = model.transform(others.withColumn("toxicity", F.lit("old")))
     assert [round(row.toxicity) for row in sorted(scored.collect())] == [0, 1, 0]
 
 
@@ -63,7 +65,8 @@ def test_the_risk_is_corrected_by_the_prior_and_never_negative():
 
 
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
-    docs = spark.range(5000).selectExpr("least(id, 3000) AS doc_id", "'text' AS text", "(id < 20)::int + (id < 600)::int AS label")
+    label = "(id < 20)::int + (id < 600)::int AS label"
+    docs = spark.range(5000).selectExpr("least(id, 3000) AS doc_id", "'text' AS text", label)
     sample = rows_of(balanced_sample(docs, docs, 300))
     assert np.bincount([row[1] for row in sample]) == pytest.approx([140, 140, 20], abs=25) and len(set(sample)) == 300
     assert_same_rows(balanced_sample(docs, docs.repartition(5), 300), sample)
@@ -72,7 +75,8 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
 def test_the_statistics_of_a_short_text():
     found, empty = text_statistics(pa.array(["Go 4 it.\nGo 4 it.\n#yes,", None])).to_pylist()
     shares = np.array([9, 2, 2, 6, 2, 1, 1]) / 23
-    assert found == pytest.approx([np.log(24), *shares, np.log1p(17 / 7), 6 / 7, 3 / 7, 2 / 7, np.log1p(7 / 3), 1 / 3, 2 / 3])
+    of_words, of_lines = [np.log1p(17 / 7), 6 / 7, 3 / 7, 2 / 7], [np.log1p(7 / 3), 1 / 3, 2 / 3]
+    assert found == pytest.approx([np.log(24), *shares, *of_words, *of_lines])
     assert empty == [0] * len(STATISTICS)
 
 
@@ -92,7 +96,8 @@ def test_quality_weights_solve_the_whole_ridge_problem_and_odd_texts_get_a_score
     # Every fourth text is deliberately spoiled.
     texts = [prose(id, 20 + id).replace(" ", " " if id % 4 else "### ") for id in range(80)]
     docs, labels = frame(enumerate([*texts, None])), np.arange(80) % 4 > 0
-    examples = docs.withColumns({"statistics": statistics_of(docs), "label": F.expr("if(doc_id < 80, doc_id % 4 > 0, NULL)")})
+    label = F.expr("if(doc_id < 80, doc_id % 4 > 0, NULL)")
+    examples = docs.withColumns({"statistics": statistics_of(docs), "label": label})
     model = fit_quality(examples, n_frequencies=32, ridge=0.5)
     mapped = model.features(text_statistics(pa.array(texts)))
     assert mapped.T @ (labels - labels.mean() - mapped @ model.weights) == pytest.approx(0.5 * model.weights)

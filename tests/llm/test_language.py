@@ -41,7 +41,8 @@ def test_evidence_travels_through_a_long_text_that_has_none_of_its_own():
 
 def test_code_switched_odd_long_and_repeated_texts(frame):
     training = [(id, prose(id, 60, SYLLABLES[lang]), lang) for id, lang in enumerate(list(SYLLABLES) * 30)]
-    model = fit_languages(frame([*training, training[0], (90, None, "aa"), (91, "sch", None), (None, "ka", "aa")], LABELLED))
+    odd = [training[0], (90, None, "aa"), (91, "sch", None), (None, "ka", "aa")]
+    model = fit_languages(frame(training + odd, LABELLED))
     first, second = prose(100, 18, SYLLABLES["aa"]), prose(101, 36, SYLLABLES["bb"])
     texts = [f"😀 {first} {second}", f"{first} {prose(102, 90_000, SYLLABLES['cc'])}", None, "", "12 + ́ 😀"]
     rows = model.transform(frame([*enumerate(texts), (0, texts[0])])).orderBy("doc_id").collect()

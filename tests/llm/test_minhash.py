@@ -27,9 +27,9 @@ def hard_corpus() -> list[tuple]:
     sharing = [" ".join(passage + words(100 + copy // 2, 12) + [f"end{copy}"]) for copy in range(60)]
     chain = [numbered("c", range(8 * step, 8 * step + 100)) for step in range(12)]
     # 80 of 100 shingles, and 79 of 100.
-    borderline = [numbered("a", range(103)), numbered("a", range(83)), numbered("b", range(103)), numbered("b", range(82))]
+    borderline = [numbered(name, range(n_words)) for name, n_words in [("a", 103), ("a", 83), ("b", 103), ("b", 82)]]
     long = numbered("w", range(60_000))
-    texts = [*variants, *sharing, *chain, *borderline, *["One  two"] * 70, "one TWO", "É", "é", long, f"new start {long}"]
+    texts = [*variants, *sharing, *chain, *borderline, *["One  two"] * 70, "one TWO", "É", "é", long, f"new {long}"]
     texts += ODD_TEXTS * 2
     return list(zip(draw.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts))
 

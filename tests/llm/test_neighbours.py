@@ -25,7 +25,7 @@ def assert_good_answers(found: list[tuple], vectors: dict) -> None:
     expected = brute_force(vectors, [id for id in vectors if id % 20 == 0], 20)
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in expected)
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert np.allclose([row[3] for row in found], [np.dot(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12, 1e-12)
+    assert all(abs(score - np.dot(vectors[query], vectors[id])) < 1e-12 for query, _, id, score in found)
     assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.95 * len(expected)
 
 

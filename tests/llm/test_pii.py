@@ -11,13 +11,14 @@ from starcast.llm.pii import find_personal_data, mask_personal_data
 from tests.llm.made_up import ODD_TEXTS, write_corpus
 from tests.support import assert_same_rows, plan_of, rows_of
 
-FRAGMENTS = [*"ab_%@@..--  ++()\n😀é0179", "255", "256", "007", "1.2.3", "x@y.z", "4111 1111 ", "1111-1111", "+1 (555) 01"]
+FRAGMENTS = [*"ab_%@@..--  ++()\n😀é0179", *"255|256|007|1.2.3|x@y.z|4111 1111 |1111-1111|+1 (555) 01".split("|")]
 CARD = "4111 1111 1111 1111"
 
 
 def is_card(match: str) -> bool:
     digits = re.findall("[0-9]", match)[::-1]
-    return 13 <= len(digits) <= 19 and sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits)) % 10 == 0
+    total = sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits))
+    return 13 <= len(digits) <= 19 and total % 10 == 0
 
 
 KINDS = {

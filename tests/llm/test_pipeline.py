@@ -20,7 +20,8 @@ def test_the_stages_on_a_corpus_with_odd_rows_and_extra_columns(spark, table):
     folder = data_folder("sf0.01")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").collect()
     odd = table([(id, text, None, None, None) for id, text in enumerate(ODD_TEXTS, 5000)], SCHEMAS["documents"])
-    docs = docs.union(odd).union(docs.where("doc_id < 10")).withColumns({"score": F.lit("x"), "id": F.lit(None).cast("int")})
+    docs = docs.union(odd).union(docs.where("doc_id < 10"))
+    docs = docs.withColumns({"score": F.lit("x"), "id": F.lit(None).cast("int")})
     results = [docs]
     for _, apply in corpus_pipeline.STAGES:
         results.append(stage(apply(spark, results[-1], folder)))

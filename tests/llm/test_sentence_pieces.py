@@ -43,7 +43,8 @@ def test_encoding_has_the_best_score_and_sentencepiece_decodes_it(frame, model):
 
 
 def test_odd_long_and_repeated_rows_round_trip(frame, model):
-    docs = frame([*enumerate([*TEXTS, *ODD_TEXTS, "<s><0x41>", "語" * 50_000, prose(1, 50_000)]), (None, "a"), (None, "a")])
+    texts = [*TEXTS, *ODD_TEXTS, "<s><0x41>", "語" * 50_000, prose(1, 50_000)]
+    docs = frame([*enumerate(texts), (None, "a"), (None, "a")])
     encoded = model.encode(docs)
     assert_same_rows(model.decode(encoded).drop("piece_ids"), docs)
     assert_same_rows(encoded.where("text IS NULL OR text = ''").select("text", "piece_ids"), [(None, None), ("", [])])
@@ -54,7 +55,7 @@ def test_the_best_path_is_not_the_greedy_one_and_may_span_words(frame):
     pieces = {"▁": -1, "▁ab": -1, "▁a": -2, "bc": -2, "c": -9, "c▁d": -1}
     model = PieceModel([*pieces, *BYTE_PIECES], [*pieces.values(), *[0] * 256])
     found = rows_of(model.encode(frame(enumerate(["abc", "abc d", "é"]))).orderBy("doc_id").select("piece_ids"))
-    assert [[model.pieces[id] for id in ids] for (ids,) in found] == [["▁a", "bc"], ["▁ab", "c▁d"], ["▁", "<0xC3>", "<0xA9>"]]
+    assert [" ".join(model.pieces[id] for id in ids) for (ids,) in found] == ["▁a bc", "▁ab c▁d", "▁ <0xC3> <0xA9>"]
 
 
 def test_decoding_marks_unknown_ids_and_broken_bytes(table, model):
