@@ -259,6 +259,7 @@ class _RoutedPasses:
         return solve_factors(self._hot, "user_id", Lookup.of_stored(movies, "movie_id"), ridges)
 
     def _over_blocks(self, work: Work, schema: str, movies: DataFrame) -> DataFrame:
-        sent = self._routes.join(movies.select("movie_id", "factors"), "movie_id").repartition(self._n_tasks, "wanted_by")
+        sent = self._routes.join(movies.select("movie_id", "factors"), "movie_id")
+        sent = sent.repartition(self._n_tasks, "wanted_by")
         together = self._blocks.select("first_user", "block").groupBy("first_user").cogroup(sent.groupBy("wanted_by"))
         return together.applyInArrow(lambda blocks, factors: with_own_movies(blocks, factors, work), schema)

@@ -66,7 +66,8 @@ def run_study(
 def _describe_files(spark: SparkSession, path: str) -> str:
     """The number and the size of the files at a path, and a digest of their names, sizes and modification times."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    n_files, n_bytes, digest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.sum("length"), digest).first()
+    files = spark.read.format("binaryFile").load(path)
+    n_files, n_bytes, digest = files.agg(F.count("*"), F.sum("length"), digest).first()
     return f"{n_files} files, {n_bytes} bytes, digest {digest}"
 
 

@@ -147,12 +147,13 @@ def test_requests_are_answered_from_a_stored_model_without_training(spark, data_
 
 def test_the_best_version_goes_live_and_stays_live_when_a_later_run_fails(spark, data_dir, output, monkeypatch):
     search = FactorSearch(settings_grid([10]), n_folds=2, trial_passes=2, final_passes=8)
-    rows, registry = sorted(queries.refit_and_promote(spark, data_dir, output.path, search).collect()), promotion.ModelRegistry(output)
+    rows = sorted(queries.refit_and_promote(spark, data_dir, output.path, search).collect())
+    registry = promotion.ModelRegistry(output)
     later, history = usable(TABLES["later_ratings"]), usable(TABLES["ratings"])
     everything = history + usable(event[1:] for event in EVENTS)
     for row, fitted in zip(rows, (history, everything, everything), strict=True):
         users, movies = by_side(registry.model(row.version).factors_by_side())
-        products = [users[user] @ movies[movie] if user in users and movie in movies else NAN for user, movie, *_ in later]
+        products = [np.sum(users.get(user, NAN) * movies.get(movie, NAN)) for user, movie, *_ in later]
         errors = np.nan_to_num(products, nan=np.mean([each[2] for each in fitted])) - [each[2] for each in later]
         assert row[2:6] == pytest.approx((len(fitted), len(later), np.isnan(products).sum(), np.mean(errors**2) ** 0.5))
     (live,) = [row for row in rows if row.is_live]

@@ -164,7 +164,8 @@ def test_a_rating_that_doubles_cannot_fit_is_an_error(table):
 def test_a_task_with_many_blocks_sends_one_share_per_movie():
     random, ridges = np.random.default_rng(0), [Ridge(0, 8, 0.1, 1.0, 2.0)]
     users, movies = np.unique([random.integers(200, size=2000), random.zipf(1.3, 2000) % 500], axis=1)
-    pairs = pa.table({"user_id": users, "movie_id": movies, "n": np.ones_like(users), "total": random.random(len(users))})
+    totals = random.random(len(users))
+    pairs = pa.table({"user_id": users, "movie_id": movies, "n": np.ones_like(users), "total": totals})
     matrix, shares = SimpleNamespace(value=(np.arange(500), random.normal(size=(500, 8)))), Shares(ridges)
 
     def sent(block_pairs: int) -> pa.RecordBatch:
