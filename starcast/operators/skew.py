@@ -47,7 +47,8 @@ class HotKeys:
     @classmethod
     def probe(cls, rows: DataFrame, key: str) -> HotKeys:
         """Estimated from one row in a hundred."""
-        return cls.of_counts(rows.select(key).sample(_PROBE_FRACTION, seed=0), key, F.lit(1 / _PROBE_FRACTION))
+        sample = rows.select(key).sample(fraction=_PROBE_FRACTION, seed=0)
+        return cls.of_counts(sample, key, F.lit(1 / _PROBE_FRACTION))
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if any key is hot."""
