@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from starcast.llm.batches import batch_column, flat_map_batches, sum_batches
 from starcast.llm.components import Components
 from starcast.llm.rows import with_originals
-from starcast.llm.tasks.arrays import as_lists, as_matrix
-from starcast.llm.tasks.grid_order import BlockJoin, directions
+from starcast.llm.tasks.arrays import as_lists, as_matrix, directions
+from starcast.llm.tasks.grid_order import BlockJoin
 from starcast.llm.vectors import attach_blocks, checked_vectors, cut_blocks
 from starcast.operators.lookup import Lookup
 from starcast.storage import checkpoint

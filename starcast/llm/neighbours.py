@@ -49,10 +49,9 @@ class GraphIndex:
 
         ``score`` is the exact inner product in double precision, and ties go to the smaller id. A query gets all
         candidates if there are fewer than ``k``, and no row if there are none. A wider ``beam`` misses less.
+        A query of another length than the index's vectors is not usable.
         """
-        vectors, dimension = checked_vectors(queries)
-        if dimension and self.dimension and dimension != self.dimension:
-            raise ValueError(f"the queries have {dimension} dimensions and the index has {self.dimension}")
+        vectors, dimension = checked_vectors(queries, self.dimension)
         blocks, n_blocks = cut_blocks(vectors.where(F.isnotnull("vector")), ["id"], block_size, dimension)
         pairs = blocks.sparkSession.range(n_blocks * self.n_shards)
         pairs = pairs.selectExpr(f"id % {max(n_blocks, 1)} AS i", f"id div {max(n_blocks, 1)} AS j")

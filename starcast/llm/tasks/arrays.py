@@ -1,4 +1,4 @@
-"""Ragged arrays, held as flat values and the *bounds* between their rows, and hashing."""
+"""Ragged arrays, held as flat values and the *bounds* between their rows; scaling vectors; and hashing."""
 
 from __future__ import annotations
 
@@ -93,6 +93,17 @@ def take_rows(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple
     return values[ranges(bounds[rows], lengths)], bounds_of(lengths)
 
 
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, which is exact, such that its squares neither overflow nor vanish."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Each vector at length 1."""
+    scaled = rescaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
     mixed = values.astype(np.uint64)

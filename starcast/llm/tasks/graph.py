@@ -9,11 +9,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starcast.llm.tasks.arrays import as_lists, as_matrix, bounds_of, owners, ranges
+from starcast.llm.tasks.arrays import as_lists, as_matrix, bounds_of, directions, owners, ranges
 
 _SIDE_BY_SIDE = 128
 _EXPANDED_PER_STEP = 4
 _NO_EDGE = -1
+_LARGEST_POINT = 1e15
 
 
 @dataclass(frozen=True)
@@ -29,17 +30,16 @@ class GraphShape:
 
     def __call__(self, shards: pa.ListArray) -> pa.StructArray:
         """Each shard's ``edges`` and ``entries``, which number its distinct vectors."""
-        graphs = [self._build(_Nodes(shard.values).points) for shard in shards]
+        graphs = [self._build(_Nodes(shard.values)) for shard in shards]
         fields = [
             as_lists(np.concatenate(parts, axis=None, dtype=np.int32), bounds_of([part.size for part in parts]))
             for parts in zip(*graphs)
         ]
         return pa.StructArray.from_arrays(fields, ["edges", "entries"])
 
-    def _build(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _build(self, nodes: _Nodes) -> tuple[np.ndarray, np.ndarray]:
         """Edges join similar directions. Searches enter at a random few, at the longest, and where no edge leads."""
-        lengths = np.linalg.norm(points, axis=1)
-        points = points / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
+        points, lengths = directions(nodes.vectors).astype(np.float32), np.linalg.norm(nodes.points, axis=1)
         order, n_entries = np.random.default_rng(0).permutation(len(points)), self.beam + math.isqrt(len(points))
         # Half as many edges again may gather before a node is pruned anew.
         edges = np.full((len(points), self.degree * 3 // 2), _NO_EDGE, np.int32)
@@ -157,5 +157,6 @@ class _Nodes:
         as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
         _, firsts, node_of = np.unique(as_bytes, return_index=True, return_inverse=True)
         self.vectors = vectors[firsts]
-        self.points = (self.vectors / np.abs(self.vectors).max()).astype(np.float32)
+        typical = np.median(np.abs(self.vectors).max(axis=1))
+        self.points = (self.vectors / typical).clip(-_LARGEST_POINT, _LARGEST_POINT).astype(np.float32)
         self.ids, self.bounds = ids[np.lexsort((ids, node_of))], bounds_of(np.bincount(node_of))

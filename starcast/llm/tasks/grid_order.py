@@ -8,23 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starcast.llm.tasks.arrays import as_matrix
+from starcast.llm.tasks.arrays import as_matrix, directions, rescaled
 from starcast.llm.tasks.forest import Forest
 
 _LEAF = 512
 
 
-def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each vector times a power of two, which is exact, such that its squares neither overflow nor vanish."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def directions(vectors: np.ndarray) -> np.ndarray:
-    """Each vector at length 1."""
-    scaled = rescaled(vectors)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
 @dataclass(frozen=True)
 class BlockJoin:
     """Links vectors whose cosine reaches ``threshold``, so that their directions are at most ``epsilon`` apart."""

@@ -16,8 +16,8 @@ from starcast.storage import checkpoint
 _BLOCK_VALUES = 2 << 20
 
 
-def checked_vectors(embeddings: DataFrame) -> tuple[DataFrame, int]:
-    """``(id, vector)`` from ``(vec_id, embedding)``, and the dimension: the commonest length, or 0 if there is none.
+def checked_vectors(embeddings: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
+    """``(id, vector)`` from ``(vec_id, embedding)``, and the dimension: by default the commonest length, if any, or 0.
 
     The vector is null for a row that can take no part: one without an id, or whose embedding is null, zero, of another
     length, or has a null or non-finite component. Rows that share an id count once, with their greatest embedding.
@@ -27,11 +27,12 @@ def checked_vectors(embeddings: DataFrame) -> tuple[DataFrame, int]:
     rows = one_row_per_id(rows.toDF("id", "vector"), "id", "vector")
     # NaN is the greatest of all numbers to Spark.
     magnitude = F.greatest(F.array_max(vector), -F.array_min(vector))
-    is_complete = F.array_contains(vector, F.lit(math.inf)).isNotNull()
+    is_complete = F.forall(vector, F.isnotnull)
     is_sound = F.isnotnull("id") & is_complete & (magnitude > 0) & (magnitude < math.inf)
-    lengths = rows.where(is_sound).groupBy(F.size(vector).alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimension = commonest.length if commonest else 0
+    if dimension is None:
+        lengths = rows.where(is_sound).groupBy(F.size(vector).alias("length")).count()
+        commonest = lengths.orderBy(F.desc("count"), "length").first()
+        dimension = commonest.length if commonest else 0
     return rows.withColumn("vector", F.when(is_sound & (F.size(vector) == dimension), vector)), dimension
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
+from starcast.llm import queries
 from starcast.llm.embedding_dedup import close_blocks, near_duplicate_vectors
 from starcast.llm.tasks.grid_order import BlockJoin
 from tests.llm import brute_force
 from tests.llm.made_up import EMBEDDINGS, UNUSABLE_VECTORS
-from tests.support import NO_BROADCAST, assert_same_rows, rows_of, session_settings
+from tests.support import NO_BROADCAST, assert_matches_sql, assert_same_rows, rows_of, session_settings
 
 
 def all_pairs(vectors: np.ndarray) -> list[tuple]:
@@ -40,6 +43,13 @@ def test_odd_vectors_and_cosines_at_the_threshold(frame):
     assert_same_rows(near_duplicate_vectors(frame(rows, EMBEDDINGS)), expected)
 
 
+def test_the_query_matches_its_sql(spark, tmp_path):
+    vectors = [*np.random.default_rng(0).normal(size=(1500, 12)).tolist(), None, [0.0] * 12, [None] * 12]
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    assert_matches_sql(queries.embedding_groups(spark, str(tmp_path)), queries.EMBEDDING_GROUPS_SQL, str(tmp_path))
+
+
 def test_an_empty_table_has_no_groups(frame):
     assert rows_of(near_duplicate_vectors(frame([], EMBEDDINGS))) == []
 

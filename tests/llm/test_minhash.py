@@ -10,11 +10,10 @@ import pyarrow as pa
 from starcast.llm import queries
 from starcast.llm.components import Components
 from starcast.llm.minhash import Resemblance, drop_near_duplicates, near_duplicate_groups
-from starcast.llm.tables import read_table
 from starcast.llm.tasks.shingles import Sketcher
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, words
-from tests.support import NO_BROADCAST, assert_same_rows, rows_of, session_settings
+from tests.support import NO_BROADCAST, assert_matches_sql, assert_same_rows, rows_of, session_settings
 
 
 def numbered(name: str, numbers: range) -> str:
@@ -41,9 +40,8 @@ def test_groups_equal_brute_force_with_small_tiles_and_no_broadcast(spark, frame
         assert_same_rows(groups, brute_force.document_groups(docs, 4))
 
 
-def test_the_query_equals_brute_force(spark, generated_dir):
-    docs = rows_of(read_table(spark, generated_dir, "documents").select("doc_id", "text"))
-    assert_same_rows(queries.document_groups(spark, generated_dir), brute_force.document_groups(docs, 4))
+def test_the_query_matches_its_sql(spark, generated_dir):
+    assert_matches_sql(queries.document_groups(spark, generated_dir), queries.DOCUMENT_GROUPS_SQL, generated_dir)
 
 
 def test_dropping_keeps_one_of_repeated_rows_and_all_rows_without_an_id(frame):

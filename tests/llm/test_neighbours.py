@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -25,7 +27,7 @@ def assert_good_answers(found: list[tuple], vectors: dict) -> None:
     expected = brute_force(vectors, [id for id in vectors if id % 20 == 0], 20)
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in expected)
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert all(abs(score - np.dot(vectors[query], vectors[id])) < 1e-12 for query, _, id, score in found)
+    assert all(math.isclose(score, np.dot(vectors[query], vectors[id]), rel_tol=1e-12) for query, _, id, score in found)
     assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.95 * len(expected)
 
 
@@ -50,8 +52,13 @@ def test_few_candidates_are_all_returned_and_unusable_rows_take_no_part(frame):
     rows = frame([*vectors.items(), (1, vectors[1]), (None, vectors[1]), *enumerate(UNUSABLE_VECTORS, 10)], EMBEDDINGS)
     index = GraphIndex.build(rows)
     assert_same_rows(index.search(rows, 20), brute_force(vectors, list(vectors), 20))
-    with pytest.raises(ValueError, match="dimensions"):
-        index.search(frame([(1, [1.0])], EMBEDDINGS), 20)
+    assert rows_of(index.search(frame([(1, [1.0])], EMBEDDINGS), 20)) == []
+
+
+def test_one_huge_vector_leaves_the_others_searchable(frame):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(600, 8)).tolist())) | {601: [1e60] * 8}
+    rows = frame(vectors.items(), EMBEDDINGS)
+    assert_good_answers(rows_of(GraphIndex.build(rows).search(rows.where("vec_id % 20 = 0"), 20)), vectors)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
