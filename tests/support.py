@@ -18,8 +18,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.tables import SCHEMAS
-
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -46,8 +44,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        for file in Path(data_dir).glob("*.parquet"):
+            if file.stem in statement:
+                database.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM read_parquet('{file}')")
         return database.sql(statement).to_arrow_table()
 
 
