@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.llm.tasks.forest import contract_links
 from starcast.operators.lookup import Lookup
 from starcast.session import shuffle_partitions
 from starcast.storage import checkpoint
@@ -13,12 +17,15 @@ from starcast.storage import checkpoint
 class Components:
     """The components of a graph of links ``(a, b)``, each named by its smallest node.
 
-    Both steps keep the components and never add to the number of links. They end, after about the logarithm of the
-    longest path in repetitions, with every node linked straight to its component's smallest.
+    Each task first contracts its own share of the links. The two steps then join up what spans several tasks. They keep
+    the components, never add to the links, and after logarithmically many repetitions leave every node linked straight
+    to its component's smallest.
     """
 
-    def __init__(self, links: DataFrame):
-        links = _downward(links, F.col("a"), F.col("b"))
+    def __init__(self, links: DataFrame, links_per_task: int = 500_000):
+        links = checkpoint(links.select("a", "b").where("a != b"))
+        shares = links.coalesce(max(math.ceil(links.count() / links_per_task), 1))
+        links = shares.mapInArrow(partial(contract_links, limit=links_per_task), "node bigint, other bigint")
         while not _are_stars(links := checkpoint(links)):
             larger = _with_smallest_neighbour(_both_ways(links)).where(F.col("other") > F.col("node"))
             smaller = _with_smallest_neighbour(_downward(larger, F.col("other"), F.col("smallest")))

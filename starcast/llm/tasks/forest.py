@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 
 
 class Forest:
@@ -22,3 +25,22 @@ class Forest:
             np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
             while ((above := self.roots[self.roots]) != self.roots).any():
                 self.roots = above
+
+
+def contract_links(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Replace links, about ``limit`` at a time, by one from each ``node`` to the smallest ``other`` that they reach."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            yield _stars(held)
+            held = []
+    if held:
+        yield _stars(held)
+
+
+def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    names, ends = np.unique(np.concatenate(pa.concat_batches(links).columns), return_inverse=True)
+    forest = Forest(len(names))
+    forest.unite(*ends.reshape(2, -1))
+    return pa.record_batch({"node": names, "other": names[forest.roots]}).filter(names != names[forest.roots])
