@@ -9,6 +9,7 @@ Only the components are wanted, so a group of copies need not cost the square of
 1. Documents with equal sets are represented by the first of them.
 2. Every member of a bucket is compared with its most central member, which connects nearly all of a group.
 3. In buckets that still hold several components, all pairs from different components are compared, tile by tile.
+   Those pairs exist only inside tasks, which pass on just which documents have to meet.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from starcast.llm.batches import batch_column, flat_map_batches
 from starcast.llm.components import Components
 from starcast.llm.rows import join_by_id, one_row_per_id, with_originals
-from starcast.llm.tasks.shingles import SequentialTest, Sketcher, confirm_pairs
+from starcast.llm.tasks.shingles import SequentialTest, Sketcher, confirm_links
 from starcast.operators.lookup import Lookup
 from starcast.operators.ordering import with_running_total
+from starcast.operators.skew import HotKeys
 from starcast.storage import checkpoint, stage
 
 _SKETCH = "struct<n_shingles:bigint,fingerprint:binary,buckets:array<bigint>,signature:binary>"
-_NODE = "struct<id:bigint,component:bigint,shelf:bigint>"
 
 _CHANCE_MATCH = 1 / 256
 _SHELF_SHINGLES = 500_000
@@ -52,6 +53,10 @@ class Resemblance:
     miss_probability: float = 1e-6
     tile_size: int = 256
 
+    def sketcher(self) -> Sketcher:
+        """What turns texts into buckets and signatures."""
+        return Sketcher(self.width, self.n_bands, self.band_rows)
+
     def sequential_test(self) -> SequentialTest:
         """The fewest matches that keep a pair after each batch of values.
 
@@ -85,36 +90,38 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    sketch = batch_column(texts, Sketcher(rule.width, rule.n_bands, rule.band_rows), _SKETCH, "text")
+    sketch = batch_column(texts, rule.sketcher(), _SKETCH, "text")
     sketches = texts.select("id", sketch.alias("sketch")).select("id", "sketch.*")
     takes_part = F.isnotnull("id") & (F.col("n_shingles") > 0)
     sketches = stage(sketches.withColumn("fingerprint", F.when(takes_part, F.col("fingerprint"))))
     sets = checkpoint(with_originals(sketches.select("id", "n_shingles", "fingerprint")).drop("fingerprint"))
     distinct = join_by_id(sketches.where(takes_part), sets.where("id != original").select("id"), "id", "left_anti")
 
-    members = _bucket_members(distinct)
+    entries = distinct.select("id", F.explode("buckets").alias("bucket"))
+    hot_buckets = HotKeys.probe(entries, "bucket")
+    members = _bucket_members(entries, hot_buckets)
     stars = checkpoint(members.select("leader", "id").distinct())
     candidates = _shelve(stars, sketches)
-    first = Components(_confirm(_star_survivors(stars, candidates, rule), texts, rule))
-    rest = _tile_survivors(members.where("id != leader AND size > 2"), first.relabel(candidates), rule)
-    second = Components(_confirm(rest, texts, rule))
+    first = Components(_confirm(_star_survivors(stars, candidates, rule), candidates, texts, rule))
+    candidates = checkpoint(first.relabel(candidates))
+    rest = _tile_survivors(_tiles(members.where("id != leader AND size > 2"), candidates, hot_buckets, rule), rule)
+    second = Components(_confirm(rest, candidates, texts, rule))
 
     labelled = second.relabel(first.relabel(sets.withColumnRenamed("original", "component")))
     kept = F.col("id").eqNullSafe(F.col("component"))
     return labelled.select("id", "n_shingles", "component", kept).toDF("doc_id", "n_shingles", "component_id", "kept")
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
+def _bucket_members(entries: DataFrame, hot_buckets: HotKeys) -> DataFrame:
     """``(bucket, id, size, leader)`` for the buckets that hold several documents.
 
     The leader is the member with the most companions over all bands, as the source of a group of copies has.
     """
-    entries = sketches.select("id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = Lookup.of(shared, "bucket").join_to(entries, "inner")
+    members = Lookup.of(shared, "bucket").join_to(entries, "inner", hot_keys=hot_buckets)
     members = checkpoint(members.withColumn("company", F.sum("size").over(Window.partitionBy("id"))))
     leaders = members.groupBy("bucket").agg(F.min_by("id", F.struct(-F.col("company"), "id")).alias("leader"))
-    return checkpoint(Lookup.of(leaders, "bucket").join_to(members.drop("company"), "inner"))
+    return checkpoint(Lookup.of(leaders, "bucket").join_to(members.drop("company"), "inner", hot_keys=hot_buckets))
 
 
 def _shelve(stars: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -131,56 +138,64 @@ def _shelve(stars: DataFrame, sketches: DataFrame) -> DataFrame:
     return lined_up.select("id", F.col("id").alias("component"), shelf.alias("shelf"), "signature")
 
 
-def _member() -> Column:
-    return F.struct(F.struct("id", "component", "shelf").alias("node"), "signature")
-
-
 def _star_survivors(stars: DataFrame, candidates: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs of a leader ``a`` and a member ``b`` that the signatures don't rule out."""
-    followers = stars.where("id != leader").join(candidates, "id").select("leader", _member().alias("b"))
-    leaders = Lookup.of_stored(candidates.withColumnRenamed("id", "leader"), "leader")
-    pairs = leaders.join_to(followers, "inner").withColumnRenamed("leader", "id").select(_member().alias("a"), "b")
-    survives = batch_column(pairs, rule.sequential_test(), "boolean", "a.signature", "b.signature")
-    return pairs.where(survives).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    """``(low, high, id)``: the shelves and both ends of each pair of a leader and a member that survives the test."""
+    leaders = candidates.select("id", "shelf", "signature").toDF("leader", "leader_shelf", "leader_signature")
+    pairs = Lookup.of_stored(leaders, "leader").join_to(stars.where("id != leader"), "inner").join(candidates, "id")
+    survivors = pairs.where(batch_column(pairs, rule.sequential_test(), "boolean", "signature", "leader_signature"))
+    shelves = F.least("shelf", "leader_shelf"), F.greatest("shelf", "leader_shelf")
+    return survivors.select(*shelves, F.explode(F.array("id", "leader"))).toDF("low", "high", "id").distinct()
 
 
-def _tile_survivors(members: DataFrame, candidates: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs ``(a, b)`` from one bucket and different components that the signatures don't rule out.
+def _tiles(members: DataFrame, candidates: DataFrame, hot_buckets: HotKeys, rule: Resemblance) -> DataFrame:
+    """The ``members`` of the buckets that hold several components, shelf by shelf and with their ``tile``.
 
-    A bucket is dealt into tiles. Those of its largest component come last and are not paired with each other, so the
-    work is the bucket's size times its number of outsiders. Each pair of tiles is a row of its own.
+    A bucket's largest component fills its last ``n_inner`` tiles, and the outsiders fill the ``n_outer`` before them.
     """
-    candidates = checkpoint(candidates)
     members = checkpoint(members.select("bucket", "id").join(candidates.select("id", "component"), "id"))
     counts = members.groupBy("bucket", "component").count()
-    plans = counts.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("largest"),
-        F.ceil(F.max("count") / rule.tile_size).alias("n_inner"),
-        F.ceil((F.sum("count") - F.max("count")) / rule.tile_size).alias("n_outer"),
+    largest = counts.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n"))
+    mixed = Lookup.of(largest.where("n > 1").drop("n"), "bucket").join_to(members, "inner", hot_keys=hot_buckets)
+    keys = ["bucket", "is_inner", "shelf"]
+    runs = checkpoint(
+        mixed.selectExpr("bucket", "id", "component = largest AS is_inner")
+        .join(candidates, "id")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(*candidates.columns)).alias("members"), F.count("*").alias("n"))
     )
-    n_inner, n_outer, ticket, tile = F.col("n_inner"), F.col("n_outer"), F.xxhash64("id"), F.col("tile")
-    dealt = F.when(F.col("component") == F.col("largest"), n_outer + F.pmod(ticket, n_inner))
-    tiles = (
-        Lookup.of(plans.where(n_outer > 0), "bucket")
-        .join_to(members, "inner")
-        .join(candidates.drop("component"), "id")
-        .groupBy("bucket", n_inner, n_outer, dealt.otherwise(F.pmod(ticket, n_outer)).alias("tile"))
-        .agg(F.collect_list(_member()).alias("members"))
-    )
-    partners = F.sequence(F.lit(0), F.when(tile < n_outer, n_outer + n_inner).otherwise(n_outer) - 1)
+
+    def n_tiles(is_inner: bool) -> Column:
+        n_members = F.sum(F.when(F.col("is_inner") == is_inner, F.col("n"))).over(Window.partitionBy("bucket"))
+        return F.ceil(n_members / rule.tile_size)
+
+    n_before = F.sum("n").over(Window.partitionBy("bucket", "is_inner").orderBy("shelf")) - F.col("n")
+    tile = F.floor(n_before / rule.tile_size) + F.when(F.col("is_inner"), F.col("n_outer")).otherwise(0)
+    numbers = runs.select(*keys, "n", n_tiles(True).alias("n_inner"), n_tiles(False).alias("n_outer"))
+    return runs.drop("n").join(numbers.withColumn("tile", tile), keys)
+
+
+def _tile_survivors(tiles: DataFrame, rule: Resemblance) -> DataFrame:
+    """The same as :func:`_star_survivors` for all pairs from one bucket and different components.
+
+    Each pair of tiles is a row of its own. Inner tiles are not paired with each other.
+    """
+    tile, low, high = F.col("tile"), F.least("tile", "partner"), F.greatest("tile", "partner")
+    n_partners = F.col("n_outer") + F.when(tile < F.col("n_outer"), F.col("n_inner")).otherwise(0)
+    left, right = (F.flatten(F.collect_list(F.when(tile == side, F.col("members")))) for side in (low, high))
     tile_pairs = (
-        tiles.withColumn("partner", F.explode(partners))
-        .groupBy("bucket", F.least(tile, "partner").alias("low"), F.greatest(tile, "partner").alias("high"))
-        .agg(F.collect_list("members").alias("sides"))
-        .selectExpr("sides[0] AS left", "element_at(sides, -1) AS right", "low = high AS is_same")
+        tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .groupBy("bucket", low.alias("low"), high.alias("high"))
+        .agg(left.alias("left"), right.alias("right"))
+        .where("size(left) > 0 AND size(right) > 0")
+        .selectExpr("left", "right", "low = high AS is_same")
     )
-    return flat_map_batches(tile_pairs, rule.sequential_test().across_groups, f"a {_NODE}, b {_NODE}").distinct()
+    test = rule.sequential_test()
+    found = flat_map_batches(tile_pairs, test.across_tiles, "low bigint, high bigint, ids array<bigint>")
+    return found.groupBy("low", "high").agg(F.explode(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("id"))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """Links between components, from the pairs whose full sets agree. A text moves once per pair of shelves."""
-    width, threshold = rule.width, Fraction(rule.threshold).limit_denominator(10**6)
-    pairs = checkpoint(pairs.withColumn("shelves", F.xxhash64("a.shelf", "b.shelf")))
-    needed = pairs.select(F.explode(F.array("a.id", "b.id")), "shelves").toDF("id", "wanted_by").distinct()
-    together = pairs.groupBy("shelves").cogroup(join_by_id(texts, needed, "id").groupBy("wanted_by"))
-    return together.applyInArrow(lambda pairs, docs: confirm_pairs(pairs, docs, width, threshold), "a bigint, b bigint")
+def _confirm(wanted: DataFrame, candidates: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Links between components, from the full texts that each pair of shelves has ``wanted``."""
+    sketcher, test, threshold = rule.sketcher(), rule.sequential_test(), Fraction(rule.threshold).limit_denominator()
+    fetched = join_by_id(texts, wanted.join(candidates.drop("signature"), "id"), "id").groupBy("low", "high")
+    return fetched.applyInArrow(lambda docs: confirm_links(docs, sketcher, test, threshold), "a bigint, b bigint")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,20 +59,25 @@ class Sketcher:
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         shingles, bounds = shingle_sets(texts, self.width)
-        minima = self._minima(shingles.astype(np.uint32), bounds)
-        buckets = mix(np.arange(1, self.n_bands + 1))
-        for row in range(self.band_rows):
-            buckets = mix(buckets + minima[:, row :: self.band_rows])
+        buckets, signatures = self.sketch(shingles, bounds)
         fingerprints = np.column_stack([row_sums(shingles, bounds), row_sums(mix(shingles), bounds)])
         rows = np.arange(len(texts) + 1)
         columns = {
             "n_shingles": np.diff(bounds),
             "fingerprint": as_binary(fingerprints.ravel(), rows * 2).cast(pa.binary()),
-            "buckets": as_lists(buckets.ravel().view(np.int64), rows * self.n_bands),
-            "signature": as_binary(minima.astype(np.uint8).ravel(), rows * minima.shape[1]).cast(pa.binary()),
+            "buckets": as_lists(buckets.ravel(), rows * self.n_bands),
+            "signature": as_binary(signatures.ravel(), rows * signatures.shape[1]).cast(pa.binary()),
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
+    def sketch(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets and the signatures of some sets, with a row for each."""
+        minima = self._minima(shingles.astype(np.uint32), bounds)
+        buckets = mix(np.arange(1, self.n_bands + 1))
+        for row in range(self.band_rows):
+            buckets = mix(buckets + minima[:, row :: self.band_rows])
+        return buckets.view(np.int64), minima.astype(np.uint8)
+
     def _minima(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The values are already well mixed, so multiplying by an odd number serves as a random permutation."""
         multipliers = mix(np.arange(1, self.n_bands * self.band_rows + 1)).astype(np.uint32) | 1
@@ -96,53 +100,62 @@ class SequentialTest:
     def __call__(self, left: pa.Array, right: pa.Array) -> pa.Array:
         """Whether each pair of signatures survives."""
         pairs = np.arange(len(left))
-        return pa.array(np.isin(pairs, self._survivors(left, right, pairs, pairs)[0]))
+        survivors, _ = self.survivors(from_binary(pa.concat_arrays([left, right]))[0], pairs, pairs + len(left))
+        return pa.array(np.isin(pairs, survivors))
 
-    def across_groups(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The surviving pairs from different components, for rows of two lists of members, ``left`` and ``right``.
+    def survivors(self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of some pairs of rows that survive."""
+        signatures, matches = signatures.reshape(-1, len(self.needed), self.step), np.zeros(len(a), np.int32)
+        for stage, needed in enumerate(self.needed):
+            if not len(a):
+                break
+            matches += (signatures[a, stage] == signatures[b, stage]).sum(axis=1, dtype=np.int32)
+            alive = matches >= needed
+            a, b, matches = a[alive], b[alive], matches[alive]
+        return a, b
+
+    def across_tiles(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Test the pairs from different components, for rows of two lists of members, ``left`` and ``right``.
 
-        The two are the same list if ``is_same``. A pair comes without its signatures, the smaller id first.
+        The two are the same list if ``is_same``. The result is not the pairs but, for each two shelves ``low`` and
+        ``high``, the ``ids`` that are in a surviving pair between them.
         """
-        left, right = batch["left"].flatten(), batch["right"].flatten()
+        members = pa.concat_arrays([batch["left"].flatten(), batch["right"].flatten()])
+        ids, components, shelves = (members.field(name).to_numpy() for name in ("id", "component", "shelf"))
+        signatures, (shelves, shelf_of) = from_binary(members.field("signature"))[0], np.unique_inverse(shelves)
         n_left, n_right = (batch[side].value_lengths().to_numpy().astype(np.int64) for side in ("left", "right"))
-        row, members = owners(n_left), np.arange(len(left))
+        row, lefts = owners(n_left), np.arange(n_left.sum())
         n_skipped = (ranges(0, n_left) + 1) * batch["is_same"].to_numpy(zero_copy_only=False)[row]
-        firsts, n_partners = bounds_of(n_right)[row] + n_skipped, n_right[row] - n_skipped
-        nodes = pa.concat_arrays([left.field("node"), right.field("node")])
-        ids, components = nodes.field("id").to_numpy(), nodes.field("component").to_numpy()
+        firsts, n_partners = len(lefts) + bounds_of(n_right)[row] + n_skipped, n_right[row] - n_skipped
         for part in portions(n_partners, _VALUES_AT_ONCE):
-            a, b = np.repeat(members[part], n_partners[part]), ranges(firsts[part], n_partners[part])
-            apart = components[a] != components[b + len(left)]
-            a, b = self._survivors(left.field("signature"), right.field("signature"), a[apart], b[apart])
-            b += len(left)
-            a, b = np.where(ids[a] < ids[b], [a, b], [b, a])
-            yield pa.record_batch({"a": nodes.take(a), "b": nodes.take(b)})
-
-    def _survivors(self, left: pa.Array, right: pa.Array, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
-        left, right = (from_binary(side)[0].reshape(-1, len(self.needed), self.step) for side in (left, right))
-        matches = np.zeros(len(a), np.int32)
-        for stage, needed in enumerate(self.needed):
-            matches += (left[a, stage] == right[b, stage]).sum(axis=1, dtype=np.int32)
-            alive = matches >= needed
-            a, b, matches = a[alive], b[alive], matches[alive]
-        return a, b
+            a, b = np.repeat(lefts[part], n_partners[part]), ranges(firsts[part], n_partners[part])
+            apart = components[a] != components[b]
+            ends = np.stack(self.survivors(signatures, a[apart], b[apart]))
+            meetings = shelf_of[ends].min(axis=0) * len(shelves) + shelf_of[ends].max(axis=0)
+            meetings, wanted = np.divmod(np.unique(meetings * len(members) + ends), len(members))
+            starts = np.flatnonzero(run_starts(meetings))
+            low, high = np.sort(shelves[np.stack(np.divmod(meetings[starts], len(shelves)))], axis=0)
+            yield pa.record_batch({"low": low, "high": high, "ids": as_lists(ids[wanted], [*starts, len(wanted)])})
 
 
-def confirm_pairs(pairs: pa.Table, docs: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    """Links ``(a, b)`` between components that span those pairs of nodes whose full sets are similar enough.
+def confirm_links(docs: pa.Table, sketcher: Sketcher, test: SequentialTest, threshold: Fraction) -> pa.Table:
+    """Links ``(a, b)`` between components that span all links among ``(component, shelf, text)`` of one or two shelves.
 
-    ``docs`` holds their ``(id, text)``. A pair is skipped once other pairs have connected it.
+    A pair must share a bucket, survive the test, and have full sets that are similar enough. It is skipped once other
+    pairs have connected it. Of two shelves, only the pairs across are looked at.
     """
-    docs, pairs = docs.sort_by("id"), pairs.flatten().sort_by("a.id")
-    shingles, bounds = shingle_sets(docs["text"].combine_chunks(), width)
-    a, b = (docs["id"].to_numpy().searchsorted(pairs[f"{side}.id"].to_numpy()) for side in "ab")
-    component_of = np.zeros(len(docs), np.int64)
-    component_of[a], component_of[b] = pairs["a.component"].to_numpy(), pairs["b.component"].to_numpy()
-    names, node_of = np.unique(component_of, return_inverse=True)
-    forest = Forest(len(names))
-    for first, end in pairwise([*np.flatnonzero(run_starts(a)).tolist(), len(a)]):
-        doc, partners = a[first], b[first:end]
-        partners = partners[forest.roots[node_of[partners]] != forest.roots[node_of[doc]]]
+    docs = docs.sort_by("shelf")
+    shingles, bounds = shingle_sets(docs["text"].combine_chunks(), sketcher.width)
+    buckets, signatures = sketcher.sketch(shingles, bounds)
+    names, node_of = np.unique(docs["component"].to_numpy(), return_inverse=True)
+    forest, second_shelf = Forest(len(names)), int(docs["shelf"].to_numpy().argmax())
+    for doc in range(second_shelf or len(docs)):
+        first = second_shelf or doc + 1
+        partners = first + (forest.roots[node_of[first:]] != forest.roots[node_of[doc]]).nonzero()[0]
+        partners = partners[(buckets[partners] == buckets[doc]).any(axis=1)]
+        _, partners = test.survivors(signatures, np.full(len(partners), doc), partners)
+        if not len(partners):
+            continue
         own, (theirs, their_bounds) = shingles[bounds[doc] : bounds[doc + 1]], take_rows(shingles, bounds, partners)
         shared = row_sums(own.take(own.searchsorted(theirs), mode="clip") == theirs, their_bounds, np.int64)
         union = len(own) + np.diff(their_bounds) - shared

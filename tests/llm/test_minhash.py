@@ -6,11 +6,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from starcast.llm import queries
+from starcast.llm import minhash, queries
 from starcast.llm.components import Components
 from starcast.llm.minhash import Resemblance, drop_near_duplicates, near_duplicate_groups
-from starcast.llm.tasks.shingles import Sketcher
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, words
 from tests.support import NO_BROADCAST, assert_matches_sql, assert_same_rows, rows_of, session_settings
@@ -33,7 +33,8 @@ def hard_corpus() -> list[tuple]:
     return list(zip(draw.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts))
 
 
-def test_groups_equal_brute_force_with_small_tiles_and_no_broadcast(spark, frame):
+def test_groups_equal_brute_force_with_small_tiles_and_shelves_and_no_broadcast(spark, frame, monkeypatch):
+    monkeypatch.setattr(minhash, "_SHELF_SHINGLES", 3000)
     docs = hard_corpus()
     with session_settings(spark, NO_BROADCAST):
         groups = near_duplicate_groups(frame(docs), Resemblance(width=4, tile_size=8))
@@ -59,7 +60,7 @@ def test_the_sequential_test_keeps_links_and_prunes_distant_pairs():
 
     def signatures(n_words: int) -> pa.Array:
         texts = pa.array([numbered(f"d{doc}w", range(n_words)) for doc in range(500)])
-        return Sketcher(rule.width, rule.n_bands, rule.band_rows)(texts).field("signature")
+        return rule.sketcher()(texts).field("signature")
 
     assert all(rule.sequential_test()(signatures(50), signatures(40)).to_pylist())
     assert not any(rule.sequential_test()(signatures(50), signatures(20)).to_pylist())
@@ -77,9 +78,10 @@ def test_the_needed_matches_are_where_the_posterior_passes_the_miss_probability(
         assert posterior(needed - 1, 32 * stage) < 1e-3 <= posterior(needed, 32 * stage)
 
 
-def test_components_of_a_path_and_a_hub_equal_brute_force(table):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_a_path_and_a_hub_equal_brute_force(table, links_per_task):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 190)), (50, 50), (60, 61), (61, 60)]
     nodes = table([(node, node) for node in range(200)], "node bigint, component bigint")
-    labelled = Components(table(links, "a bigint, b bigint")).relabel(nodes)
+    labelled = Components(table(links, "a bigint, b bigint").repartition(5), links_per_task).relabel(nodes)
     assert dict(rows_of(labelled)) == brute_force.components(range(200), links)
