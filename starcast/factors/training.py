@@ -48,7 +48,7 @@ PASSES = 30
 SEED = 123
 
 _INITIAL_SPREAD = 0.15
-_MIN_TASKS = 4
+_MIN_TASKS = 2
 
 # A block takes about 40 MB, and a task packs up to eight of them.
 _BLOCK_PAIRS = 1_000_000
@@ -182,8 +182,8 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _pairs_by_user(training: TrainingSet, ridges: Sequence[Ridge]) -> Gathered:
-    # A task sends a share for each movie, as large as the factors of k / 2 users, so it should hold more ratings.
-    worthwhile = 1 + 2 * training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
+    # A task sends a share for each movie, up to the factors of k / 2 users, so it should hold twice as many ratings.
+    worthwhile = 1 + training.n_rows // (max(ridge.size for ridge in ridges) * max(training.movies.n_rows, 1))
     needed = max(worthwhile, math.ceil(training.n_rows / _TASK_ROWS), _MIN_TASKS)
     n_tasks = min(needed, task_count(training.spark, training.n_rows, _TASK_ROWS))
     return Gathered(training.rows, "user_id", merge=pair_totals, n_tasks=n_tasks)
