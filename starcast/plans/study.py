@@ -38,7 +38,7 @@ def run_study(
     run gives. Stores and returns ``results`` as ``(step, model, scored_on, n_scored, rmse, meets_target)``.
     ``share`` and ``seed`` are those of the split.
     """
-    files = {path: _describe_files(output.spark, path) for path in (ratings_path, movies_path)}
+    files = {"ratings": _fingerprint(output.spark, ratings_path), "movies": _fingerprint(output.spark, movies_path)}
     _claim(output, {**files, "search": repr(search), "share": str(Fraction(str(share))), "seed": str(seed)})
     (output / "sets").fill_once(partial(prepare_study_sets, ratings_path, movies_path, share=share, seed=seed))
     sets = StudySets.open(output / "sets")
@@ -63,12 +63,12 @@ def run_study(
     return output.write("results", with_verdict(results).orderBy("step"))
 
 
-def _describe_files(spark: SparkSession, path: str) -> str:
+def _fingerprint(spark: SparkSession, path: str) -> str:
     """The number and the size of the files at a path, and a digest of their names, sizes and modification times."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     files = spark.read.format("binaryFile").load(path)
     n_files, n_bytes, digest = files.agg(F.count("*"), F.sum("length"), digest).first()
-    return f"{n_files} files, {n_bytes} bytes, digest {digest}"
+    return f"{path}: {n_files} files, {n_bytes} bytes, digest {digest}"
 
 
 def _claim(output: Folder, inputs: dict[str, str]) -> None:
@@ -77,7 +77,7 @@ def _claim(output: Folder, inputs: dict[str, str]) -> None:
     recorded = dict(output.write_once("inputs", record).collect())
     changed = [name for name, value in inputs.items() if recorded.get(name) != value]
     if changed:
-        raise ValueError(f"{output.path} holds a study of other inputs than {changed}; choose another output folder")
+        raise ValueError(f"{output.path} holds a study that differs in {changed}; choose another output folder")
 
 
 def _explore(sets: StudySets, folder: Folder) -> None:

@@ -115,7 +115,7 @@ def test_a_study_is_not_resumed_over_changed_files_or_with_another_seed(tmp_path
     with pytest.raises(ValueError, match="seed"):
         study.run_study(*files, output, seed=2)
     os.utime(write_lines(tmp_path / "ratings.dat", ["1::2::5::4"]), (1, 1))
-    with pytest.raises(ValueError, match="ratings.dat"):
+    with pytest.raises(ValueError, match="'ratings'"):
         study.run_study(*files, output)
 
 
