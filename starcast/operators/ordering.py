@@ -41,8 +41,9 @@ def number_rows(frame: DataFrame, order: Order, name: str = "place") -> DataFram
 class OrderStatistics:
     """Exact access by position to the sorted values of some columns, however many distinct values they have."""
 
-    def __init__(self, counts: DataFrame):
-        """From the distinct values with their numbers of ``copies``."""
+    def __init__(self, rows: DataFrame, are_counted: bool = False):
+        """If the rows ``are_counted``, they are distinct and have their numbers of ``copies``."""
+        counts = rows if are_counted else rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         order = counts.drop("copies").columns
         self._values, self.n_rows = with_running_total(counts, order, F.col("copies"), "last_position")
 

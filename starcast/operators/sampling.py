@@ -127,7 +127,7 @@ def _zero_signs(rows: DataFrame) -> dict[str, Column]:
 
 def _rating_bands(counts: DataFrame) -> tuple[Sequence[float], dict[int, int]]:
     """The inner edges of the right-closed bands, and the number of rows of each band that has any."""
-    ratings = OrderStatistics(counts)
+    ratings = OrderStatistics(counts, are_counted=True)
     if ratings.n_rows == 0:
         return [], {}
     positions = [1 + quantile * (ratings.n_rows - 1) for quantile in _BAND_QUANTILES]
@@ -164,7 +164,7 @@ def _last_drawn_tickets(
         if all(n_read.get(band, 0) >= quota for band, quota in quotas.items()):
             starts = accumulate((n_read[band] for band in quotas), initial=0)
             wanted = {band: start + quota for (band, quota), start in zip(quotas.items(), starts)}
-            found = OrderStatistics(counts).at(wanted.values())
+            found = OrderStatistics(counts, are_counted=True).at(wanted.values())
             last = {band: found[position].ticket for band, position in wanted.items()}
             if all(last[band] > low[band] or reach[band] >= 1 for band in sizes):
                 return last
