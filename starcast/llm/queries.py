@@ -62,10 +62,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    decoded = model.decode(model.encode(read_table(spark, data_dir, "documents")), output="decoded")
-    round_trips = F.col("decoded").eqNullSafe(F.col("text"))
-    n_pieces = F.array_size("piece_ids")
-    return decoded.select("doc_id", n_pieces.alias("n_pieces"), "piece_ids", round_trips.alias("round_trips"))
+    encoded = model.encode_checked(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", F.array_size("encoded.piece_ids").alias("n_pieces"), "encoded.*")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starcast.llm.batches import batch_column
-from starcast.llm.tasks.arrays import as_lists, bounds_of
 from starcast.llm.tasks.trie import DoubleArrayTrie
-from starcast.llm.tasks.viterbi import Segmenter
+from starcast.llm.tasks.viterbi import Segmenter, join_pieces
 
 # How SentencePiece writes a space, a byte and an unknown piece, and how far below all scores it puts the unknown.
 MARKER = "▁"
@@ -72,23 +72,27 @@ class PieceModel:
         Of equally good sequences, that with the longest last piece wins. Every row stays, repeated ones too, and a
         column with the output's name is replaced.
         """
-        return docs.withColumn(output, _unless_null("text", batch_column(docs, self._segmenter, "array<int>", "text")))
+        return docs.withColumn(output, batch_column(docs, self._segmenter, "array<int>", "text"))
 
-    def decode(self, encoded: DataFrame, ids: str = "piece_ids", output: str = "text") -> DataFrame:
-        """The reverse of :meth:`encode`: markers become spaces, and the space that was put in front goes.
+    def encode_checked(self, docs: DataFrame, output: str = "encoded") -> DataFrame:
+        """Like :meth:`encode`, but add ``(piece_ids, round_trips)``: the ids, and whether they decode to the text.
 
-        An id that is null or not in the vocabulary becomes ``UNKNOWN_TEXT``, and bytes that are no UTF-8 become U+FFFD.
+        Both directions run in one Python worker, so the ids cross to the JVM only once.
         """
-        surfaces, unknown = self._surfaces, len(self.pieces)
+        segmenter, surfaces = self._segmenter, self._surfaces
 
-        def join_surfaces(lists: pa.ListArray) -> pa.Array:
-            flat = lists.flatten().fill_null(unknown).to_numpy()
-            parts = surfaces.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
-            return pc.binary_join(as_lists(parts, bounds_of(lists.value_lengths().fill_null(0).to_numpy())), b"")
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = segmenter(texts)
+            is_same = pc.equal(join_pieces(ids, surfaces), texts.cast(pa.binary())).fill_null(True)
+            return pa.StructArray.from_arrays([ids, is_same], ["piece_ids", "round_trips"])
 
-        text = F.make_valid_utf8(batch_column(encoded, join_surfaces, "binary", ids).cast("string"))
-        return encoded.withColumn(output, _unless_null(ids, F.regexp_replace(text, "^ ", "")))
+        checked = batch_column(docs, there_and_back, "struct<piece_ids:array<int>,round_trips:boolean>", "text")
+        return docs.withColumn(output, checked)
 
+    def decode(self, encoded: DataFrame, ids: str = "piece_ids", output: str = "text") -> DataFrame:
+        """The reverse of :meth:`encode`: markers become spaces, and the space that was put in front goes.
 
-def _unless_null(source: str, result: Column) -> Column:
-    return F.when(F.isnotnull(source), result)
+        An id that is null or not in the vocabulary becomes ``UNKNOWN_TEXT``, and bytes that are no UTF-8 become U+FFFD.
+        """
+        data = batch_column(encoded, partial(join_pieces, surfaces=self._surfaces), "binary", ids)
+        return encoded.withColumn(output, F.make_valid_utf8(data.cast("string")))

@@ -60,9 +60,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, [0, *cuts], [*cuts, len(sizes)])
 
 
-def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray, is_null: pa.Array | None = None) -> pa.ListArray:
     """A ragged array for Spark."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values, mask=is_null)
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:

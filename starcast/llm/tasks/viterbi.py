@@ -1,4 +1,4 @@
-"""Cutting a batch of texts into the pieces of highest total log score."""
+"""Cutting a batch of texts into the pieces of highest total log score, and joining pieces again."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starcast.llm.tasks.arrays import as_binary, as_lists, bounds_of, from_binary, ranges, take_rows
 from starcast.llm.tasks.trie import DoubleArrayTrie
@@ -27,7 +28,7 @@ class Segmenter:
     splits_words: bool
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, which gets a leading space unless it is null or empty."""
+        """The ids of each text, which gets a leading space unless it is empty. Null stays null."""
         data, bounds = from_binary(texts)
         is_filled = np.diff(bounds) > 0
         data, bounds = np.insert(data, bounds[:-1][is_filled], _SPACE), bounds + bounds_of(is_filled)
@@ -38,7 +39,7 @@ class Segmenter:
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
         ids, word_bounds = take_rows(*self._best_paths(*from_binary(words.dictionary)), words.indices.to_numpy())
-        return as_lists(ids, word_bounds[cuts.searchsorted(bounds)])
+        return as_lists(ids, word_bounds[cuts.searchsorted(bounds)], texts.is_null())
 
     def _best_paths(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The Viterbi algorithm. Places that no piece spans divide the lattice into stretches that advance together."""
@@ -77,3 +78,13 @@ class Segmenter:
                 edges.append((starts, starts + length, ids))
                 reach[starts] = starts + length
         return *map(np.concatenate, zip(*edges)), reach
+
+
+def join_pieces(lists: pa.ListArray, surfaces: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of each list of ids, less a leading space. The last of the ``surfaces`` stands for any unknown id."""
+    unknown = len(surfaces) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    parts = surfaces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    joined = pc.binary_join(as_lists(parts, bounds, lists.is_null()), b"")
+    return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)

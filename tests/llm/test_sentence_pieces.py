@@ -48,6 +48,7 @@ def test_odd_long_and_repeated_rows_round_trip(frame, model):
     encoded = model.encode(docs)
     assert_same_rows(model.decode(encoded).drop("piece_ids"), docs)
     assert_same_rows(encoded.where("text IS NULL OR text = ''").select("text", "piece_ids"), [(None, None), ("", [])])
+    assert_same_rows(model.encode_checked(docs).select("encoded.*"), encoded.selectExpr("piece_ids", "true"))
     assert rows_of(model.decode(model.encode(frame([])))) == []
 
 
