@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from starcast.llm.tasks.arrays import as_binary, bounds_of, from_binary, owners, portions, ranges
+from starcast.llm.tasks.memory import WordMemory
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 32 << 20
 _BYTES_PER_CALL = 64 << 10
 _BLANKS, _STOPS = b" \n", b".,!?;:"
 
@@ -25,10 +26,10 @@ class BatchTokenizer:
 
     def __init__(self, memory: dict):
         if "tokenizer" not in memory:
-            tokenizer, nothing = Tokenizer.from_str(memory["definition"]), pa.array([], pa.large_binary())
+            tokenizer = Tokenizer.from_str(memory["definition"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            memory.update(tokenizer=tokenizer, words=nothing, ids=nothing)
+            memory.update(tokenizer=tokenizer, words=WordMemory(_REMEMBERED_BYTES))
         self._memory, self._tokenizer = memory, memory["tokenizer"]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,19 +41,13 @@ class BatchTokenizer:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = as_binary(data, cuts).dictionary_encode()
-        ids, word_bounds = from_binary(self._ids_of(encoded.dictionary).take(encoded.indices), TOKEN)
+        of_distinct = self._memory["words"].recall(encoded.dictionary, self._ids_of)
+        ids, word_bounds = from_binary(of_distinct.take(encoded.indices), TOKEN)
         return ids, word_bounds[cuts.searchsorted(bounds)]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        known = self._memory["words"]
-        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        parts = portions(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        ids = pa.concat_arrays([self._memory["ids"], *(self._tokenize(new[part]) for part in parts)])
-        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._memory.update(words=pa.concat_arrays([known, new]), ids=ids)
-        return ids.take(places)
+        parts = portions(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL)
+        return pa.concat_arrays([self._tokenize(words[part]) for part in parts])
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
