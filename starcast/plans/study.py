@@ -5,7 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.analysis.profile import check_sets
@@ -13,12 +13,13 @@ from starcast.factors.tuning import FactorSearch
 from starcast.models.effects import TrainingSet
 from starcast.models.evaluation import score, with_verdict
 from starcast.models.penalties import best_penalty, holdout_curves
-from starcast.operators.frames import small_table, union_all
+from starcast.operators.frames import union_all
 from starcast.operators.sampling import HOLDOUT_SHARE
 from starcast.plans.evaluation import FINAL_SEED, evaluate_effects_model, evaluate_factor_model
 from starcast.plans.exploration import write_exploration_report
 from starcast.plans.leaderboard import compare_all_models
 from starcast.plans.study_sets import StudySets, prepare_study_sets
+from starcast.resuming import claim, fingerprint
 from starcast.session import concurrently
 from starcast.storage import Folder
 
@@ -38,8 +39,8 @@ def run_study(
     run gives. Stores and returns ``results`` as ``(step, model, scored_on, n_scored, rmse, meets_target)``.
     ``share`` and ``seed`` are those of the split.
     """
-    files = {"ratings": _fingerprint(output.spark, ratings_path), "movies": _fingerprint(output.spark, movies_path)}
-    _claim(output, {**files, "search": repr(search), "share": str(Fraction(str(share))), "seed": str(seed)})
+    files = {"ratings": fingerprint(output.spark, ratings_path), "movies": fingerprint(output.spark, movies_path)}
+    claim(output, {**files, "search": repr(search), "share": str(Fraction(str(share))), "seed": str(seed)})
     (output / "sets").fill_once(partial(prepare_study_sets, ratings_path, movies_path, share=share, seed=seed))
     sets = StudySets.open(output / "sets")
     stages = {
@@ -63,23 +64,6 @@ def run_study(
     return output.write("results", with_verdict(results).orderBy("step"))
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """The number and the size of the files at a path, and a digest of their names, sizes and modification times."""
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    files = spark.read.format("binaryFile").load(path)
-    n_files, n_bytes, digest = files.agg(F.count("*"), F.sum("length"), digest).first()
-    return f"{path}: {n_files} files, {n_bytes} bytes, digest {digest}"
-
-
-def _claim(output: Folder, inputs: dict[str, str]) -> None:
-    """Record the inputs, and refuse to resume a study of other or changed files, or with other settings."""
-    record = small_table(output.spark, inputs.items(), "input string, value string")
-    recorded = dict(output.write_once("inputs", record).collect())
-    changed = [name for name, value in inputs.items() if recorded.get(name) != value]
-    if changed:
-        raise ValueError(f"{output.path} holds a study that differs in {changed}; choose another output folder")
-
-
 def _explore(sets: StudySets, folder: Folder) -> None:
     folder.write("checks", check_sets({"dev": sets.dev, "validation": sets.validation}, training="dev"))
     write_exploration_report(sets.dev, None, folder)
