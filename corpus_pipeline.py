@@ -7,15 +7,20 @@ operator's docstring says what becomes of null, empty and repeated rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.filters import quality_model, toxicity_model
 from starcast.llm.minhash import drop_near_duplicates
-from starcast.llm.packing import pack_documents
+from starcast.llm.packing import build_sequences, pack_documents
 from starcast.llm.pii import mask_personal_data
 from starcast.llm.tables import PACKING_TOKENIZER, read_table, tokenizer_path
-from starcast.storage import stage
+from starcast.operators.frames import small_table
+from starcast.resuming import claim, fingerprint
+from starcast.session import build_session
+from starcast.storage import Folder, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(sf_dir: str, output: Folder) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result as ``<stage>/rows``, and the padded ``sequences`` too.
+
+    Running again on the same output skips the finished stages, and raises an error if the tables have changed since.
+    Stores and returns the ``report``: ``(step, stage, rows_in, rows_out)``.
+    """
+    spark = output.spark
+    files = {name: fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels")}
+    claim(output, {**files, "stages": " ".join(name for name, _ in STAGES)})
+    docs, report = read_table(spark, sf_dir, "documents"), []
+    n_rows = docs.count()
+    for step, (name, apply) in enumerate(STAGES, 1):
+        (output / name).fill_once(lambda folder: folder.write("rows", apply(spark, docs, sf_dir)))
+        docs, n_before = (output / name).read("rows"), n_rows
+        n_rows = docs.count()
+        report.append((step, name, n_before, n_rows))
+    output.write_once("sequences", build_sequences(docs))
+    return output.write("report", small_table(spark, report, "step int, stage string, rows_in bigint, rows_out bigint"))
+
+
+def main() -> None:
+    """Run or resume :func:`build_corpus` from the command line, and show its report."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences, or resume doing so.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' results, the sequences and the report")
+    parser.add_argument("--master", help="the Spark master, if spark-submit doesn't give one")
+    options = parser.parse_args()
+    build_corpus(options.data_dir, Folder(build_session(options.master), options.output)).orderBy("step").show()
+
+
+if __name__ == "__main__":
+    main()
