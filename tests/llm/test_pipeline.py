@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -44,3 +45,23 @@ def test_the_stages_on_a_corpus_with_odd_rows_and_extra_columns(spark, table):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
+
+
+def test_a_stopped_build_resumes_unless_its_tables_have_changed(output, tmp_path, monkeypatch):
+    def drop_second(spark, docs, folder):
+        return docs.where("doc_id != 2")
+
+    def stop(spark, docs, folder):
+        raise InterruptedError
+
+    folder = write_corpus(tmp_path, [(1, " a a a"), (2, "gone"), (3, None)], [(1, 1, 0)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("filter", drop_second), ("packing", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_corpus(folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("filter", stop), ("packing", corpus_pipeline.pack)])
+    assert sorted(rows_of(corpus_pipeline.build_corpus(folder, output))) == [(1, "filter", 3, 2), (2, "packing", 2, 2)]
+    assert rows_of(output.read("sequences").select("sequence_id", "n_tokens")) == [(0, 5)]
+
+    write_corpus(tmp_path, [(1, "another text")], [(1, 1, 0)])
+    with pytest.raises(ValueError, match="documents"):
+        corpus_pipeline.build_corpus(folder, output)
