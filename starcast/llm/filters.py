@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.quality import QualityModel, fit_quality, statistics_of
+from starcast.llm.quality import QualityModel, fit_quality, labelled_examples
 from starcast.llm.tables import is_held_out, read_table, training_labels
 from starcast.llm.toxicity import ToxicityModel, fit_toxicity
 
@@ -21,5 +21,4 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """Every document with a quality label is an example."""
     docs = read_table(spark, data_dir, "documents").where(~is_held_out())
-    measured = docs.select("doc_id", statistics_of(docs).alias("statistics"))
-    return fit_quality(measured.join(training_labels(spark, data_dir, "quality"), "doc_id"))
+    return fit_quality(labelled_examples(docs, training_labels(spark, data_dir, "quality")))

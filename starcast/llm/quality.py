@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import batch_column, sum_batches
+from starcast.llm.rows import narrow_table
 from starcast.llm.tasks.statistics import STATISTICS, FourierFeatures, text_statistics
 from starcast.storage import stage
 
@@ -59,6 +60,19 @@ def statistics_of(docs: DataFrame) -> Column:
     return batch_column(docs, text_statistics, "array<double>", "text")
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(statistics, label)`` for each row of ``(doc_id, text)`` and row of ``(doc_id, label)`` with the same id.
+
+    No text is shuffled. Labels that are few enough to broadcast pick their texts before those are measured; beyond
+    that all texts are measured, and their statistics are joined. Other columns are not read.
+    """
+    texts, known = docs.select("doc_id", "text"), narrow_table(labels.select("doc_id", "label"), "doc_id")
+    statistics = statistics_of(texts).alias("statistics")
+    if known.is_small:
+        return known.join_to(texts, "inner").select(statistics, "label")
+    return texts.select("doc_id", statistics).join(known.table, "doc_id").drop("doc_id")
+
+
 def fit_quality(
     examples: DataFrame, n_frequencies: int = 128, bandwidth: float = 4.0, ridge: float = 0.1, seed: int = 0
 ) -> QualityModel:

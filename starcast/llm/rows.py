@@ -11,12 +11,17 @@ from starcast.operators.skew import HotKeys
 WIDE_JOIN_BYTES = 32 << 20
 
 
+def narrow_table(table: DataFrame, id: str) -> Lookup:
+    """Compute and measure a table that wide rows are joined to. Within ``WIDE_JOIN_BYTES`` it may be broadcast."""
+    return Lookup.of(table, id).broadcast_up_to(WIDE_JOIN_BYTES)
+
+
 def join_by_id(rows: DataFrame, table: DataFrame, id: str, how: str = "inner") -> DataFrame:
-    """Join wide rows, such as texts, that each have their own id to a narrow table.
+    """Join wide rows, such as texts, that each have their own id to a :func:`narrow_table`.
 
-    The table is computed and measured. Within ``WIDE_JOIN_BYTES`` it is broadcast, and beyond that both are shuffled.
+    If that is too large to broadcast, both are shuffled.
     """
-    return Lookup.of(table, id).broadcast_up_to(WIDE_JOIN_BYTES).join_to(rows, how, hot_keys=HotKeys(0, None))
+    return narrow_table(table, id).join_to(rows, how, hot_keys=HotKeys(0, None))
 
 
 def one_row_per_id(rows: DataFrame, id: str, value: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import queries
-from starcast.llm.quality import fit_quality, isotonic_fit, statistics_of
+from starcast.llm.quality import fit_quality, isotonic_fit, labelled_examples, statistics_of
 from starcast.llm.sampling import balanced_sample
 from starcast.llm.tables import read_table
 from starcast.llm.tasks.statistics import STATISTICS, FourierFeatures, text_statistics
@@ -92,6 +92,13 @@ def test_isotonic_regression_pools_what_falls():
     assert x == pytest.approx([0, 2.25, 4]) and y == pytest.approx([0.1, 0.325, 0.9])
 
 
+def test_the_examples_are_the_labelled_texts_by_either_join(frame, each_join_route):
+    docs = [(1, "One. Two"), (1, "One. Two"), (2, None), (3, "no label"), (None, "no id")]
+    labels = frame([(1, 1), (2, 0), (4, 1), (None, 0)], "doc_id bigint, good int").withColumn("label", F.col("good"))
+    first, empty = text_statistics(pa.array(["One. Two", None])).to_pylist()
+    assert_same_rows(labelled_examples(frame(docs), labels), [(first, 1), (first, 1), (empty, 0)])
+
+
 def test_quality_weights_solve_the_whole_ridge_problem_and_odd_texts_get_a_score(frame):
     # Every fourth text is deliberately spoiled.
     texts = [prose(id, 20 + id).replace(" ", " " if id % 4 else "### ") for id in range(80)]
