@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from starcast.factors import matching, tuning
@@ -192,3 +194,37 @@ def test_losing_the_cached_blocks_between_passes_leaves_the_model_alone(spark, t
 def test_settings_are_validated():
     with pytest.raises(ValueError, match="positive penalty"):
         FactorSettings(penalty=0, prior=0)
+
+
+@pytest.mark.parametrize("max_matrix_bytes", [1 << 20, 0])
+def test_errors_scored_in_the_blocks_are_those_of_the_stored_models(table, max_matrix_bytes):
+    busy = [(9, number % 40, 1.0 + number % 3, 0) for number in range(2000)]
+    unseen = [(-5, 3, 2.0, 0), (7, 123_456, 1.0, 0), (7, -123_456, 1.0, 0), (9, 123_456, 1.0, 0)]
+    training, held_out = TrainingSet(table(ODD_ROWS + busy)), table(odd_ratings(900, 2) + busy[:200] + unseen)
+    grid = [FactorSettings(3, 0.2), SMALL]
+    stored = fit_side_by_side(training, grid, [2]).score_parts(held_out, [3, 4]).select("part", "rmse")
+    errors = learning.held_out_errors(training, held_out, grid, 2, max_matrix_bytes=max_matrix_bytes)
+    assert_same_rows(enumerate(errors), stored, 1e-6)
+
+
+def test_cross_validation_stores_no_user_factors(table, monkeypatch):
+    stored, of = [], Lookup.of
+    monkeypatch.setattr(Lookup, "of", lambda rows, key, **measures: stored.append(key) or of(rows, key, **measures))
+    trials = tuning.cross_validate(table(ODD_ROWS), tuning.FactorSearch([SMALL], n_folds=2, trial_passes=1))
+    assert trials.first().cv_rmse > 0 and set(stored) == {"movie_id"}
+
+
+def test_shuffle_files_do_not_pile_up_from_pass_to_pass(training, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
+
+    def counting_files(movies):
+        before, matrix = shuffle_files(), broadcast_matrix(movies)
+        left.append(len(shuffle_files() - before))
+        return matrix
+
+    left = []
+    monkeypatch.setattr(learning, "broadcast_matrix", counting_files)
+    fit_factors(training, SMALL, passes=4)
+    _, by_the_layout, *by_later_passes = left
+    assert by_the_layout > 0 and by_later_passes == [0, 0, 0]
