@@ -27,7 +27,7 @@ from starcast.operators.frames import small_table
 from starcast.operators.lookup import Lookup
 from starcast.sources.tables import RATING_SCHEMA
 from tests.made_up import NAN, odd_ratings, ratings_with_tastes
-from tests.support import assert_same_rows, factors_of, rows_of, session_settings, solved_one_by_one, usable
+from tests.support import assert_same_rows, factors_of, plan_of, rows_of, session_settings, solved_one_by_one, usable
 
 ODD_ROWS = odd_ratings(3000, 1)
 SMALL = FactorSettings(n_factors=4)
@@ -228,3 +228,8 @@ def test_shuffle_files_do_not_pile_up_from_pass_to_pass(training, monkeypatch):
     fit_factors(training, SMALL, passes=4)
     _, by_the_layout, *by_later_passes = left
     assert by_the_layout > 0 and by_later_passes == [0, 0, 0]
+
+
+def test_rows_are_not_shuffled_again_once_they_carry_user_factors(spark, table, model):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        assert "hashpartitioning(movie_id" not in plan_of(model.scored_rows(table(ODD_ROWS)))
