@@ -18,7 +18,7 @@ from starcast.factors import matching, tuning
 from starcast.factors import training as learning
 from starcast.factors.model import FactorModel, broadcast_matrix
 from starcast.factors.tasks.blocks import movie_shares, pack_blocks, with_all_movies
-from starcast.factors.tasks.least_squares import Ridge
+from starcast.factors.tasks.least_squares import Ridge, by_ridge, solve_stacks, stack_by
 from starcast.factors.tasks.shares import Shares
 from starcast.factors.training import FactorSettings, fit_factors, fit_new_users, fit_side_by_side
 from starcast.models.effects import TrainingSet
@@ -233,3 +233,16 @@ def test_shuffle_files_do_not_pile_up_from_pass_to_pass(training, monkeypatch):
 def test_rows_are_not_shuffled_again_once_they_carry_user_factors(spark, table, model):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert "hashpartitioning(movie_id" not in plan_of(model.scored_rows(table(ODD_ROWS)))
+
+
+@pytest.mark.parametrize("n_partners", [1, 2, 5, 17])
+def test_many_users_are_solved_exactly_without_a_general_solver(n_partners, monkeypatch):
+    random, ridges = np.random.default_rng(0), [Ridge(0, 8, 0.1, 1.0, 2.0)]
+    users, partners = np.arange(400).repeat(n_partners), random.normal(size=(50, 8))
+    movies, n, means = random.integers(50, size=len(users)), 1 + (users % 7 == 0), random.random(len(users))
+    ratings = zip(*(column.repeat(n).tolist() for column in (users, movies, means)))
+    expected = solved_one_by_one(ratings, dict(enumerate(partners)), 0.1, 1.0, 2.0)
+    monkeypatch.delattr(np.linalg, "solve")
+    (stack,) = stack_by(users, movies, n, n * means)
+    (solved,) = solve_stacks([stack], by_ridge(partners, ridges), ridges)
+    assert_same_rows(zip(stack.ids.tolist(), stack.n.tolist(), solved.tolist()), expected, 1e-6)
