@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starcast.factors import matching, tuning
 from starcast.factors import training as learning
 from starcast.factors.model import FactorModel, broadcast_matrix
+from starcast.factors.tasks import shares as sharing
 from starcast.factors.tasks.blocks import movie_shares, pack_blocks, with_all_movies
 from starcast.factors.tasks.least_squares import Ridge, by_ridge, solve_stacks, stack_by
 from starcast.factors.tasks.shares import Shares
@@ -246,3 +247,20 @@ def test_many_users_are_solved_exactly_without_a_general_solver(n_partners, monk
     (stack,) = stack_by(users, movies, n, n * means)
     (solved,) = solve_stacks([stack], by_ridge(partners, ridges), ridges)
     assert_same_rows(zip(stack.ids.tolist(), stack.n.tolist(), solved.tolist()), expected, 1e-6)
+
+
+@pytest.mark.parametrize("bound", ["_LISTED_BYTES", "_HELD_BYTES"])
+def test_shares_that_are_joined_or_sent_early_give_the_same_factors(bound, monkeypatch):
+    random, shares = np.random.default_rng(0), Shares([Ridge(0, 8, 0.1, 1.0, 2.0)])
+    users = by_ridge(random.normal(size=(200, 8)), shares.ridges)
+    stacks = [
+        (stack, users)
+        for _ in range(10)
+        for stack in stack_by(random.zipf(1.3, 200) % 500, np.arange(200), np.ones(200, int), random.random(200))
+    ]
+
+    def solved(batches) -> list[tuple]:
+        return rows_of(pa.Table.from_batches(shares.solve([pa.concat_batches(list(batches)).sort_by("id")])))
+
+    monkeypatch.setattr(sharing, bound, 20_000)
+    assert_same_rows(solved(shares.of_stacks(stacks)), solved(shares.of_stack(*each) for each in stacks))
