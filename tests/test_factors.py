@@ -264,3 +264,16 @@ def test_shares_that_are_joined_or_sent_early_give_the_same_factors(bound, monke
 
     monkeypatch.setattr(sharing, bound, 20_000)
     assert_same_rows(solved(shares.of_stacks(stacks)), solved(shares.of_stack(*each) for each in stacks))
+
+
+def test_a_block_takes_few_bytes_per_pair():
+    users, movies = np.divmod(np.arange(64_000), 64)
+    pairs = pa.table({"user_id": users, "movie_id": movies, "n": np.ones_like(users), "total": movies % 10 / 3})
+    (block,) = pack_blocks(pairs.to_batches(), 10**6)
+    assert block["block"].nbytes < 10 * len(pairs)
+
+
+@pytest.mark.parametrize("whole, total", [(127, 3.5), (128, 0.1), (32_768, 1e39), (2**31, 2.0**24 + 1)])
+def test_stacks_lose_no_digit(whole, total):
+    (stack,) = stack_by(*(np.array([value]) for value in (1, whole, whole, total)))
+    assert [column.item() for column in (*stack[:4], stack.levels[stack.codes])] == [1, whole, whole, whole, total]
