@@ -277,3 +277,9 @@ def test_a_block_takes_few_bytes_per_pair():
 def test_stacks_lose_no_digit(whole, total):
     (stack,) = stack_by(*(np.array([value]) for value in (1, whole, whole, total)))
     assert [column.item() for column in (*stack[:4], stack.levels[stack.codes])] == [1, whole, whole, whole, total]
+
+
+def test_only_models_with_large_shares_get_large_tasks():
+    grids = [FactorSettings()], tuning.SETTINGS_GRID
+    narrow, wide = (learning._task_rows(10_000, learning.centred_ridges(grid, 3.5)) for grid in grids)
+    assert narrow <= 2_000_000 < wide < 8_000_000
