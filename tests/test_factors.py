@@ -283,3 +283,17 @@ def test_only_models_with_large_shares_get_large_tasks():
     grids = [FactorSettings()], tuning.SETTINGS_GRID
     narrow, wide = (learning._task_rows(10_000, learning.centred_ridges(grid, 3.5)) for grid in grids)
     assert narrow <= 2_000_000 < wide < 8_000_000
+
+
+def test_no_task_merges_and_sorts_much_more_than_a_block(table, monkeypatch):
+    def measuring(pairs, block_pairs):
+        sizes.extend(n for _, n in rows_of(pairs.groupBy(F.spark_partition_id()).count()))
+        return blocks_of(pairs, block_pairs)
+
+    sizes, blocks_of = [], learning._blocks_of
+    training = TrainingSet(table([(number // 3, number % 50, 1.0 + number % 5, 0) for number in range(6000)]))
+    whole = fit_factors(training, SMALL, passes=1)
+    monkeypatch.setattr(learning, "_BLOCK_PAIRS", 250)
+    monkeypatch.setattr(learning, "_blocks_of", measuring)
+    assert_same_rows(fit_factors(training, SMALL, passes=1).factors_by_side(), whole.factors_by_side(), 1e-5)
+    assert sum(sizes) == 6000 and max(sizes) < 1.5 * 250
