@@ -297,3 +297,12 @@ def test_no_task_merges_and_sorts_much_more_than_a_block(table, monkeypatch):
     monkeypatch.setattr(learning, "_blocks_of", measuring)
     assert_same_rows(fit_factors(training, SMALL, passes=1).factors_by_side(), whole.factors_by_side(), 1e-5)
     assert sum(sizes) == 6000 and max(sizes) < 1.5 * 250
+
+
+def test_repeats_are_merged_when_a_block_is_packed():
+    def packed(**columns) -> bytes:
+        (block,) = pack_blocks(pa.table(columns).to_batches(), 100)
+        return block["block"][0].as_py()
+
+    repeated = packed(user_id=[1, 1, 1, 2], movie_id=[5, 6, 5, 5], n=[1, 1, 1, 1], total=[1.0, 2.0, 4.0, 3.0])
+    assert repeated == packed(user_id=[1, 1, 2], movie_id=[5, 6, 5], n=[2, 1, 1], total=[5.0, 2.0, 3.0])
