@@ -11,7 +11,6 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from starcast.factors import matching, tuning
@@ -215,9 +214,11 @@ def test_cross_validation_stores_no_user_factors(table, monkeypatch):
     assert trials.first().cv_rmse > 0 and set(stored) == {"movie_id"}
 
 
-def test_shuffle_files_do_not_pile_up_from_pass_to_pass(training, monkeypatch):
+def test_shuffle_files_do_not_pile_up_from_pass_to_pass(spark, training, monkeypatch):
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
     def shuffle_files() -> set[Path]:
-        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
     def counting_files(movies):
         before, matrix = shuffle_files(), broadcast_matrix(movies)
