@@ -11,6 +11,7 @@ from starcast.functions.literals import as_double
 from starcast.models.effects import DEFAULT_PENALTY, EffectsModel, TrainingSet
 from starcast.operators.gathered import Gathered
 from starcast.operators.lookup import Lookup
+from starcast.storage import stage
 
 # After so many passes without progress, only rounding is left.
 _IDLE_PASSES = 8
@@ -60,4 +61,6 @@ def _slopes(training: TrainingSet, by_user: Gathered, movies: Lookup, lam: float
         (lam + F.sum(lam / user_weight)).alias("relief"),
     )
     largest_step = F.max(F.abs("pull") / (F.col("n_i") + lam))
-    return Lookup.of(by_movie, "movie_id", shift=F.sum("pull") / F.sum("relief"), largest_step=largest_step)
+    # A checkpoint would hand on Spark's size estimate, which a pass with hot users squares until planning stalls.
+    stored = stage(by_movie)
+    return Lookup.of_stored(stored, "movie_id", shift=F.sum("pull") / F.sum("relief"), largest_step=largest_step)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from itertools import pairwise
 
@@ -16,7 +17,7 @@ from starcast.plans.evaluation import final_effects_evaluation
 from starcast.plans.leaderboard import compare_effect_models
 from starcast.queries.effects import converged_effects
 from tests.made_up import odd_ratings, write_tables
-from tests.support import assert_same_rows, rows_of, usable
+from tests.support import assert_same_rows, plan_of, rows_of, usable
 
 TRIPLES = "user_id bigint, movie_id bigint, rating double"
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (1, 30, 4.0), (2, 10, 4.0), (2, 20, 2.0), (3, 20, 2.5), (3, 30, 4.5), (3, 40, 3.0)]
@@ -138,6 +139,12 @@ def test_joint_effects_agree_with_their_own_refit(table, each_join_route):
         assert fitted[key] == (len(values), pytest.approx(sum(values) / (len(values) + 5), abs=5e-4))
 
 
+def test_a_hot_user_does_not_inflate_size_estimates_from_pass_to_pass(table):
+    busy = [(9, number % 40, 1.0 + number % 3, 0) for number in range(2000)]
+    model = fit_joint_effects(TrainingSet(table(odd_ratings(1000, 1) + busy)))
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", plan_of(model.movies.table, "cost"))
+
+
 def test_joint_effects_of_no_ratings(spark, empty_dir):
     assert converged_effects(spark, empty_dir).count() == 0
 
