Pack documents with less tokenizer work per new word

Symptom: The packing query (op5, packed_pieces) took 269 CPU seconds a GB, 220 of them in Python.
Evidence: In a profile, most Python time went to Tokenizer.encode on words not seen before; it splits them again and tracks offsets that nobody reads. The tokenizing stage took 120 task seconds on 0.51 GB.
Fix: Words made only of letters are cut free of punctuation and line feeds and go straight to the tokenizer's own model. Other words and other kinds of tokenizer keep the full route, and the ids are the same.
Effect: at 0.6 GB of input CPU 392 -> 306 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2157 -> 1620 s, shuffle 10.46 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 10.76 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 236 -> 219 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
+from string import punctuation
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +19,9 @@ _REMEMBERED_BYTES = 32 << 20
 _BYTES_PER_CALL = 64 << 10
 _BLANKS, _STOPS = b" \n", b".,!?;:"
 
+# Latin, Greek or Cyrillic letters after an optional space. A byte-level splitter leaves such a word in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ʯΎ-ΡΣ-ϵЀ-ҁ]+$"
+
 
 class BatchTokenizer:
     """Gives exactly the tokenizer's ids, but asks it only about words that it has not been asked about before.
@@ -38,6 +44,8 @@ class BatchTokenizer:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._ends_tokens_with_words():
             is_cut[1:-1] = _word_ends(data)
+        if self._leaves_plain_words_whole():
+            is_cut[_plain_word_edges(data, bounds, self._free_punctuation())] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = as_binary(data, cuts).dictionary_encode()
@@ -47,7 +55,25 @@ class BatchTokenizer:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         parts = portions(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL)
-        return pa.concat_arrays([self._tokenize(words[part]) for part in parts])
+        tokenize = self._tokenize_by_kind if self._leaves_plain_words_whole() else self._tokenize
+        return pa.concat_arrays([tokenize(words[part]) for part in parts])
+
+    def _tokenize_by_kind(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
+        is_other = pc.invert(is_plain)
+        ids = pc.replace_with_mask(words, is_plain, self._apply_model(words.filter(is_plain)))
+        return pc.replace_with_mask(ids, is_other, self._tokenize(words.filter(is_other)))
+
+    def _apply_model(self, words: pa.Array) -> pa.Array:
+        """For words that need no splitting. Splitting and tracking offsets cost about as much as the model itself."""
+        tokenize, alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+        ids, bounds = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            spelled, _ = codecs.charmap_decode(word, "strict", alphabet)
+            for token in tokenize(spelled):
+                ids.append(token.id)
+            bounds.append(len(ids))
+        return as_binary(np.array(ids, TOKEN), np.array(bounds))
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
@@ -66,6 +92,16 @@ class BatchTokenizer:
             and not any(token.rstrip or set(token.content.encode()) & set(_BLANKS + _STOPS) for token in added)
         )
 
+    def _leaves_plain_words_whole(self) -> bool:
+        """Whether a ``_PLAIN_WORD`` reaches the model as it is, because no added token can start inside it."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return self._ends_tokens_with_words() and not any(token.content[:1].isalpha() for token in added)
+
+    def _free_punctuation(self) -> list[int]:
+        """The marks that occur in no added token. To one that must be a word by itself, ``_`` is no mark."""
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return [ord(mark) for mark in punctuation if mark != "_" and mark not in added]
+
 
 def cut_documents(batch: pa.RecordBatch, tokenize: BatchTokenizer, end_id: int, max_length: int) -> pa.RecordBatch:
     """From ``(doc_id, text)``, each document's ids and the end id, in pieces of ``max_length`` and one for the rest."""
@@ -84,11 +120,31 @@ def cut_documents(batch: pa.RecordBatch, tokenize: BatchTokenizer, end_id: int,
     return pa.record_batch(pieces)
 
 
+def _byte_alphabet() -> str:
+    """How a byte-level vocabulary spells the 256 bytes: printable ones as themselves, the others from U+0100 on."""
+    characters, stand_ins = set(pre_tokenizers.ByteLevel.alphabet()), map(chr, range(0x100, 0x200))
+    return "".join(chr(byte) if chr(byte) in characters else next(stand_ins) for byte in range(0x100))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Between each two bytes, whether a blank follows something visible or a punctuation mark follows a letter."""
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_letter = _is_letter(data)
     is_visible = (data > ord(" ")) & (data <= ord("~"))
     # No character from U+00C0 to U+07FF is white space.
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_blank, is_stop = (np.logical_or.reduce([data[1:] == byte for byte in kind]) for kind in (_BLANKS, _STOPS))
     return is_visible[:-1] & is_blank | is_letter[:-1] & is_stop
+
+
+def _plain_word_edges(data: np.ndarray, bounds: np.ndarray, marks: list[int]) -> np.ndarray:
+    """Further places that no token crosses: between a letter and a mark, and around a line feed before a letter."""
+    is_letter = _is_letter(data)
+    ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] != ord(" "))) + 1
+    # A line feed that ends one text has nothing to do with the letter that starts the next.
+    line_starts = np.setdiff1d(np.flatnonzero((data[:-1] == ord("\n")) & is_letter[1:]) + 1, bounds)
+    return np.concatenate([ends[np.isin(data[ends], marks)], line_starts - 1, line_starts])
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    lower = data | 0x20
+    return (lower >= ord("a")) & (lower <= ord("z"))

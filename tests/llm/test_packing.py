@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from starcast.llm import queries
 from starcast.llm.cutting_stock import best_patterns, choose_patterns, solve_relaxation
@@ -90,6 +90,42 @@ def test_tokenizing_distinct_words_equals_tokenizing_whole_texts(memory, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def assert_tokenized_like_whole_texts(tokenizer: Tokenizer, texts: list[bytes | None]) -> None:
+    ids, bounds = BatchTokenizer({"definition": tokenizer.to_str()})(pa.array(texts, pa.binary()))
+    for text, found in zip(texts, np.split(ids, bounds[1:-1]), strict=True):
+        assert found.tolist() == tokenizer.encode((text or b"").decode(errors="replace")).ids, text
+
+
+def test_only_what_may_need_splitting_goes_through_the_whole_tokenizer(monkeypatch):
+    asked, tokenize = set(), BatchTokenizer._tokenize
+
+    def recording(self, words):
+        asked.update(words.to_pylist())
+        return tokenize(self, words)
+
+    monkeypatch.setattr(BatchTokenizer, "_tokenize", recording)
+    texts = ["Plain words) in cafés, über слова\nNext to 42".encode()]
+    assert_tokenized_like_whole_texts(Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)), texts)
+    assert asked == {b")", b",", b"\n", b" 42"}
+
+
+def test_every_short_character_is_tokenized_like_whole_texts():
+    texts = [f" a{c}b {c}{c}).\n\n{c}s{c}'s".encode() for c in map(chr, range(0x800))]
+    assert_tokenized_like_whole_texts(Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)), texts)
+
+
+@pytest.mark.parametrize(
+    "added", [[], ["he"], ["s)"], [AddedToken("-s", single_word=True)], [AddedToken("-s)", lstrip=True)]], ids=str
+)
+def test_odd_texts_and_added_tokens_are_tokenized_like_whole_texts(added):
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    tokenizer.add_tokens(added)
+    parts = [part.encode() for part in (" ", "\n", "the", "s", "é", "×", "'", ")", "-", "_", "<|endoftext|>")]
+    # Corrupted text, made up for this test: each half of a two-byte character.
+    texts = [b"".join(chosen) for chosen in product([*parts, b"\xa9"], repeat=4)] + [b"\xc3))", b"s\xc3"]
+    assert_tokenized_like_whole_texts(tokenizer, [None, b"", *texts])
+
+
 def test_the_knapsack_equals_trying_every_pattern():
     sizes, prices = np.array([2, 3, 7, 11]), np.array([0.3, 0.55, -0.1, 2.1])
     fitting = [pattern for pattern in map(np.array, product(range(11), repeat=4)) if pattern @ sizes <= 20]
