Read the log three times, not five, in three_way_split

Symptom: three_way_split read 44.2M rows to label 7M ratings, and fetched 292 MB from shuffles that wrote 173 MB.
Evidence: The rating counts and each draw's known ids took a whole pass each, and the count of equal rows was finished twice only to look for large groups of copies.
Fix: One pass counts the ratings and finds the few ids that a draw could take away; only their rows are looked up for the second draw. Large groups of copies are found from the stored files, which also serves stratified_holdout. The rows drawn are the same.
Effect: at 1 GB of input CPU 999 -> 782 s, shuffle 1.82 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.34 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 3662 -> 2899 s, shuffle 12.32 -> 11.38 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 14.15 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 772 -> 810 MB; with hot keys, at 1 GB of input CPU 883 -> 776 s, shuffle 1.75 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.25 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starcast.functions.literals import as_bigint
 from starcast.functions.ratings import has_rating
 from starcast.operators.ordering import OrderStatistics
+from starcast.operators.skew import HotKeys
 from starcast.session import shuffle_partitions
 from starcast.storage import checkpoint, stage
 
@@ -39,10 +40,14 @@ _NEAR = Fraction(11, 10)
 
 @dataclass(frozen=True)
 class Draw:
-    """Expressions for a row's band and for whether it was drawn, valid for the rows that the draw was made from."""
+    """Expressions for a row's band and for whether it was drawn, valid for the rows that the draw was made from.
+
+    A draw ``stays_near`` if it takes no row that :meth:`Lottery.is_far` from it. Only a small band makes it go further.
+    """
 
     band: Column
     drawn: Column
+    stays_near: bool
 
 
 class Lottery:
@@ -57,12 +62,23 @@ class Lottery:
         if not 0 < self._share < 1:
             raise ValueError(f"the share to draw must lie between 0 and 1, not {share}")
         self._last_near = _ticket_at(self._share * _NEAR)
-        rows = number_copies(ratings)
+        columns = [*ratings.columns, COPY_NO]
         # The hash skips nulls and the sign of a zero, so those are hashed as well.
-        content = [*rows.columns, *map(F.isnull, rows.columns), *_zero_signs(rows).values()]
+        content = [*columns, *map(F.isnull, columns), *_zero_signs(ratings).values()]
         self._tickets = [F.xxhash64(F.lit(seed), *content) for seed in seeds]
         zones = {f"_far_{draw}": (ticket > self._last_near).cast("int") for draw, ticket in enumerate(self._tickets)}
-        self.rows = stage(rows.withColumns(zones), partition_by=list(zones))
+        self.rows = number_copies(ratings, lambda rows: stage(rows.withColumns(zones), partition_by=list(zones)))
+
+    def is_far(self, number: int) -> Column:
+        """Whether a row lies in the files whose tickets are well above the share that the draw of that index takes."""
+        return F.col(f"_far_{number}") == 1
+
+    def hot_keys(self, key: str) -> HotKeys:
+        """Estimated from the rows near all draws, which are a random sample with files of its own."""
+        sample, weight = self.rows, Fraction(1)
+        for number in range(len(self._tickets)):
+            sample, weight = sample.where(~self.is_far(number)), weight / min(self._share * _NEAR, 1)
+        return HotKeys.of_counts(sample, key, F.lit(float(weight)))
 
     def draw(self, number: int, rows: DataFrame, counts: DataFrame) -> Draw:
         """With the seed of that index, draw ``ceil(share * n)`` of each band's ``n`` among some of the staged rows.
@@ -72,7 +88,7 @@ class Lottery:
         cuts, sizes = _rating_bands(counts)
         band, ticket = sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0)), self._tickets[number]
         if not sizes:
-            return Draw(band, F.lit(False))
+            return Draw(band, F.lit(False), stays_near=True)
 
         def up_to(limits: Mapping[int, int]) -> Column:
             in_files = F.col(f"_far_{number}") <= int(max(limits.values()) > self._last_near)
@@ -81,7 +97,8 @@ class Lottery:
         def tickets_up_to(limits: Mapping[int, int]) -> DataFrame:
             return rows.where(up_to(limits)).select(band.alias("band"), ticket.alias("ticket"))
 
-        return Draw(band, up_to(_last_drawn_tickets(tickets_up_to, sizes, self._share)))
+        last = _last_drawn_tickets(tickets_up_to, sizes, self._share)
+        return Draw(band, up_to(last), stays_near=max(last.values()) <= self._last_near)
 
 
 def stratified_holdout(ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
@@ -98,25 +115,29 @@ def rating_counts(rows: DataFrame, taken_from: DataFrame | None = None) -> DataF
     return checkpoint(parts.groupBy("rating").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0))
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Tell equal rows apart by a ``copy_no``, so that each gets a ticket of its own.
+def number_copies(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
+    """Tell equal rows apart by a ``copy_no``, so that each gets a ticket of its own, and ``store`` them.
 
-    Copies are counted and made again, not sorted. A large group of them is made in runs spread over the cluster.
+    Copies are counted and made again, not sorted. Of a large group, only the last copy is made in place. The stored
+    files' statistics lead to such rows without a second count, and the other copies are made from them in runs spread
+    over the cluster.
     """
     copies, start, signs = F.col("_copies"), F.col("_start"), _zero_signs(rows)
     keys = [*rows.columns, *(sign.alias(f"_minus_{name}") for name, sign in signs.items())]
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    small = groups.where(copies <= _MAX_COPIES_IN_PLACE).withColumns({"_start": F.lit(0), "_end": copies})
-    run_length = F.ceil(F.sqrt(copies))
-    runs = (
-        groups.where(copies > _MAX_COPIES_IN_PLACE)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, run_length)))
-        .withColumn("_end", F.least(start + run_length, copies))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
-    )
     signed = {name: F.when(F.col(f"_minus_{name}"), -F.abs(name)).otherwise(F.col(name)) for name in signs}
-    copy_no = F.explode(F.sequence(start, F.col("_end") - 1))
-    return small.unionByName(runs).withColumns(signed).select(*rows.columns, copy_no.alias(COPY_NO))
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_copies")).withColumns(signed)
+
+    def numbered(frame: DataFrame, first: Column, end: Column) -> DataFrame:
+        return store(frame.select(*rows.columns, F.explode(F.sequence(first, end - 1)).alias(COPY_NO)))
+
+    in_place = numbered(groups, F.when(copies <= _MAX_COPIES_IN_PLACE, 0).otherwise(copies - 1), copies)
+    last_copies = in_place.where(F.col(COPY_NO) >= _MAX_COPIES_IN_PLACE)
+    if last_copies.count() == 0:
+        return in_place
+    run_length = F.ceil(F.sqrt(COPY_NO))
+    runs = last_copies.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col(COPY_NO) - 1, run_length)))
+    runs = runs.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
+    return in_place.unionByName(numbered(runs, start, F.least(start + run_length, COPY_NO)))
 
 
 def _zero_signs(rows: DataFrame) -> dict[str, Column]:

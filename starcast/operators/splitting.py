@@ -5,18 +5,21 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import is_usable
-from starcast.operators.frames import partition_rows, stack_labelled
+from starcast.operators.frames import partition_rows, stack_labelled, union_all
 from starcast.operators.lookup import Lookup
 from starcast.operators.sampling import HOLDOUT_SHARE, Draw, Lottery, rating_counts
 from starcast.session import concurrently
-from starcast.storage import stage
+from starcast.storage import checkpoint, stage
 
 _ID_COLUMNS = ("user_id", "movie_id")
 
+# The standing of an id after the first of two draws: it has no row left, only rows near the second, or one far from it.
+_GONE, _AT_RISK, _SAFE = range(3)
+
 
 class KnownIds:
     """The users and the movies that occur in training rows, whatever else those rows hold."""
@@ -62,18 +65,83 @@ def three_way_split(ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE,
 
     Validation is drawn from all rows (``drawn_first``) and test from what remains (``drawn_second``). Both draws
     keep the distribution of ratings, and give back the rows whose user or movie they would take away entirely.
+
+    Most ids have a row far from both draws, and so cannot be taken away. The whole log is grouped once, to find the
+    *scarce* ids that have none, and only their few rows are looked up again for the second draw.
     """
     lottery = Lottery(ratings.where(is_usable()), share, [seed, seed + 1])
-    counts = rating_counts(lottery.rows)
-    dev, validation = _hold_out(lottery.rows, lottery.draw(0, lottery.rows, counts), "drawn_first")
-    train, test = _hold_out(dev, lottery.draw(1, dev, rating_counts(validation, taken_from=counts)), "drawn_second")
-    parts = {"train": train, "test": test, "validation": validation.withColumn("drawn_second", F.lit(False))}
-    return stack_labelled("split", parts).select(*ratings.columns, "drawn_first", "drawn_second", "split")
-
-
-def _hold_out(rows: DataFrame, draw: Draw, flag: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that remain and the rows that are held out, with ``flag`` on those that were drawn."""
-    drawn, undrawn = partition_rows(rows, draw.drawn)
-    flagged = KnownIds(undrawn).flag(drawn).withColumns({"known": F.col("known").cast("int"), flag: F.lit(True)})
-    held_out, given_back = partition_rows(stage(flagged, partition_by=["known"]), F.col("known") == 1)
-    return undrawn.withColumn(flag, F.lit(False)).unionByName(given_back.drop("known")), held_out.drop("known")
+    counts, scarce = _counts_and_scarce_ids(lottery)
+    first = lottery.draw(0, lottery.rows, counts)
+    is_far = lottery.is_far(0) & lottery.is_far(1) & ~first.drawn
+    far = lottery.rows.where(is_far).withColumn("drawn_first", F.lit(False))
+    near = lottery.rows.where(~is_far).withColumn("drawn_first", first.drawn)
+    validation, safe, at_risk = _sort_out(lottery, near, _unsafe_ids(lottery, first, scarce))
+
+    dev = union_all([far, safe, at_risk])
+    second = lottery.draw(1, dev, rating_counts(validation, taken_from=counts))
+    if second.stays_near:
+        sure = union_all([far, safe]).withColumns({"drawn_second": second.drawn, "known": F.lit(True)})
+        dev = union_all([sure, _hold_out(at_risk, second, KnownIds(_remaining_ids(at_risk, second)))])
+    else:
+        dev = _hold_out(dev, second, KnownIds(dev.where(~second.drawn)))
+
+    parts = stack_labelled("_part", {"dev": dev, "validation": validation.withColumn("drawn_second", F.lit(False))})
+    within_dev = F.when(F.col("drawn_second") & F.col("known"), "test").otherwise("train")
+    split = F.when(F.col("_part") == "dev", within_dev).otherwise("validation")
+    return parts.select(*ratings.columns, "drawn_first", "drawn_second", split.alias("split"))
+
+
+def _counts_and_scarce_ids(lottery: Lottery) -> tuple[DataFrame, DataFrame]:
+    """In one pass, ``(rating, copies)`` and the scarce ``(side, id, standing)``, as if all near rows were drawn."""
+    # Each row counts for its user, for its movie and, under no id, for its rating.
+    sides = F.posexplode(F.array(*_ID_COLUMNS, F.lit(None))).alias("side", "id")
+    keyed = lottery.rows.select(sides, "rating", _standing(lottery, ~lottery.is_far(0)))
+    groups = keyed.groupBy("side", "id", F.when(F.isnull("id"), F.col("rating")).alias("rating"))
+    totals = groups.agg(F.count_if(F.isnull("id")).alias("copies"), F.max("standing").alias("standing"))
+    needed = checkpoint(totals.where(F.isnull("id") | (F.col("standing") < _SAFE)))
+    counts, scarce = partition_rows(needed, F.isnull("id"))
+    return counts.select("rating", "copies"), scarce.select("side", "id", "standing")
+
+
+def _unsafe_ids(lottery: Lottery, first: Draw, scarce: DataFrame) -> DataFrame:
+    """``(side, id, standing)`` of the ids that the first draw takes away or leaves at risk."""
+    columns = F.posexplode(F.array(*_ID_COLUMNS)).alias("side", "id"), _standing(lottery, first.drawn)
+    if first.stays_near:
+        # Only scarce ids are in doubt, and only the near rows that the draw has spared can raise their standing.
+        spared = lottery.rows.where(~lottery.is_far(0) & ~first.drawn).select(*columns)
+        ids = union_all([scarce.withColumn("in_doubt", F.lit(True)), spared])
+    else:
+        ids = lottery.rows.select(*columns).withColumn("in_doubt", F.lit(True))
+    best = ids.groupBy("side", "id").agg(F.max("standing").alias("standing"), F.bool_or("in_doubt").alias("in_doubt"))
+    return checkpoint(best.where(F.col("in_doubt") & (F.col("standing") < _SAFE)).drop("in_doubt"))
+
+
+def _standing(lottery: Lottery, drawn_first: Column) -> Column:
+    """The standing that a row gives its two ids. An id has the highest of those of its rows."""
+    return F.when(drawn_first, _GONE).when(lottery.is_far(1), _SAFE).otherwise(_AT_RISK).alias("standing")
+
+
+def _sort_out(lottery: Lottery, rows: DataFrame, unsafe: DataFrame) -> list[DataFrame]:
+    """The validation rows, the other rows whose ids are both safe, and the rest, staged with their ids' standings."""
+    for key in ("movie_id", "user_id"):
+        ids = unsafe.where(F.col("side") == _ID_COLUMNS.index(key))
+        table = Lookup.of_stored(ids.select(F.col("id").alias(key), F.col("standing").alias(f"_{key}_standing")), key)
+        rows = table.join_to(rows, hot_keys=None if table.is_small else lottery.hot_keys(key))
+    # A safe id finds no standing, and ``least`` skips that null.
+    lowest = F.least("_user_id_standing", "_movie_id_standing", F.lit(_SAFE))
+    kind = F.when(F.col("drawn_first") & (lowest > _GONE), 0).when(lowest == _SAFE, 1).otherwise(2)
+    staged = stage(rows.withColumn("_kind", kind), partition_by=["_kind"])
+    return [staged.where(F.col("_kind") == number) for number in range(3)]
+
+
+def _remaining_ids(rows: DataFrame, draw: Draw) -> DataFrame:
+    """The ids of the undrawn rows, and the safe ids of the drawn ones."""
+    remains = {key: ~draw.drawn | F.isnull(f"_{key}_standing") for key in _ID_COLUMNS}
+    return rows.select(*(F.when(remains[key], F.col(key)).alias(key) for key in _ID_COLUMNS))
+
+
+def _hold_out(rows: DataFrame, second: Draw, remaining: KnownIds) -> DataFrame:
+    """Add ``drawn_second``, and to the drawn rows whether their ids are ``known`` among the remaining ones."""
+    drawn, undrawn = partition_rows(rows, second.drawn)
+    flagged = stage(remaining.flag(drawn)).withColumn("drawn_second", F.lit(True))
+    return union_all([undrawn.withColumn("drawn_second", F.lit(False)), flagged])

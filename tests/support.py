@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import os
 import re
+import tempfile
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -97,6 +99,31 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """By an event log, the rows that an action has ``read`` from files, ``sent`` to shuffles and ``fetched`` again."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        no_attempt, uri = jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, uri, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Counter(
+        read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sent=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        fetched=sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+    )
+
+
 def largest_partition_share(frame: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
     sizes = Counter(frame.withColumn("_partition", F.spark_partition_id()).toArrow()["_partition"].to_pylist())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tests.support import (
     is_finite,
     rows_of,
     usable,
+    work_done,
 )
 
 
@@ -87,6 +89,14 @@ def test_ordinary_copies_are_numbered_like_hot_ones(table):
     assert_same_rows(number_copies(table(rows)), expected)
 
 
+def test_groups_around_the_limit_are_numbered_from_one_count(spark, table):
+    sizes = {None: 1001, 1: 999, 2: 1000, 3: 1002, **dict.fromkeys(range(4, 100), 1)}
+    rows, numbered = table([(key,) for key, size in sizes.items() for _ in range(size)], "key int"), []
+    work = work_done(spark, lambda: numbered.extend(rows_of(number_copies(rows))))
+    assert_same_rows(numbered, [(key, copy_no) for key, size in sizes.items() for copy_no in range(size)])
+    assert work["fetched"] == work["sent"] > 0
+
+
 def test_other_shares_are_drawn_without_float_error(table):
     ratings = table([(user, 1, 4.0, None) for user in range(100)])
     assert stratified_holdout(ratings, share=0.07).where("held_out").count() == 7
@@ -111,6 +121,44 @@ def test_three_way_split_of_odd_rows(table, each_join_route):
     assert_same_rows(three_way_split(table(rows[::-1]).repartition(3)), split)
 
 
+@pytest.mark.parametrize(
+    ("near", "seed", "stays_near"),
+    [(2, 1, [True, True]), (0.5, 1, [False, False]), (1.1, 3, [True, False]), (1.1, 2, [False, True])],
+)
+def test_scarce_ids_are_kept_however_far_the_draws_reach(table, monkeypatch, near, seed, stays_near):
+    draws, draw = [], sampling.Lottery.draw
+
+    def recording(*arguments):
+        draws.append(draw(*arguments))
+        return draws[-1]
+
+    monkeypatch.setattr(sampling.Lottery, "draw", recording)
+    monkeypatch.setattr(sampling, "_NEAR", Fraction(near))
+    rows = odd_ratings(1000, 1) + [(10**6 + n // 2, 10**6 + n % 701, n % 5 + 1.0, None) for n in range(2000)]
+    split = three_way_split(table(rows), seed=seed).collect()
+    assert [each.stays_near for each in draws] == stays_near
+    assert_same_rows([row[:4] for row in split], usable(rows))
+    assert_valid_split(split)
+    assert any(row.drawn_second and row.split == "train" for row in split)
+
+
+def test_a_split_makes_only_three_passes_over_the_whole_log(spark, each_join_route):
+    n_rows = 200_000
+    ratings = spark.range(n_rows).selectExpr("id % 20011 AS user_id", "id % 503 AS movie_id", "id % 5 + 1D AS rating")
+    work = work_done(spark, lambda: three_way_split(ratings).write.mode("overwrite").format("noop").save())
+    assert 3 * n_rows < work["read"] < 4.5 * n_rows
+
+
+def test_a_hot_user_a_hot_movie_and_a_hot_row_are_split_like_others(table, each_join_route):
+    rows = [(n if n % 5 else -1, n // 2 if n % 4 else -1, n % 3 + 1.0, n) for n in range(6000)]
+    rows += [(7, 7, 4.0, 0)] * 1500
+    lottery = sampling.Lottery(table(rows), sampling.HOLDOUT_SHARE, [1, 2])
+    assert {key for key, _ in rows_of(lottery.hot_keys("user_id").table)} == {-1, 7}
+    split = three_way_split(table(rows)).collect()
+    assert_same_rows([row[:4] for row in split], rows)
+    assert_valid_split(split)
+
+
 def test_splits_of_generated_and_of_no_ratings(spark, generated_dir, empty_dir):
     assert_valid_split(splits.three_way_split(spark, generated_dir).collect())
     assert splits.three_way_split(spark, empty_dir).count() == 0
