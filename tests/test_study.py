@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 
 from starcast.factors.tuning import QUICK_SEARCH
 from starcast.models.evaluation import score
+from starcast.operators.skew import HotKeys
 from starcast.plans import study
 from starcast.plans.ingest import ingest_archive
 from starcast.plans.study_sets import StudySets, prepare_study_sets, verify_sets
 from starcast.queries import activity, catalogue, preparation
 from starcast.storage import Folder
 from tests import made_up
-from tests.support import assert_same_rows, assert_valid_split, rows_of, usable, write_lines
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    assert_valid_split,
+    rows_of,
+    session_settings,
+    usable,
+    work_done,
+    write_lines,
+)
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +73,46 @@ def test_broken_sets_fail_their_checks(finished, output):
         verify_sets(sets.labelled(), replace(sets, test=sets.test.withColumn("user_id", F.lit(-77))), output)
 
 
+@pytest.mark.parametrize(
+    ("test_ids", "validation_ids", "failed"),
+    [
+        ((1, 20), (3, 10), "validation_known_from_dev"),
+        ((3, 10), (3, 20), "test_known_from_train"),
+        ((3, 10), (1, 30), "test_known_from_train, validation_known_from_dev"),
+        ((None, 10), (None, 10), "test_known_from_train, validation_known_from_dev"),
+    ],
+    ids=["only in validation", "known from test alone", "unseen in both", "null occurs nowhere"],
+)
+def test_each_held_out_set_is_checked_against_its_own_training_side(table, output, test_ids, validation_ids, failed):
+    parts = [(1, 10), (1, 10), (2, 20), (None, None)], [test_ids] * 2, [validation_ids]
+    sets = StudySets(*(table([(*ids, 4.0, None) for ids in part]) for part in parts))
+    with pytest.raises(RuntimeError, match=f"checks: {failed}$"):
+        verify_sets(sets.labelled(), sets, output)
+
+
+def test_sound_sets_are_checked_with_one_pass_over_the_training_ids(spark, table, output):
+    columns = "id % 50 AS user_id", "id % 7 AS movie_id", "4D AS rating", "id AS rated_at"
+    sets = StudySets(spark.range(10_000).selectExpr(*columns), table([]), table([(1, 1, 4.0, None)]))
+    # The other two passes compare the source with the sets.
+    assert work_done(spark, lambda: verify_sets(sets.labelled(), sets, output))["read"] // 10_000 == 3
+    assert [passed for _, passed in rows_of(output.read("checks"))] == [True] * 3
+
+
+def test_a_shuffle_join_to_the_titles_counts_only_drawn_rows_first(spark, archive, finished, output, monkeypatch):
+    counted, of_counts = [], HotKeys.of_counts
+
+    def recording(counts, key, count):
+        if key == "listing_no":
+            counted.append(counts.count())
+        return of_counts(counts, key, count)
+
+    monkeypatch.setattr(HotKeys, "of_counts", recording)
+    with session_settings(spark, NO_BROADCAST):
+        labelled = prepare_study_sets(*archive, output).labelled()
+    assert counted == [labelled.where("drawn_first").count()]
+    assert_same_rows(labelled, StudySets.open(finished / "sets").labelled())
+
+
 def test_the_results_follow_from_the_stored_sets_and_predictions(finished):
     sets, results = StudySets.open(finished / "sets"), sorted(finished.read("results").collect())
     effect_models = ["mean", "movie", "movie_user", "regularized_movie", "regularized_movie_user"]
